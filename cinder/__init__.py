@@ -16,3 +16,14 @@ expressions; fitted steps keep only model-sized state on the driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship this package's task code inside the pickled functions, so executors
+    # need no separate installation of it.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:
+    pass

@@ -20,13 +20,11 @@ TWO_32 = 4294967296.0
 def _as_col(part) -> Column:
     if isinstance(part, Column):
         return part.cast("string")
-    if isinstance(part, str):
-        return F.col(part).cast("string")
     return F.lit(str(part))
 
 
 def keyed_text(seed, *parts) -> Column:
-    """The hashed text: seed and parts joined by ':'."""
+    """The hashed text: seed and parts joined by ':'.  Columns are row values; anything else is literal text."""
     cols = [F.lit(str(seed))] + [_as_col(p) for p in parts]
     return F.concat_ws(":", *cols)
 

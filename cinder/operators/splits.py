@@ -20,7 +20,7 @@ def exact_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int =
     if n is None:
         n = df.count()
     k = math.ceil(test_fraction * n)
-    h = keyed_hash(seed, key)
+    h = keyed_hash(seed, F.col(key))
     return df.withColumn("is_test", smallest_k_mask(df, h, key, k, n))
 
 
@@ -34,7 +34,7 @@ def approx_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
 
 
 def keyed_uniform_of(seed, key: str) -> Column:
-    return hash_to_uniform(keyed_hash(seed, key))
+    return hash_to_uniform(keyed_hash(seed, F.col(key)))
 
 
 def fold_of(position: Column, n: int, k: int) -> Column:
