@@ -1,21 +1,27 @@
 """Small fitted state and network weights saved as Parquet in the shared work folder.
 
 Everything is written through Spark's writers, so the same code works on a
-local disk, HDFS or an object store.  A save replaces the previous version of
-the same name; readers see either the old or the new complete folder because
-each version lives in its own subfolder and a marker names the current one.
+local disk, HDFS or an object store.  Every save writes a new version folder
+in one job; readers take the newest complete version (one with a _SUCCESS
+marker), so a save interrupted half-way is never read.  Versions this process
+wrote earlier are removed once a newer one is complete.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import time
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 
+_VERSION = re.compile(r"^v(\d+)$")
+_written_here: dict[str, str] = {}
+_META = "__meta__"
+
 
 def digest(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
@@ -41,54 +47,64 @@ def file_signature(spark: SparkSession, path: str) -> str:
     return f"{st.getLen()}:{st.getModificationTime()}"
 
 
-def save_state(spark: SparkSession, path: str, state: dict) -> None:
-    """Save JSON-able state as a one-row table."""
-    version = f"v{time.time_ns()}"
-    spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/{version}"
-    )
-    spark.createDataFrame([(version,)], "current string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/_current"
-    )
-
-
-def load_state(spark: SparkSession, path: str) -> dict | None:
-    if not exists(spark, f"{path}/_current"):
+def _latest(spark: SparkSession, path: str) -> str | None:
+    fs, p = _jvm_fs(spark, path)
+    if not fs.exists(p):
         return None
-    version = spark.read.parquet(f"{path}/_current").collect()[0][0]
-    return json.loads(spark.read.parquet(f"{path}/{version}").collect()[0][0])
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        m = _VERSION.match(name)
+        if m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if best is None or int(m.group(1)) > best[0]:
+                best = (int(m.group(1)), name)
+    return None if best is None else f"{path}/{best[1]}"
+
+
+def _write_version(spark: SparkSession, path: str, pdf: pd.DataFrame) -> None:
+    version = f"{path}/v{time.time_ns()}"
+    spark.createDataFrame(pdf, "name string, shape string, values array<double>").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(version)
+    previous = _written_here.get(path)
+    _written_here[path] = version
+    if previous:
+        fs, p = _jvm_fs(spark, previous)
+        fs.delete(p, True)
 
 
 def save_arrays(spark: SparkSession, path: str, arrays: dict[str, np.ndarray], meta: dict | None = None) -> None:
-    """Save named numpy arrays (flattened, with shapes) plus JSON metadata."""
-    version = f"v{time.time_ns()}"
+    """Save named numpy arrays (flattened, with shapes) plus JSON metadata as one new version."""
     names = sorted(arrays)
     pdf = pd.DataFrame(
         {
-            "name": names,
-            "shape": [json.dumps(list(np.shape(arrays[n]))) for n in names],
-            "values": [np.asarray(arrays[n], dtype=np.float64).ravel() for n in names],
+            "name": names + [_META],
+            "shape": [json.dumps(list(np.shape(arrays[n]))) for n in names] + [json.dumps(meta or {})],
+            "values": [np.asarray(arrays[n], dtype=np.float64).ravel() for n in names] + [np.zeros(0)],
         }
     )
-    spark.createDataFrame(pdf, "name string, shape string, values array<double>").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{path}/{version}/arrays")
-    spark.createDataFrame([(json.dumps(meta or {}),)], "meta string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/{version}/meta"
-    )
-    spark.createDataFrame([(version,)], "current string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/_current"
-    )
+    _write_version(spark, path, pdf)
 
 
 def load_arrays(spark: SparkSession, path: str) -> tuple[dict[str, np.ndarray], dict] | None:
-    if not exists(spark, f"{path}/_current"):
+    version = _latest(spark, path)
+    if version is None:
         return None
-    version = spark.read.parquet(f"{path}/_current").collect()[0][0]
-    pdf = spark.read.parquet(f"{path}/{version}/arrays").toPandas()
-    arrays = {
-        r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(json.loads(r["shape"]))
-        for _, r in pdf.iterrows()
-    }
-    meta = json.loads(spark.read.parquet(f"{path}/{version}/meta").collect()[0][0])
+    pdf = spark.read.parquet(version).toPandas()
+    arrays, meta = {}, {}
+    for _, r in pdf.iterrows():
+        if r["name"] == _META:
+            meta = json.loads(r["shape"])
+        else:
+            arrays[r["name"]] = np.asarray(r["values"], dtype=np.float64).reshape(json.loads(r["shape"]))
     return arrays, meta
+
+
+def save_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Save JSON-able state as one new version."""
+    save_arrays(spark, path, {}, state)
+
+
+def load_state(spark: SparkSession, path: str) -> dict | None:
+    loaded = load_arrays(spark, path)
+    return None if loaded is None else loaded[1]
