@@ -71,9 +71,9 @@ class Dense:
         a = _act(self.activation, z)
         return a, (x, z, a)
 
-    def backward(self, p, cache, dy, need_dx=True):
+    def backward(self, p, cache, dy, need_dx=True, pre_activation=False):
         x, z, a = cache
-        dz = _act_grad(self.activation, z, a, dy)
+        dz = dy if pre_activation else _act_grad(self.activation, z, a, dy)
         return (dz @ p["W"].T if need_dx else None), {"W": x.T @ dz, "b": dz.sum(axis=0)}
 
 
@@ -87,7 +87,7 @@ class Dropout:
     def forward(self, p, x, training, rng):
         if not training or self.rate <= 0:
             return x, None
-        mask = (rng.random(x.shape) >= self.rate) / (1.0 - self.rate)
+        mask = ((rng.random(x.shape) >= self.rate) / (1.0 - self.rate)).astype(x.dtype)
         return x * mask, mask
 
     def backward(self, p, cache, dy, need_dx=True):
@@ -114,12 +114,12 @@ class LSTM:
     def forward(self, p, x, training, rng):
         n, steps, _ = x.shape
         u = self.units
-        h = np.zeros((n, u))
-        c = np.zeros((n, u))
+        h = np.zeros((n, u), dtype=x.dtype)
+        c = np.zeros((n, u), dtype=x.dtype)
         xw = np.ascontiguousarray((x @ p["W"] + p["b"]).transpose(1, 0, 2))
         R = p["R"]
         cache = []
-        hs = np.empty((steps, n, u))
+        hs = np.empty((steps, n, u), dtype=x.dtype)
         for t in range(steps):
             z = xw[t] + h @ R
             s = sigmoid(z)
@@ -139,11 +139,11 @@ class LSTM:
         n, steps, feats = x.shape
         u = self.units
         R_T = p["R"].T
-        dzs = np.empty((steps, n, 4 * u))
-        dh_next = np.zeros((n, u))
-        dc_next = np.zeros((n, u))
+        dzs = np.empty((steps, n, 4 * u), dtype=x.dtype)
+        dh_next = np.zeros((n, u), dtype=x.dtype)
+        dc_next = np.zeros((n, u), dtype=x.dtype)
         dy_t = dy.transpose(1, 0, 2) if self.return_sequences else None
-        hprev = np.empty((steps, n, u))
+        hprev = np.empty((steps, n, u), dtype=x.dtype)
         for t in range(steps - 1, -1, -1):
             s, g, c_prev, h_prev, tc = steps_cache[t]
             if self.return_sequences:
@@ -207,7 +207,7 @@ class Conv2D:
         if not need_dx:
             return None, grads
         dcols = (flat @ p["W"].T).reshape(n, oh, ow, self.kernel, self.kernel, shape[3])
-        dx = np.zeros(shape)
+        dx = np.zeros(shape, dtype=dz.dtype)
         for di in range(self.kernel):
             for dj in range(self.kernel):
                 dx[:, di:di + oh, dj:dj + ow, :] += dcols[:, :, :, di, dj, :]
@@ -237,9 +237,9 @@ class MaxPool2D:
         n, h, w, c = shape
         s = self.size
         oh, ow = h // s, w // s
-        blocks = np.zeros((n, oh, ow, c, s * s))
+        blocks = np.zeros((n, oh, ow, c, s * s), dtype=dy.dtype)
         np.put_along_axis(blocks, arg[..., None], dy[..., None], axis=-1)
-        dx = np.zeros(shape)
+        dx = np.zeros(shape, dtype=dy.dtype)
         dx[:, : oh * s, : ow * s, :] = blocks.reshape(n, oh, ow, c, s, s).transpose(0, 1, 4, 2, 5, 3).reshape(
             n, oh * s, ow * s, c
         )
@@ -265,6 +265,7 @@ class Network:
     input_shape: tuple
     layers: list
     loss: str = "bce"
+    dtype: str = "float64"
     slots: list = field(default_factory=list)
 
     def init(self, seed: int = 0) -> np.ndarray:
@@ -289,39 +290,50 @@ class Network:
         return sum(int(np.prod(s)) for e in self.slots for (_, s) in e.values())
 
     def _views(self, theta):
+        theta = theta.astype(self.dtype, copy=False)
         return [{k: theta[o:o + int(np.prod(s))].reshape(s) for k, (o, s) in e.items()} for e in self.slots]
 
     def predict(self, theta, x):
         views = self._views(theta)
-        a = x
+        a = np.asarray(x, dtype=self.dtype)
         for layer, p in zip(self.layers, views):
             a, _ = layer.forward(p, a, False, None)
-        return a.reshape(len(x), -1)[:, 0]
+        return a.reshape(len(x), -1)[:, 0].astype(np.float64)
 
     def loss_and_grad(self, theta, x, y, rng):
         views = self._views(theta)
         caches = []
-        a = x
+        a = np.asarray(x, dtype=self.dtype)
         for layer, p in zip(self.layers, views):
             a, cache = layer.forward(p, a, True, rng)
             caches.append(cache)
-        out = a.reshape(len(x), -1)[:, 0]
+        out = a.reshape(len(x), -1)[:, 0].astype(np.float64)
         n = len(x)
+        last = self.layers[-1]
+        # With a sigmoid output, cross-entropy is differentiated through the logit,
+        # (p - y) / n, which stays informative when the sigmoid saturates.
+        through_logit = self.loss == "bce" and isinstance(last, Dense) and last.activation == "sigmoid"
         if self.loss == "bce":
             q = np.clip(out, 1e-7, 1 - 1e-7)
             loss = float(-np.mean(y * np.log(q) + (1 - y) * np.log(1 - q)))
-            inside = (out > 1e-7) & (out < 1 - 1e-7)
-            dout = np.where(inside, -(y / q - (1 - y) / (1 - q)) / n, 0.0)
+            if through_logit:
+                dout = (out - y) / n
+            else:
+                inside = (out > 1e-7) & (out < 1 - 1e-7)
+                dout = np.where(inside, -(y / q - (1 - y) / (1 - q)) / n, 0.0)
         else:
             diff = out - y
             loss = float(np.mean(diff * diff))
             dout = 2.0 * diff / n
         grad = np.zeros_like(theta)
-        dy = dout.reshape(a.shape)
+        dy = dout.reshape(a.shape).astype(self.dtype)
         stack = list(zip(self.layers, views, caches, self.slots))
         for depth in range(len(stack) - 1, -1, -1):
             layer, p, cache, entry = stack[depth]
-            dy, grads = layer.backward(p, cache, dy, need_dx=depth > 0)
+            if through_logit and depth == len(stack) - 1:
+                dy, grads = layer.backward(p, cache, dy, need_dx=depth > 0, pre_activation=True)
+            else:
+                dy, grads = layer.backward(p, cache, dy, need_dx=depth > 0)
             for k, g in grads.items():
                 o, s = entry[k]
                 grad[o:o + int(np.prod(s))] += g.ravel()
@@ -373,6 +385,7 @@ def price_network(head: str = "relu", steps: int = 60) -> Network:
             LSTM(40, True), Dropout(0.2), LSTM(40, False), Dropout(0.2), Dense(1, head),
         ],
         "mse",
+        "float32",
     )
 
 
@@ -385,4 +398,5 @@ def image_network() -> Network:
             Dense(128, "relu"), Dense(64, "relu"), Dense(1, "sigmoid"),
         ],
         "bce",
+        "float32",
     )

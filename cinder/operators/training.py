@@ -194,24 +194,31 @@ class Trainer:
         self.history = list(meta["history"])
         return True
 
-    def prepare(self, frame: DataFrame) -> DataFrame:
+    def prepare(self, frame: DataFrame, keep_all: bool = False) -> DataFrame:
         """Shard the training rows by key hash and checkpoint them (lineage cut, reused every epoch)."""
-        return frame.select("model_id", "key", "x", "y").repartition(self.shards, "key").checkpoint(eager=True)
+        cols = frame.columns if keep_all else ["model_id", "key", "x", "y"]
+        return frame.select(*cols).repartition(self.shards, "key").checkpoint(eager=True)
 
-    def fit(self, frame: DataFrame, on_epoch=None) -> dict[int, np.ndarray]:
-        """Run the remaining epochs; ``on_epoch(epoch, thetas)`` returns extra history fields."""
+    def fit(self, frame: DataFrame, on_epoch=None, per_epoch=None) -> dict[int, np.ndarray]:
+        """Run the remaining epochs; ``on_epoch(epoch, thetas)`` returns extra history fields.
+
+        ``per_epoch(epoch, sharded)``, when given, derives each epoch's
+        (model_id, key, x, y) rows from the sharded frame with narrow steps
+        only (such as fresh augmentation), so rows stay in their shards.
+        """
         if not self._resume():
             self._fresh()
         max_epochs = max(s.epochs for s in self.specs.values())
         if self.epoch >= max_epochs:
             return {mid: w[0] for mid, w in self.weights.items()}
-        sharded = self.prepare(frame)
+        sharded = self.prepare(frame, keep_all=per_epoch is not None)
         sc = self.spark.sparkContext
         for epoch in range(self.epoch + 1, max_epochs + 1):
             active = [mid for mid, s in self.specs.items() if s.epochs >= epoch]
             specs = {mid: self.specs[mid] for mid in active}
             order = keyed_hash(self.seed, F.lit(epoch), F.col("key").cast("string"))
-            staged = sharded.where(F.col("model_id").isin(active)).withColumn("_order", order)
+            rows_of_epoch = sharded if per_epoch is None else per_epoch(epoch, sharded)
+            staged = rows_of_epoch.where(F.col("model_id").isin(active)).withColumn("_order", order)
             if self.syncs > 1:
                 staged = staged.withColumn("_segment", F.pmod(F.col("_order"), F.lit(self.syncs)))
             totals = {mid: [0, 0.0] for mid in active}

@@ -21,6 +21,8 @@ from cinder.session import work_dir
 from cinder.sources.tables import table_path
 
 MIN_ROWS_PER_SHARD = 800
+# Part of the model folder name: bump when training changes, so old weights are not reused.
+MODEL_VERSION = 2
 EPOCHS = 20
 BATCH = 10
 # Candidate settings for the grid search: batch size slowest, optimiser fastest.
@@ -29,7 +31,7 @@ GRID = [(b, e, o) for b in (5, 10) for e in (5, 10) for o in ("adam", "rmsprop")
 
 def model_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     path = table_path(data_dir, churn.TABLE)
-    return f"{work_dir(spark)}/models/{job}/{digest(path, file_signature(spark, path))}"
+    return f"{work_dir(spark)}/models/{job}/{digest(path, file_signature(spark, path), MODEL_VERSION, EPOCHS, BATCH)}"
 
 
 def _evaluate(table: DataFrame, network: str, theta: np.ndarray, by: str) -> dict:
@@ -50,7 +52,7 @@ def train_churn(spark: SparkSession, data_dir: str) -> dict:
     """
     base = model_dir(spark, data_dir, "churn_network")
     table, fitted = churn.feature_table(spark, data_dir)
-    table = table.checkpoint(eager=True)
+    table = table.repartition(spark.sparkContext.defaultParallelism, "customer_id").checkpoint(eager=True)
     save_state(spark, f"{base}/features", fitted.to_state())
     train_rows = table.where(~F.col("is_test")).count()
     spec = ModelSpec(0, "churn", "adam", 0.001, BATCH, EPOCHS, seed=0)
