@@ -34,9 +34,10 @@ def parse_volume(text: Column) -> Column:
     return F.when(text.rlike(VOLUME_PATTERN), F.regexp_replace(text, ",", "").try_cast("bigint"))
 
 
-def checked_prices(raw: DataFrame) -> DataFrame:
-    """Typed rows with ``reason`` (null when the row is valid)."""
+def checked_prices(raw: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Typed rows with ``reason`` (null when the row is valid); ``keep`` columns pass through."""
     typed = raw.select(
+        *keep,
         F.upper(F.trim(F.col("ticker"))).alias("ticker"),
         F.col("trade_date").alias("trade_text"),
         parse_trade_date(F.col("trade_date")).alias("trade_date"),
@@ -99,19 +100,42 @@ def price_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_index(history, ["trade_date"], by=["ticker"]).select("ticker", "trade_date", "position", "open")
 
 
+def _series(days: DataFrame) -> DataFrame:
+    """Number each ticker's history days, then its recent days after the last history day.
+
+    ``days`` holds one row per (ticker, segment, trade_date) and is already
+    clustered by ticker, so every later step is a window over the same
+    partitioning: the whole series costs one shuffle.  Recent days on or
+    before the last history day (corrections) and tickers without history
+    are left out.
+    """
+    by_ticker = Window.partitionBy("ticker")
+    is_history = F.col("segment") == "history"
+    last_history = F.max(F.when(is_history, F.col("trade_date"))).over(by_ticker)
+    kept = days.withColumn("_last", last_history).where(is_history | (F.col("trade_date") > F.col("_last")))
+    seg_order = F.when(is_history, F.lit(0)).otherwise(F.lit(1))
+    return row_index(kept.drop("_last"), [seg_order, F.col("trade_date")], by=["ticker"])
+
+
 def series_from(history: DataFrame, recent: DataFrame) -> DataFrame:
     """History then later recent days per ticker, numbered from 0 over the whole series."""
-    last = history.groupBy("ticker").agg(F.max("trade_date").alias("_last"))
-    later = recent.join(last, "ticker").where(F.col("trade_date") > F.col("_last")).drop("_last")
     both = history.select("ticker", "trade_date", "open", F.lit("history").alias("segment")).unionByName(
-        later.select("ticker", "trade_date", "open", F.lit("recent").alias("segment"))
+        recent.select("ticker", "trade_date", "open", F.lit("recent").alias("segment"))
     )
-    seg_order = F.when(F.col("segment") == "history", F.lit(0)).otherwise(F.lit(1))
-    return row_index(both, [seg_order, F.col("trade_date")], by=["ticker"])
+    return _series(both.repartition("ticker"))
 
 
 def concat_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_from(price_ingest(spark, data_dir), recent_clean(spark, data_dir))
+    """The combined series from the raw tables: parsed, de-duplicated and numbered in one shuffle by ticker."""
+    raw = read_table(spark, data_dir, HISTORY, RAW_COLUMNS).withColumn("segment", F.lit("history")).unionByName(
+        read_table(spark, data_dir, RECENT, RAW_COLUMNS).withColumn("segment", F.lit("recent"))
+    )
+    valid = checked_prices(raw, keep=("segment",)).where(F.col("reason").isNull()).repartition("ticker")
+    best = F.max(F.struct("open", "high", "low", "close", F.coalesce(F.col("volume"), F.lit(-1)).alias("_v")))
+    days = valid.groupBy("ticker", "segment", "trade_date").agg(best.alias("b")).select(
+        "ticker", "segment", "trade_date", "b.open"
+    )
+    return _series(days)
 
 
 def price_concat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +170,12 @@ def history_range(series: DataFrame) -> DataFrame:
     )
 
 
-def scaled_series(series: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    ranges = history_range(series) if ranges is None else ranges
-    return series.join(ranges, "ticker").withColumn("scaled", minmax_scaled(F.col("open"), F.col("lo"), F.col("hi")))
+def scaled_series(series: DataFrame) -> DataFrame:
+    """Add lo, hi (history range of the ticker, as window columns) and ``scaled``."""
+    w = Window.partitionBy("ticker")
+    hist_open = F.when(F.col("segment") == "history", F.col("open"))
+    ranged = series.withColumns({"lo": F.min(hist_open).over(w), "hi": F.max(hist_open).over(w)})
+    return ranged.withColumn("scaled", minmax_scaled(F.col("open"), F.col("lo"), F.col("hi")))
 
 
 def price_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +214,11 @@ def price_lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_windows(series: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """One window per recent day from the actual scaled opens before it."""
-    ranges = history_range(series)
-    tail = scaled_series(tail_of(series, lookback), ranges)
+    """One window per recent day from the actual scaled opens before it.
+
+    Only each ticker's last r + lookback rows are windowed (r = its recent days).
+    """
+    tail = tail_of(scaled_series(series), lookback)
     return windows_over(tail, lookback=lookback).where(
         (F.col("segment") == "recent") & F.col("window").isNotNull()
     ).select("ticker", "trade_date", "window", F.col("scaled").alias("target"), "open", "lo", "hi")
