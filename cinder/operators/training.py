@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +70,11 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
             theta, m, v, t = weights[mid]
             opt = nets.Optimizer(spec.optimizer, spec.lr)
             st = {"m": m.copy(), "v": v.copy(), "t": int(t)}
-            # A distinct, repeatable dropout stream per model, epoch and shard content.
-            rng = np.random.default_rng([spec.seed, epoch, mid])
+            # A distinct, repeatable dropout stream per model, epoch and shard; a retried
+            # task draws the same stream again.
+            ctx = TaskContext.get()
+            shard = ctx.partitionId() if ctx is not None else 0
+            rng = np.random.default_rng([spec.seed, epoch, mid, shard])
             return {"spec": spec, "net": net, "theta": theta.copy(), "opt": opt, "st": st, "rng": rng,
                     "xs": [], "ys": [], "rows": 0, "loss": 0.0, "steps": 0}
 
@@ -136,6 +140,11 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
     return run
 
 
+# Largest weight payload (doubles, all shards) merged on the driver; above it the merge is a Spark shuffle.
+DRIVER_MERGE_LIMIT = 8_000_000
+# Elements per chunk when shard weights are averaged in Spark.
+CHUNK = 65_536
+
 TRAIN_OUTPUT = (
     "model_id int, rows long, loss_sum double, steps long, theta array<double>, "
     "m array<double>, v array<double>, t long"
@@ -227,10 +236,14 @@ class Trainer:
                 part = part.sortWithinPartitions("model_id", "_order", "key").select("model_id", "x", "y")
                 bc = sc.broadcast({mid: self.weights[mid] for mid in active})
                 try:
-                    rows = part.mapInPandas(_shard_trainer(specs, bc, epoch), TRAIN_OUTPUT).collect()
+                    outputs = part.mapInPandas(_shard_trainer(specs, bc, epoch), TRAIN_OUTPUT)
+                    size = sum(self.weights[mid][0].size for mid in active) * self.shards
+                    if size <= DRIVER_MERGE_LIMIT:
+                        self._average(outputs.collect(), totals)
+                    else:
+                        self._average_in_spark(outputs.checkpoint(eager=True), totals)
                 finally:
                     bc.unpersist()
-                self._average(rows, totals)
             self.epoch = epoch
             record = {"epoch": epoch}
             record.update({f"train_loss_{mid}": (totals[mid][1] / totals[mid][0]) if totals[mid][0] else None
@@ -241,6 +254,51 @@ class Trainer:
             self._save()
         return {mid: w[0] for mid, w in self.weights.items()}
 
+    def _average_in_spark(self, outputs: DataFrame, totals):
+        """Row-weighted average of shard weights as a shuffle over fixed-size chunks.
+
+        Each (model, chunk) group holds one chunk per shard, so no task and not
+        the driver ever holds more than one model's averaged vectors.
+        """
+        c = CHUNK
+
+        def chunks(col):
+            last = F.floor((F.size(col) - 1) / c).cast("int")
+            return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(col, k * c + 1, c))
+
+        staged = outputs.select(
+            "model_id", "rows", F.posexplode(F.arrays_zip(chunks("theta").alias("a"), chunks("m").alias("b"),
+                                                         chunks("v").alias("c"))).alias("pos", "z")
+        ).select("model_id", "rows", "pos", F.col("z.a").alias("theta"), F.col("z.b").alias("m"), F.col("z.c").alias("v"))
+
+        def merge(pdf):
+            w = pdf["rows"].to_numpy(dtype=np.float64)
+            w = w / w.sum() if w.sum() > 0 else w
+            out = {}
+            for name in ("theta", "m", "v"):
+                out[name] = [np.sum([wi * np.asarray(x) for wi, x in zip(w, pdf[name])], axis=0)]
+            return pd.DataFrame({"model_id": [pdf["model_id"].iloc[0]], "pos": [pdf["pos"].iloc[0]], **out})
+
+        merged = staged.groupBy("model_id", "pos").applyInPandas(
+            merge, "model_id int, pos int, theta array<double>, m array<double>, v array<double>"
+        )
+        stats = outputs.groupBy("model_id").agg(F.sum("rows").alias("rows"), F.sum("loss_sum").alias("loss"),
+                                                F.max("t").alias("t")).collect()
+        parts: dict[int, list] = {}
+        for r in merged.collect():
+            parts.setdefault(r["model_id"], []).append(r)
+        for r in stats:
+            mid = r["model_id"]
+            if not r["rows"]:
+                continue
+            ordered = sorted(parts[mid], key=lambda x: x["pos"])
+            theta = np.concatenate([np.asarray(x["theta"]) for x in ordered])
+            m = np.concatenate([np.asarray(x["m"]) for x in ordered])
+            v = np.concatenate([np.asarray(x["v"]) for x in ordered])
+            self.weights[mid] = (theta, m, v, int(r["t"]))
+            totals[mid][0] += r["rows"]
+            totals[mid][1] += r["loss"]
+
     def _average(self, rows, totals):
         by_model: dict[int, list] = {}
         for r in sorted(rows, key=lambda r: (r["model_id"], r["rows"])):
