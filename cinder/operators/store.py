@@ -61,11 +61,30 @@ def _latest(spark: SparkSession, path: str) -> str | None:
     return None if best is None else f"{path}/{best[1]}"
 
 
+class _arrow_transfer:
+    """Use Arrow for pandas <-> Spark transfers while the block runs (large weight vectors)."""
+
+    KEY = "spark.sql.execution.arrow.pyspark.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(self.KEY, None)
+        self.spark.conf.set(self.KEY, "true")
+
+    def __exit__(self, *exc):
+        if self.before is None:
+            self.spark.conf.unset(self.KEY)
+        else:
+            self.spark.conf.set(self.KEY, self.before)
+
+
 def _write_version(spark: SparkSession, path: str, pdf: pd.DataFrame) -> None:
     version = f"{path}/v{time.time_ns()}"
-    spark.createDataFrame(pdf, "name string, shape string, values array<double>").coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(version)
+    with _arrow_transfer(spark):
+        frame = spark.createDataFrame(pdf, "name string, shape string, values array<double>")
+    frame.coalesce(1).write.mode("errorifexists").parquet(version)
     previous = _written_here.get(path)
     _written_here[path] = version
     if previous:
@@ -90,7 +109,8 @@ def load_arrays(spark: SparkSession, path: str) -> tuple[dict[str, np.ndarray],
     version = _latest(spark, path)
     if version is None:
         return None
-    pdf = spark.read.parquet(version).toPandas()
+    with _arrow_transfer(spark):
+        pdf = spark.read.parquet(version).toPandas()
     arrays, meta = {}, {}
     for _, r in pdf.iterrows():
         if r["name"] == _META:
