@@ -126,16 +126,19 @@ def series_from(history: DataFrame, recent: DataFrame) -> DataFrame:
 
 
 def concat_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined series from the raw tables: parsed, de-duplicated and numbered in one shuffle by ticker."""
+    """The combined series from the raw tables: parsed, de-duplicated, then numbered per ticker."""
     raw = read_table(spark, data_dir, HISTORY, RAW_COLUMNS).withColumn("segment", F.lit("history")).unionByName(
         read_table(spark, data_dir, RECENT, RAW_COLUMNS).withColumn("segment", F.lit("recent"))
     )
-    valid = checked_prices(raw, keep=("segment",)).where(F.col("reason").isNull()).repartition("ticker")
+    valid = checked_prices(raw, keep=("segment",)).where(F.col("reason").isNull())
     best = F.max(F.struct("open", "high", "low", "close", F.coalesce(F.col("volume"), F.lit(-1)).alias("_v")))
+    # Repeated rows collapse in the map-side partial aggregate before any shuffle, so a
+    # ticker with many copies does not load one task; the de-duplicated days are then
+    # clustered by ticker once for all the windows.
     days = valid.groupBy("ticker", "segment", "trade_date").agg(best.alias("b")).select(
         "ticker", "segment", "trade_date", "b.open"
     )
-    return _series(days)
+    return _series(days.repartition("ticker"))
 
 
 def price_concat(spark: SparkSession, data_dir: str) -> DataFrame:

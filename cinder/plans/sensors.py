@@ -18,6 +18,7 @@ from cinder.functions import arrays as A
 from cinder.functions.random import keyed_text
 from cinder.functions.waves import evenly_spaced, sawtooth, sine, square
 from cinder.operators import decomposition as D
+from cinder.operators.correlate import cross_correlate
 from cinder.operators.ordering import row_index
 from cinder.operators.store import digest, exists, file_signature
 from cinder.session import work_dir
@@ -221,18 +222,11 @@ def sensor_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     (recording, position), so a long recording spreads over many tasks.
     """
     clean = stable_clean(spark, data_dir).where(F.size("channels") >= 2)
-    placed = positions(clean.select("recording_id", "seq", "channels"))
-    xs = placed.select("recording_id", "position", F.get(F.col("channels"), 0).alias("x"))
-    ys = placed.select(
-        "recording_id",
-        F.explode(F.array(*[F.lit(k) for k in LAGS])).alias("lag"),
-        "position",
-        F.get(F.col("channels"), 1).alias("y"),
-    ).withColumn("position", F.col("position") + F.col("lag"))
-    pairs = ys.join(xs, ["recording_id", "position"])
-    return pairs.groupBy("recording_id", "lag").agg(
-        F.count(F.lit(1)).cast("bigint").alias("pairs"), F.sum(F.col("x") * F.col("y")).alias("value")
-    ).select("recording_id", F.col("lag").cast("int"), "pairs", "value")
+    placed = positions(clean.select("recording_id", "seq", "channels")).select(
+        "recording_id", "position",
+        F.get(F.col("channels"), 0).alias("x"), F.get(F.col("channels"), 1).alias("y"),
+    )
+    return cross_correlate(placed, "recording_id", "x", "y", LAGS)
 
 
 def decomposition_inputs(clean: DataFrame) -> tuple[DataFrame, DataFrame, int]:
