@@ -396,13 +396,10 @@ def sensor_source_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.select("recording_id", "seq", "sources")
 
 
-def write_source_separation(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write W = V K per recording as (i, j, value) rows, the round history and the sources."""
-    _, rounds, final, z = run_fast_ica(spark, data_dir)
-    clean = stable_clean(spark, data_dir)
-    _, white, _ = whitened(clean)
+def _unmixing(final: DataFrame, white: DataFrame) -> DataFrame:
+    """W = V K per recording (flattened), from the final rotation and the whitening matrix."""
 
-    def unmixing(batches):
+    def multiply(batches):
         for pdf in batches:
             ws = []
             for d, v, k in zip(pdf["d"], pdf["V"], pdf["K"]):
@@ -411,8 +408,24 @@ def write_source_separation(spark: SparkSession, data_dir: str, out_dir: str) ->
             yield pd.DataFrame({"recording_id": pdf["recording_id"], "d": pdf["d"], "W": ws})
 
     both = final.join(white.select("recording_id", "K"), "recording_id")
-    w = both.select("recording_id", "d", "V", "K").mapInPandas(unmixing, "recording_id long, d int, W array<double>")
-    matrix_rows(w, "recording_id", "W", "W").write.mode("overwrite").parquet(f"{out_dir}/unmixing")
+    return both.select("recording_id", "d", "V", "K").mapInPandas(
+        multiply, "recording_id long, d int, W array<double>"
+    )
+
+
+def sensor_unmixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording, the unmixing matrix W = V K that maps centred channels to sources, as (i, j, value) rows."""
+    _, _, final, _ = run_fast_ica(spark, data_dir)
+    _, white, _ = whitened(stable_clean(spark, data_dir))
+    w = _unmixing(final, white)
+    return matrix_rows(w, "recording_id", "W", "W").select("recording_id", "i", "j", "value")
+
+
+def write_source_separation(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write W = V K per recording as (i, j, value) rows, the round history and the sources."""
+    _, rounds, final, z = run_fast_ica(spark, data_dir)
+    _, white, _ = whitened(stable_clean(spark, data_dir))
+    matrix_rows(_unmixing(final, white), "recording_id", "W", "W").write.mode("overwrite").parquet(f"{out_dir}/unmixing")
     rounds.write.mode("overwrite").parquet(f"{out_dir}/ica_rounds")
     D.apply_matrix(z, "recording_id", "z", final, "V", "sources").select("recording_id", "seq", "sources").write.mode(
         "overwrite"

@@ -98,3 +98,21 @@ def test_gram_svd_of_known_matrix():
     s, vt = D.svd_from_gram(x.T @ x)
     assert np.allclose(s, [np.sqrt(8.0), np.sqrt(2.0)])
     assert np.allclose(vt, [[1.0, 0.0], [0.0, 1.0]])
+
+
+def test_unmixing_maps_centred_channels_to_sources(spark, sf01, clean_by_recording):
+    w_rows = sensors.sensor_unmixing(spark, sf01).collect()
+    mats = {}
+    for r in w_rows:
+        mats.setdefault(r["recording_id"], {})[(r["i"], r["j"])] = r["value"]
+    sources = {(r["recording_id"], r["seq"]): r["sources"] for r in sensors.sensor_source_separation(spark, sf01).collect()}
+    clean = sensors.sensor_ingest(spark, sf01).select("recording_id", "seq", "channels").collect()
+    assert mats
+    for rec, cells in mats.items():
+        d = int(np.sqrt(len(cells)))
+        w = np.array([[cells[(i, j)] for j in range(d)] for i in range(d)])
+        x = clean_by_recording[rec]
+        mean = x.mean(axis=0)
+        for row in [r for r in clean if r["recording_id"] == rec][:50]:
+            got = w @ (np.asarray(row["channels"]) - mean)
+            assert np.allclose(got, sources[(rec, row["seq"])], atol=1e-6)
