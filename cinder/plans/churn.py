@@ -246,6 +246,15 @@ def feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ChurnF
     return table, fitted
 
 
+def write_churn_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the feature table and the fitted codes, levels and scaling statistics next to it."""
+    from cinder.operators.store import save_state
+
+    table, fitted = feature_table(spark, data_dir)
+    table.write.mode("overwrite").parquet(f"{out_dir}/churn_features")
+    save_state(spark, f"{out_dir}/churn_feature_state", fitted.to_state())
+
+
 def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled 11-value feature vector, label and split flag of every clean customer."""
     table, _ = feature_table(spark, data_dir)
