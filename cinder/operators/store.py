@@ -24,7 +24,11 @@ _META = "__meta__"
 
 
 def digest(*parts) -> str:
-    return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    """Short name for derived state; the library version is part of it, so state written by
+    an older release is never reused."""
+    from cinder import __version__
+
+    return hashlib.sha1("|".join([__version__, *(str(p) for p in parts)]).encode()).hexdigest()[:16]
 
 
 def _jvm_fs(spark: SparkSession, path: str):

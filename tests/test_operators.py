@@ -169,3 +169,18 @@ def test_time_axis_spacing(spark):
     got = [r[0] for r in df.select(evenly_spaced(F.col("i"), F.col("n"), 0.0, 10.0)).collect()]
     assert got == [0.0, 2.5, 5.0, 7.5, 10.0, 0.0]
     assert math.isclose(got[3], 7.5)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from cinder.functions.random import keyed_normal
+
+    base = spark.createDataFrame([(i * 13 % 101, float(i)) for i in range(101)], "k long, v double")
+    outs = []
+    for parts in (1, 7):
+        df = base.repartition(parts)
+        split = sorted(map(tuple, exact_split(df, "k", 0.2, 42).collect()))
+        batches = sorted(map(tuple, epoch_batches(df, "k", 8, 2, 42).collect()))
+        folds = sorted(map(tuple, contiguous_folds(df, "k", 4).collect()))
+        noise = sorted(map(tuple, df.select("k", keyed_normal(0, F.col("k")).alias("e")).collect()))
+        outs.append((split, batches, folds, noise))
+    assert outs[0] == outs[1]
