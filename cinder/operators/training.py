@@ -87,7 +87,6 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
 
         def drain(s, final):
             bs = s["spec"].batch_size
-            shape = s["net"].input_shape
             if not s["xs"]:
                 return
             x_all = np.concatenate(s["xs"])
@@ -100,7 +99,6 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
                 step(s, rest_x, rest_y)
                 rest_x, rest_y = rest_x[:0], rest_y[:0]
             s["xs"], s["ys"] = ([rest_x], [rest_y]) if len(rest_y) else ([], [])
-            del shape
 
         def emit(mid, s):
             drain(s, True)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinder.functions.random import keyed_hash
 from cinder.operators import metrics
 from cinder.operators.encoders import LabelCodes, one_hot_drop_first
 from cinder.operators.profile import preview, profile
