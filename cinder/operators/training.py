@@ -55,8 +55,23 @@ def _as_batch(values: pd.Series, shape: tuple) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values]).reshape((len(values),) + tuple(shape))
 
 
-def _shard_trainer(specs: dict, weights_b, epoch: int):
-    """Task function: train every model present in a shard, one output row per model."""
+def _eval_chunks(net, theta, x, y, kind):
+    """Per-row losses and correct flags of the given weights (dropout off), in bounded chunks."""
+    losses, correct = [], []
+    for lo in range(0, len(y), 256):
+        out = net.predict(theta, x[lo:lo + 256])
+        losses.append(nets.sample_losses(kind, out, y[lo:lo + 256]))
+        correct.append((out >= 0.5) == (y[lo:lo + 256] >= 0.5))
+    return np.concatenate(losses), np.concatenate(correct)
+
+
+def _shard_trainer(specs: dict, weights_b, epoch: int, fused: bool):
+    """Task function: train every model present in a shard, one output row per model.
+
+    With ``fused`` set, rows also carry ``_train`` and ``_group``: rows of an
+    evaluation group are scored with the epoch's starting weights (the result
+    of the previous epoch) in the same pass, so evaluation needs no job of its own.
+    """
 
     def run(batches):
         weights = weights_b.value
@@ -75,8 +90,8 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
             ctx = TaskContext.get()
             shard = ctx.partitionId() if ctx is not None else 0
             rng = np.random.default_rng([spec.seed, epoch, mid, shard])
-            return {"spec": spec, "net": net, "theta": theta.copy(), "opt": opt, "st": st, "rng": rng,
-                    "xs": [], "ys": [], "rows": 0, "loss": 0.0, "steps": 0}
+            return {"spec": spec, "net": net, "theta": theta.copy(), "theta0": theta, "opt": opt, "st": st,
+                    "rng": rng, "xs": [], "ys": [], "rows": 0, "loss": 0.0, "steps": 0, "evals": {}}
 
         def step(s, x, y):
             loss, grad, _ = s["net"].loss_and_grad(s["theta"], x, y, s["rng"])
@@ -102,7 +117,19 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
 
         def emit(mid, s):
             drain(s, True)
-            out.append((mid, s["rows"], s["loss"], s["steps"], s["theta"], s["st"]["m"], s["st"]["v"], s["st"]["t"]))
+            groups = sorted(s["evals"])
+            out.append((mid, s["rows"], s["loss"], s["steps"], s["theta"], s["st"]["m"], s["st"]["v"], s["st"]["t"],
+                        groups, [s["evals"][g][0] for g in groups], [s["evals"][g][1] for g in groups],
+                        [s["evals"][g][2] for g in groups]))
+
+        def evaluate(s, x, y, groups):
+            for g in np.unique(groups[groups >= 0]):
+                idx = groups == g
+                losses, correct = _eval_chunks(s["net"], s["theta0"], x[idx], y[idx], s["net"].loss)
+                acc = s["evals"].setdefault(int(g), [0, 0.0, 0])
+                acc[0] += int(idx.sum())
+                acc[1] += float(losses.sum())
+                acc[2] += int(correct.sum())
 
         for pdf in batches:
             if pdf.empty:
@@ -116,8 +143,15 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
                         emit(current, state)
                     current, state = mid, start(mid)
                 part = pdf.iloc[lo:hi]
-                state["xs"].append(_as_batch(part["x"], state["net"].input_shape))
-                state["ys"].append(part["y"].to_numpy(dtype=np.float64))
+                x = _as_batch(part["x"], state["net"].input_shape)
+                y = part["y"].to_numpy(dtype=np.float64)
+                if fused:
+                    evaluate(state, x, y, part["_group"].to_numpy())
+                    keep = part["_train"].to_numpy(dtype=bool)
+                    x, y = x[keep], y[keep]
+                if len(y):
+                    state["xs"].append(x)
+                    state["ys"].append(y)
                 drain(state, False)
         if current is not None:
             emit(current, state)
@@ -132,6 +166,10 @@ def _shard_trainer(specs: dict, weights_b, epoch: int):
                     "m": [o[5] for o in out],
                     "v": [o[6] for o in out],
                     "t": [o[7] for o in out],
+                    "eval_group": [o[8] for o in out],
+                    "eval_rows": [o[9] for o in out],
+                    "eval_loss": [o[10] for o in out],
+                    "eval_correct": [o[11] for o in out],
                 }
             )
 
@@ -145,7 +183,8 @@ CHUNK = 65_536
 
 TRAIN_OUTPUT = (
     "model_id int, rows long, loss_sum double, steps long, theta array<double>, "
-    "m array<double>, v array<double>, t long"
+    "m array<double>, v array<double>, t long, eval_group array<int>, eval_rows array<long>, "
+    "eval_loss array<double>, eval_correct array<long>"
 )
 
 
@@ -158,7 +197,7 @@ class Trainer:
     """Train several models over one frame (model_id, key, x, y) with per-epoch checkpoints."""
 
     def __init__(self, spark: SparkSession, specs: list[ModelSpec], store_path: str, shards: int,
-                 seed: int = 42, syncs_per_epoch: int = 1):
+                 seed: int = 42, syncs_per_epoch: int = 1, eval_names: dict | None = None):
         self.spark = spark
         self.specs = {s.model_id: s for s in specs}
         self.store_path = store_path
@@ -168,6 +207,9 @@ class Trainer:
         self.history: list[dict] = []
         self.epoch = 0
         self.weights: dict[int, tuple] = {}
+        # Evaluation groups scored inside the training jobs: group id -> name used in the history.
+        self.eval_names = eval_names or {}
+        self._evals: dict = {}
 
     def _fresh(self):
         for mid, spec in self.specs.items():
@@ -203,9 +245,54 @@ class Trainer:
 
     def prepare(self, frame: DataFrame, keep_all: bool = False) -> DataFrame:
         """Shard the training rows by key hash and checkpoint them (lineage cut, reused every epoch)."""
-        cols = frame.columns if keep_all else ["model_id", "key", "x", "y"]
+        base = ["model_id", "key", "x", "y"] + (["_train", "_group"] if self.eval_names else [])
+        cols = frame.columns if keep_all else base
         return frame.select(*cols).repartition(self.shards, "key").checkpoint(eager=True)
 
+    def _record_evals(self):
+        """Write the evaluation sums gathered by the last job into the latest history record
+        (the epoch whose final weights the job started from)."""
+        if not self.history or not self._evals:
+            self._evals = {}
+            return
+        record = self.history[-1]
+        for (mid, group), (n, loss, correct) in sorted(self._evals.items()):
+            name = self.eval_names.get(group, f"group{group}")
+            suffix = "" if len(self.specs) == 1 else f"_{mid}"
+            record[f"{name}_rows{suffix}"] = n
+            record[f"{name}_loss{suffix}"] = loss / n if n else None
+            record[f"{name}_accuracy{suffix}"] = correct / n if n else None
+        self._evals = {}
+
+    def _needs_final_eval(self) -> bool:
+        if not self.eval_names or not self.history:
+            return False
+        prefixes = tuple(f"{name}_loss" for name in self.eval_names.values())
+        return not any(k.startswith(prefixes) for k in self.history[-1])
+
+    def _final_eval(self, sharded: DataFrame) -> None:
+        """Score the final weights on the evaluation groups (one job, no training)."""
+        sc = self.spark.sparkContext
+        rows = sharded.where(F.col("_group") >= 0).withColumn("_train", F.lit(False)).sortWithinPartitions("model_id")
+        bc = sc.broadcast(dict(self.weights))
+        try:
+            out = rows.select("model_id", "x", "y", "_train", "_group").mapInPandas(
+                _shard_trainer(self.specs, bc, self.epoch + 1, True), TRAIN_OUTPUT
+            ).select("model_id", "eval_group", "eval_rows", "eval_loss", "eval_correct").collect()
+        finally:
+            bc.unpersist()
+        self._collect_evals(out)
+        self._record_evals()
+        self._save()
+
+    def _collect_evals(self, rows) -> None:
+        for r in rows:
+            for g, n, loss, correct in zip(r["eval_group"], r["eval_rows"], r["eval_loss"], r["eval_correct"]):
+                acc = self._evals.setdefault((int(r["model_id"]), int(g)), [0, 0.0, 0])
+                acc[0] += int(n)
+                acc[1] += float(loss)
+                acc[2] += int(correct)
+
     def fit(self, frame: DataFrame, on_epoch=None, per_epoch=None) -> dict[int, np.ndarray]:
         """Run the remaining epochs; ``on_epoch(epoch, thetas)`` returns extra history fields.
 
@@ -216,9 +303,12 @@ class Trainer:
         if not self._resume():
             self._fresh()
         max_epochs = max(s.epochs for s in self.specs.values())
-        if self.epoch >= max_epochs:
+        if self.epoch >= max_epochs and not self._needs_final_eval():
             return {mid: w[0] for mid, w in self.weights.items()}
         sharded = self.prepare(frame, keep_all=per_epoch is not None)
+        fused = bool(self.eval_names)
+        if fused and self.syncs > 1:
+            raise ValueError("evaluation inside training jobs needs one synchronisation per epoch")
         sc = self.spark.sparkContext
         for epoch in range(self.epoch + 1, max_epochs + 1):
             active = [mid for mid, s in self.specs.items() if s.epochs >= epoch]
@@ -231,10 +321,11 @@ class Trainer:
             totals = {mid: [0, 0.0] for mid in active}
             for segment in range(self.syncs):
                 part = staged if self.syncs == 1 else staged.where(F.col("_segment") == segment)
-                part = part.sortWithinPartitions("model_id", "_order", "key").select("model_id", "x", "y")
+                cols = ["model_id", "x", "y"] + (["_train", "_group"] if fused else [])
+                part = part.sortWithinPartitions("model_id", "_order", "key").select(*cols)
                 bc = sc.broadcast({mid: self.weights[mid] for mid in active})
                 try:
-                    outputs = part.mapInPandas(_shard_trainer(specs, bc, epoch), TRAIN_OUTPUT)
+                    outputs = part.mapInPandas(_shard_trainer(specs, bc, epoch, fused), TRAIN_OUTPUT)
                     size = sum(self.weights[mid][0].size for mid in active) * self.shards
                     if size <= DRIVER_MERGE_LIMIT:
                         self._average(outputs.collect(), totals)
@@ -242,14 +333,17 @@ class Trainer:
                         self._average_in_spark(outputs.checkpoint(eager=True), totals)
                 finally:
                     bc.unpersist()
+            self._record_evals()
             self.epoch = epoch
             record = {"epoch": epoch}
-            record.update({f"train_loss_{mid}": (totals[mid][1] / totals[mid][0]) if totals[mid][0] else None
+            record.update({f"epoch_loss_{mid}": (totals[mid][1] / totals[mid][0]) if totals[mid][0] else None
                            for mid in active})
             if on_epoch is not None:
                 record.update(on_epoch(epoch, {mid: self.weights[mid][0] for mid in self.specs}) or {})
             self.history.append(record)
             self._save()
+        if fused and self._needs_final_eval():
+            self._final_eval(sharded)
         return {mid: w[0] for mid, w in self.weights.items()}
 
     def _average_in_spark(self, outputs: DataFrame, totals):
@@ -282,6 +376,7 @@ class Trainer:
         )
         stats = outputs.groupBy("model_id").agg(F.sum("rows").alias("rows"), F.sum("loss_sum").alias("loss"),
                                                 F.max("t").alias("t")).collect()
+        self._collect_evals(outputs.select("model_id", "eval_group", "eval_rows", "eval_loss", "eval_correct").collect())
         parts: dict[int, list] = {}
         for r in merged.collect():
             parts.setdefault(r["model_id"], []).append(r)
@@ -298,6 +393,7 @@ class Trainer:
             totals[mid][1] += r["loss"]
 
     def _average(self, rows, totals):
+        self._collect_evals(rows)
         by_model: dict[int, list] = {}
         for r in sorted(rows, key=lambda r: (r["model_id"], r["rows"])):
             by_model.setdefault(r["model_id"], []).append(r)

@@ -8,7 +8,6 @@ training run saved, and a stopped run resumes from its last finished epoch.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +33,6 @@ def model_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{work_dir(spark)}/models/{job}/{digest(path, file_signature(spark, path), MODEL_VERSION, EPOCHS, BATCH)}"
 
 
-def _evaluate(table: DataFrame, network: str, theta: np.ndarray, by: str) -> dict:
-    """Mean clipped cross-entropy and accuracy per value of ``by`` (one small aggregate)."""
-    scored = score(table, {0: (network, theta)}, keep=["label", by], x_col="features")
-    rows = scored.groupBy(by).agg(
-        F.avg(metrics.clipped_log_loss_term(F.col("label"), F.col("output"))).alias("loss"),
-        F.avg((metrics.predicted_class(F.col("output")) == F.col("label")).cast("double")).alias("accuracy"),
-    ).collect()
-    return {r[by]: (r["loss"], r["accuracy"]) for r in rows}
-
-
 def train_churn(spark: SparkSession, data_dir: str) -> dict:
     """Fit the churn network on the training split; returns the saved model's parts.
 
@@ -56,21 +45,16 @@ def train_churn(spark: SparkSession, data_dir: str) -> dict:
     save_state(spark, f"{base}/features", fitted.to_state())
     train_rows = table.where(~F.col("is_test")).count()
     spec = ModelSpec(0, "churn", "adam", 0.001, BATCH, EPOCHS, seed=0)
-    trainer = Trainer(spark, [spec], f"{base}/network", shard_count(spark, train_rows, MIN_ROWS_PER_SHARD))
-    frame = table.where(~F.col("is_test")).select(
+    # Both splits ride along in the training jobs: each epoch's job also scores the
+    # weights the previous epoch ended with, on training and test rows alike.
+    trainer = Trainer(spark, [spec], f"{base}/network", shard_count(spark, train_rows, MIN_ROWS_PER_SHARD),
+                      eval_names={0: "train", 1: "test"})
+    frame = table.select(
         F.lit(0).alias("model_id"), F.col("customer_id").alias("key"), F.col("features").alias("x"),
-        F.col("label").cast("double").alias("y"),
+        F.col("label").cast("double").alias("y"), (~F.col("is_test")).alias("_train"),
+        F.when(F.col("is_test"), F.lit(1)).otherwise(F.lit(0)).alias("_group"),
     )
-
-    def on_epoch(epoch, thetas):
-        ev = _evaluate(table, "churn", thetas[0], "is_test")
-        return {
-            "train_loss": ev.get(False, (None, None))[0],
-            "test_loss": ev.get(True, (None, None))[0],
-            "test_accuracy": ev.get(True, (None, None))[1],
-        }
-
-    thetas = trainer.fit(frame, on_epoch)
+    thetas = trainer.fit(frame)
     theta = thetas[0]
     test = score(table.where(F.col("is_test")), {0: ("churn", theta)}, keep=["customer_id", "label"],
                  x_col="features").withColumnRenamed("output", "probability")

@@ -6,6 +6,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.operators import nets
 from cinder.operators import training as T
@@ -120,3 +121,22 @@ def test_optimizer_reduces_a_quadratic(kind):
     for _ in range(300):
         opt.step(theta, 2 * theta, state)
     assert np.abs(theta).max() < 0.2
+
+
+def test_fused_evaluation_matches_separate_scoring(spark):
+    df, x, y = _frame(spark, 300, seed=3)
+    frame = df.withColumns({"_train": F.col("key") % 4 != 0, "_group": (F.col("key") % 4 == 0).cast("int")})
+    spec = T.ModelSpec(0, "churn", "adam", 0.001, 10, 3, seed=0)
+    trainer = T.Trainer(spark, [spec], tempfile.mkdtemp(prefix="run-", dir="/tmp"), shards=2,
+                        eval_names={0: "train", 1: "test"})
+    theta = trainer.fit(frame)[0]
+    assert [h["epoch"] for h in trainer.history] == [1, 2, 3]
+    last = trainer.history[-1]
+    net = nets.churn_network()
+    net.init(0)
+    test = np.arange(len(y)) % 4 == 0
+    p = net.predict(theta, x[test])
+    assert last["test_rows"] == int(test.sum())
+    assert last["test_loss"] == pytest.approx(float(np.mean(nets.sample_losses("bce", p, y[test]))), rel=1e-9)
+    assert last["test_accuracy"] == pytest.approx(float(np.mean((p >= 0.5) == y[test])), rel=1e-12)
+    assert all("train_loss" in h and "test_loss" in h for h in trainer.history)
