@@ -18,6 +18,7 @@ from cinder.operators.encoders import LabelCodes, one_hot_drop_first
 from cinder.operators.profile import preview, profile
 from cinder.operators.scaling import ArrayStandardScaler, StandardScaler
 from cinder.operators.splits import approx_split, contiguous_folds, epoch_batches, exact_split
+from cinder.operators.store import cached_table, save_state
 from cinder.sources.tables import read_table
 
 TABLE = "bank_customers"
@@ -108,8 +109,10 @@ def write_churn_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 
 def stable_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, checkpointed for jobs that run several actions over it."""
-    return churn_ingest(spark, data_dir).checkpoint(eager=True)
+    """The clean table, written once per input to the shared work folder and reused by the
+    jobs that run several actions over it."""
+    path = f"{data_dir.rstrip('/')}/{TABLE}.parquet"
+    return cached_table(spark, "customers_clean", [path], lambda: churn_ingest(spark, data_dir))
 
 
 def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +250,6 @@ def feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ChurnF
 
 def write_churn_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the feature table and the fitted codes, levels and scaling statistics next to it."""
-    from cinder.operators.store import save_state
-
     table, fitted = feature_table(spark, data_dir)
     table.write.mode("overwrite").parquet(f"{out_dir}/churn_features")
     save_state(spark, f"{out_dir}/churn_feature_state", fitted.to_state())

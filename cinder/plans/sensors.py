@@ -20,7 +20,7 @@ from cinder.functions.waves import evenly_spaced, sawtooth, sine, square
 from cinder.operators import decomposition as D
 from cinder.operators.correlate import cross_correlate
 from cinder.operators.ordering import row_index
-from cinder.operators.store import digest, exists, file_signature
+from cinder.operators.store import cached_table, digest, exists, file_signature
 from cinder.session import work_dir
 from cinder.sources.tables import read_table, table_path
 
@@ -92,8 +92,8 @@ def write_sensor_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> Non
 
 
 def stable_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings checkpointed for jobs that make several passes."""
-    return sensor_ingest(spark, data_dir).checkpoint(eager=True)
+    """Clean readings, written once per input to the shared work folder for jobs that make several passes."""
+    return cached_table(spark, "readings_clean", [table_path(data_dir, TABLE)], lambda: sensor_ingest(spark, data_dir))
 
 
 def sensor_recording_profile(spark: SparkSession, data_dir: str) -> DataFrame:

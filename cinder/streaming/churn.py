@@ -24,9 +24,10 @@ def scoring_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_
         stage(bad, f"{root}/quarantine", batch_id)
         valid = checked.where(F.col("reason").isNull()).drop("reason")
         scores = churn_models.score_customers(model, valid).withColumn("bucket", bucket)
-        stage(scores, scored_dir, batch_id)
-        buckets = scores.select("bucket").distinct()
-        candidates = staged(spark, scored_dir).join(buckets, "bucket", "left_semi")
+        scores = scores.checkpoint(eager=True)
+        stage(scores, scored_dir, batch_id, key="bucket")
+        buckets = scores.select("bucket").distinct().checkpoint(eager=True)
+        candidates = staged(spark, scored_dir, buckets, "bucket")
         latest = Window.partitionBy("customer_id").orderBy(F.desc("row_no"))
         best = candidates.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
         overwrite_partitions(best.checkpoint(eager=True), f"{root}/scores", "bucket")

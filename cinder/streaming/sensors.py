@@ -15,9 +15,9 @@ def ingest_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_t
     received = f"{root}/received"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stage(batch.select(*sensors.COLUMNS), received, batch_id)
-        keys = touched(batch, "recording_id")
-        everything = staged(spark, received).join(keys, "recording_id", "left_semi")
+        stage(batch.select(*sensors.COLUMNS), received, batch_id, key="recording_id")
+        keys = touched(batch, "recording_id").checkpoint(eager=True)
+        everything = staged(spark, received, keys, "recording_id").select(*sensors.COLUMNS)
         # Validity depends on each recording's channel count over all readings so far,
         # so the touched recordings are re-judged as a whole.
         checked = sensors.checked_readings(everything).checkpoint(eager=True)
