@@ -68,12 +68,3 @@ def all_finite(col) -> Column:
         _c(col),
         lambda x: x.isNotNull() & ~F.isnan(x) & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf"))),
     )
-
-
-def element_sums(col, width: int) -> list[Column]:
-    """One sum aggregate per element position 0..width-1 (null where absent)."""
-    return [F.sum(F.get(_c(col), i)) for i in range(width)]
-
-
-def trim_array(col, length) -> Column:
-    return F.slice(_c(col), 1, length)

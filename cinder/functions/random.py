@@ -48,8 +48,3 @@ def keyed_normal(seed, *parts) -> Column:
     u1 = keyed_uniform(seed, *parts, "u1")
     u2 = keyed_uniform(seed, *parts, "u2")
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
-
-
-def uniform_sql(text_sql: str) -> str:
-    """SQL text of the uniform draw for an already built key text expression."""
-    return f"((cast(conv(substring(md5({text_sql}), 1, 8), 16, 10) as bigint) + 0.5) / {TWO_32})"

@@ -122,12 +122,3 @@ def smallest_k_mask(df: DataFrame, h: Column, tie: str, k: int, n: int, bits: in
     return (b < F.lit(cut_bucket)) | (
         (b == F.lit(cut_bucket)) & ((h < F.lit(h_cut)) | ((h == F.lit(h_cut)) & (F.col(tie) <= F.lit(t_cut))))
     )
-
-
-def last_n_per_group(df: DataFrame, position: str, by, n: Column) -> DataFrame:
-    """Rows whose position is among the ``n`` highest of their group (n may be a column)."""
-    keys = _cols(by)
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_top", F.max(position).over(w)).filter(
-        F.col(position) > F.col("_top") - n
-    ).drop("_top")

@@ -64,11 +64,6 @@ class ArrayStandardScaler:
         )
 
 
-def minmax_stats(df: DataFrame, value: str, by) -> DataFrame:
-    """Per-group lo and hi of a column (one row per group)."""
-    return df.groupBy(*by).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-
-
 def minmax_scaled(value: Column, lo: Column, hi: Column) -> Column:
     """(x - lo) / (hi - lo), a zero range counting as 1; values outside are not clipped."""
     rng = hi - lo

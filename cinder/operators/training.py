@@ -448,7 +448,3 @@ def score(df: DataFrame, models: dict[int, tuple[str, np.ndarray]], keep: list[s
     staged = df.select(*keep, mid.alias("_model"), F.col(x_col).alias("_x"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema.fields)
     return staged.mapInPandas(_scorer(bc, keep), f"{schema}, output double")
-
-
-def steps_per_epoch(rows: int, batch_size: int) -> int:
-    return math.ceil(rows / batch_size)

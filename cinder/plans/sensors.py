@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.functions import arrays as A
-from cinder.functions.random import keyed_text
+from cinder.functions.random import keyed_normal
 from cinder.functions.waves import evenly_spaced, sawtooth, sine, square
 from cinder.operators import decomposition as D
 from cinder.operators.correlate import cross_correlate
@@ -190,11 +190,7 @@ def sensor_add_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = sensor_ingest(spark, data_dir)
 
     def noisy(x, i):
-        text = keyed_text(NOISE_SEED, F.col("recording_id"), F.col("seq"), i)
-        u1 = (F.conv(F.substring(F.md5(F.concat(text, F.lit(":u1"))), 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-        u2 = (F.conv(F.substring(F.md5(F.concat(text, F.lit(":u2"))), 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-        e = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * np.pi) * u2)
-        return x + F.lit(NOISE_SCALE) * e
+        return x + F.lit(NOISE_SCALE) * keyed_normal(NOISE_SEED, F.col("recording_id"), F.col("seq"), i)
 
     return clean.select("recording_id", "seq", F.transform("channels", noisy).alias("noisy"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinder.functions import arrays as A
 from cinder.functions.waves import sawtooth, sine, square
 from cinder.operators import metrics
-from cinder.operators.columns import assemble, select_positions, unpack
+from cinder.operators.columns import align_predictions, assemble, select_positions, unpack
 from cinder.operators.correlate import cross_correlate
 from cinder.operators.encoders import LabelCodes, one_hot_drop_first
 from cinder.operators.ordering import hash_bucket, row_index
@@ -184,3 +184,30 @@ def test_results_do_not_depend_on_partitioning(spark):
         noise = sorted(map(tuple, df.select("k", keyed_normal(0, F.col("k")).alias("e")).collect()))
         outs.append((split, batches, folds, noise))
     assert outs[0] == outs[1]
+
+
+def test_align_predictions_matches_on_keys(spark):
+    actual = spark.createDataFrame([("A", 1, 10.0), ("A", 2, 11.0), ("B", 1, 5.0)], "t string, d int, actual double")
+    predicted = spark.createDataFrame([("B", 1, 4.0), ("A", 2, 12.0), ("A", 1, 9.0)], "t string, d int, predicted double")
+    rows = sorted(map(tuple, align_predictions(actual, predicted, ["t", "d"]).collect()))
+    assert rows == [("A", 1, 10.0, 9.0), ("A", 2, 11.0, 12.0), ("B", 1, 5.0, 4.0)]
+
+
+def test_read_image_folder_gives_file_records(spark):
+    import numpy as np
+
+    from cinder.sources.images import decoded_records, read_image_folder
+    from cinder.sources.png import encode_png
+
+    root = tempfile.mkdtemp(prefix="imgs-", dir="/tmp")
+    for split, cls in [("training_set", "horizontal"), ("test_set", "vertical")]:
+        os.makedirs(os.path.join(root, split, cls))
+        with open(os.path.join(root, split, cls, "a.png"), "wb") as fh:
+            fh.write(encode_png(np.full((3, 4, 3), 7, dtype=np.uint8)))
+        with open(os.path.join(root, split, cls, "notes.db"), "wb") as fh:
+            fh.write(b"not an image")
+    recs = decoded_records(read_image_folder(spark, root)).select("split", "class_name", "kind", "img.height").collect()
+    kinds = sorted((r["split"], r["class_name"], r["kind"]) for r in recs)
+    assert kinds == [("test_set", "vertical", "image"), ("test_set", "vertical", "other"),
+                     ("training_set", "horizontal", "image"), ("training_set", "horizontal", "other")]
+    assert {r["height"] for r in recs if r["kind"] == "image"} == {3}

@@ -61,3 +61,10 @@ def test_image_writers(spark, sf001):
     assert prepared.count() == spark.read.parquet(f"{out}/images").count()
     assert set(r[0] for r in prepared.select("split").distinct().collect()) <= {"training_set", "test_set"}
     assert spark.read.parquet(f"{out}/images_quarantine").where(F.col("reason").isNull()).count() == 0
+
+
+def test_price_scaling_writer(spark, sf001):
+    out = _out()
+    prices.write_price_scaling(spark, sf001, out)
+    ranges = spark.read.parquet(f"{out}/price_ranges").collect()
+    assert ranges and all(r["lo"] <= r["hi"] for r in ranges)
