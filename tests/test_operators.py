@@ -200,6 +200,7 @@ def test_read_image_folder_gives_file_records(spark):
     from cinder.sources.png import encode_png
 
     root = tempfile.mkdtemp(prefix="imgs-", dir="/tmp")
+    # A made-up folder tree for the test: one tiny PNG and one stray non-image file per class folder.
     for split, cls in [("training_set", "horizontal"), ("test_set", "vertical")]:
         os.makedirs(os.path.join(root, split, cls))
         with open(os.path.join(root, split, cls, "a.png"), "wb") as fh:
