@@ -134,19 +134,23 @@ def load_state(spark: SparkSession, path: str) -> dict | None:
     return None if loaded is None else loaded[1]
 
 
+def derived_path(spark: SparkSession, name: str, inputs: list[str]) -> str:
+    """Folder of a derived table: its name, the input files' identities (path, length,
+    modification time) and the library version, so a changed input or a new release
+    never reads an old table."""
+    from cinder.session import work_dir
+
+    key = digest(name, *[f"{p}@{file_signature(spark, p)}" for p in inputs])
+    return f"{work_dir(spark)}/tables/{name}/{key}"
+
+
 def cached_table(spark: SparkSession, name: str, inputs: list[str], build) -> "DataFrame":
     """A derived table written once to the shared work folder and read back by later jobs.
 
-    The folder name digests the input files' identities (path, length,
-    modification time) and the library version, so a changed input or a new
-    release builds a fresh table.  ``build()`` returns the DataFrame to write.
-    Writing goes to a new version folder, so concurrent builders never clobber
-    a table someone is reading.
+    ``build()`` returns the DataFrame to write.  Writing goes to a new version
+    folder, so concurrent builders never clobber a table someone is reading.
     """
-    from cinder.session import work_dir
-
-    key = digest(name, *[f"{p}@{file_signature(spark, p)}" for p in inputs])
-    path = f"{work_dir(spark)}/tables/{name}/{key}"
+    path = derived_path(spark, name, inputs)
     version = _latest(spark, path)
     if version is None:
         version = f"{path}/v{time.time_ns()}"

@@ -18,7 +18,7 @@ from cinder.operators.encoders import LabelCodes, one_hot_drop_first
 from cinder.operators.profile import preview, profile
 from cinder.operators.scaling import ArrayStandardScaler, StandardScaler
 from cinder.operators.splits import approx_split, contiguous_folds, epoch_batches, exact_split
-from cinder.operators.store import cached_table, save_state
+from cinder.operators.store import cached_table, derived_path, load_state, save_state
 from cinder.sources.tables import read_table
 
 TABLE = "bank_customers"
@@ -235,16 +235,33 @@ def raw_vector(country: LabelCodes, gender: LabelCodes, strict: bool = True) ->
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ChurnFeatures]:
-    """Checkpointed (customer_id, features, label, is_test) and the fitted builder."""
-    clean = stable_clean(spark, data_dir)
-    split = split_customers(clean)
-    fitted = ChurnFeatures.fit(split)
-    table = split.select(
-        "customer_id",
-        fitted.features().alias("features"),
-        F.col("exited").cast("int").alias("label"),
-        "is_test",
-    )
+    """(customer_id, features, label, is_test) and the fitted builder.
+
+    Both are written once per input to the shared work folder (the table as
+    Parquet, the codes, levels and scaling statistics as state next to it), so
+    training, cross-validation, grid search and scoring share one fit.
+    """
+    path = f"{data_dir.rstrip('/')}/{TABLE}.parquet"
+    state_path = derived_path(spark, "churn_features", [path]) + "/_state"
+
+    def fit() -> tuple[DataFrame, ChurnFeatures]:
+        split = split_customers(stable_clean(spark, data_dir))
+        fitted = ChurnFeatures.fit(split)
+        save_state(spark, state_path, fitted.to_state())
+        return split, fitted
+
+    def build() -> DataFrame:
+        split, fitted = fit()
+        return split.select(
+            "customer_id",
+            fitted.features().alias("features"),
+            F.col("exited").cast("int").alias("label"),
+            "is_test",
+        )
+
+    table = cached_table(spark, "churn_features", [path], build)
+    state = load_state(spark, state_path)
+    fitted = ChurnFeatures.from_state(state) if state is not None else fit()[1]
     return table, fitted
 
 

@@ -277,9 +277,31 @@ def whitened(clean: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return z, white, width
 
 
+def whitened_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """The whitening table and the whitened readings, each written once per input to the
+    shared work folder and reused by whitening, moments, FastICA and separation jobs."""
+    inputs = [table_path(data_dir, TABLE)]
+
+    def build_white() -> DataFrame:
+        _, white, _ = whitened(stable_clean(spark, data_dir))
+        return white.select("recording_id", "samples", "d", "s", "vt", "mean", "K")
+
+    white = cached_table(spark, "whitening", inputs, build_white)
+
+    def build_z() -> DataFrame:
+        clean = stable_clean(spark, data_dir)
+        means = white.select("recording_id", "mean")
+        centred = D.centre(clean, "recording_id", "channels", means)
+        return D.apply_matrix(centred, "recording_id", "centred", white, "K", "z").select("recording_id", "seq", "z")
+
+    z = cached_table(spark, "whitened_readings", inputs, build_z)
+    width = int(white.agg(F.max("d")).collect()[0][0] or 0)
+    return z, white, width
+
+
 def sensor_whiten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred channels projected on principal components with unit sample variance."""
-    z, _, _ = whitened(stable_clean(spark, data_dir))
+    z, _, _ = whitened_tables(spark, data_dir)
     return z.select("recording_id", "seq", "z")
 
 
@@ -295,7 +317,7 @@ def matrix_rows(df: DataFrame, by: str, matrix: str, name: str) -> DataFrame:
 
 def write_whitening(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Save each recording's mean (as row 0) and K as (i, j, value) rows."""
-    _, white, _ = whitened(stable_clean(spark, data_dir))
+    _, white, _ = whitened_tables(spark, data_dir)
     means = white.select("recording_id", F.lit("mean").alias("matrix"), F.posexplode("mean").alias("j", "value"))
     means = means.select("recording_id", "matrix", F.lit(0).alias("i"), F.col("j").cast("int"), "value")
     matrix_rows(white, "recording_id", "K", "K").unionByName(means).write.mode("overwrite").parquet(
@@ -305,7 +327,7 @@ def write_whitening(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 def sensor_ica_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fixed-point step's moments per recording for the identity rotation."""
-    z, white, width = whitened(stable_clean(spark, data_dir))
+    z, white, width = whitened_tables(spark, data_dir)
     identity = white.select(
         "recording_id", "d",
         F.transform(F.sequence(F.lit(0), F.col("d") * F.col("d") - 1),
@@ -342,10 +364,7 @@ def run_fast_ica(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, Da
     running.  Returns the run folder, the round history, final V per recording
     and the whitened readings.
     """
-    clean = stable_clean(spark, data_dir)
-    z, white, width = whitened(clean)
-    z = z.select("recording_id", "seq", "z").checkpoint(eager=True)
-    white = white.select("recording_id", "samples", "d", "mean", "K").checkpoint(eager=True)
+    z, white, width = whitened_tables(spark, data_dir)
     run_dir = (
         f"{work_dir(spark)}/fast_ica/"
         f"{digest(table_path(data_dir, TABLE), file_signature(spark, table_path(data_dir, TABLE)), ICA_SEED, ICA_TOL)}"
@@ -412,7 +431,7 @@ def _unmixing(final: DataFrame, white: DataFrame) -> DataFrame:
 def sensor_unmixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording, the unmixing matrix W = V K that maps centred channels to sources, as (i, j, value) rows."""
     _, _, final, _ = run_fast_ica(spark, data_dir)
-    _, white, _ = whitened(stable_clean(spark, data_dir))
+    _, white, _ = whitened_tables(spark, data_dir)
     w = _unmixing(final, white)
     return matrix_rows(w, "recording_id", "W", "W").select("recording_id", "i", "j", "value")
 
@@ -420,7 +439,7 @@ def sensor_unmixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_source_separation(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write W = V K per recording as (i, j, value) rows, the round history and the sources."""
     _, rounds, final, z = run_fast_ica(spark, data_dir)
-    _, white, _ = whitened(stable_clean(spark, data_dir))
+    _, white, _ = whitened_tables(spark, data_dir)
     matrix_rows(_unmixing(final, white), "recording_id", "W", "W").write.mode("overwrite").parquet(f"{out_dir}/unmixing")
     rounds.write.mode("overwrite").parquet(f"{out_dir}/ica_rounds")
     D.apply_matrix(z, "recording_id", "z", final, "V", "sources").select("recording_id", "seq", "sources").write.mode(
