@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators.ordering import row_index
 from cinder.operators.scaling import minmax_restored, minmax_scaled
+from cinder.session import work_dir
 from cinder.sources.tables import read_table
 
 HISTORY = "price_history"
@@ -324,6 +325,7 @@ def upsert_into(spark: SparkSession, data_dir: str, table_dir: str) -> None:
     Only the ticker partitions that the recent rows touch are rewritten
     (dynamic partition overwrite), so a rerun after a stop gives the same table.
     """
+    work_dir(spark)
     recent = recent_clean(spark, data_dir)
     stored = spark.read.parquet(table_dir)
     touched = recent.select("ticker").distinct()

@@ -47,21 +47,25 @@ def apply_defaults(spark: SparkSession) -> None:
             pass
 
 
+_local_bases: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for models, staging tables and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session with no
-    such setting gets a fresh temporary folder of its own.
+    It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  Only a local session with neither gets a fresh temporary folder of
+    its own, the same one for the whole application.
     """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = _local_bases.get(sc.applicationId) or sc.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running cinder jobs")
         base = tempfile.mkdtemp(prefix="cinder-work-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    _local_bases.setdefault(sc.applicationId, base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base.rstrip("/") + "/cinder"
