@@ -101,17 +101,29 @@ def sensor_recording_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_readings(spark, data_dir)
     checked = checked_readings(raw)
     late = F.col("ingested_at") > F.col("recorded_at") + F.expr("INTERVAL 1 HOUR")
-    per_rec = checked.groupBy("recording_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("reading_id").alias("_ids"),
-        F.countDistinct(F.when(F.col("reason").isNotNull(), F.col("reading_id"))).alias("invalid"),
-        F.max("d").alias("channels"),
+    # Two plain aggregates instead of three distinct counts: copies of a reading
+    # collapse map-side into one row per (recording, reading_id) first.
+    per_reading = checked.groupBy("recording_id", "reading_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(F.col("reason").isNotNull().cast("int")).alias("bad"),
+        F.max(late.cast("int")).alias("is_late"),
+        F.max("d").alias("d"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
-        F.countDistinct(F.when(late, F.col("reading_id"))).alias("late"),
         F.min("recorded_at").alias("first_at"),
         F.max("recorded_at").alias("last_at"),
     )
+    per_rec = per_reading.groupBy("recording_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("_ids"),
+        F.sum("bad").alias("invalid"),
+        F.max("d").alias("channels"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("is_late").alias("late"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
     samples = clean_from(raw).groupBy("recording_id").agg(F.count(F.lit(1)).alias("samples"))
     return per_rec.join(samples, "recording_id", "left").select(
         "recording_id",
