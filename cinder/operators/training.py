@@ -13,7 +13,8 @@ shared work folder, so a stopped run resumes from its last finished epoch.
 
 from __future__ import annotations
 
-import math
+import copy
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -210,6 +211,8 @@ class Trainer:
         # Evaluation groups scored inside the training jobs: group id -> name used in the history.
         self.eval_names = eval_names or {}
         self._evals: dict = {}
+        self._saver = ThreadPoolExecutor(max_workers=1)
+        self._pending = None
 
     def _fresh(self):
         for mid, spec in self.specs.items():
@@ -217,15 +220,31 @@ class Trainer:
             theta = net.init(spec.seed)
             self.weights[mid] = (theta, np.zeros_like(theta), np.zeros_like(theta), 0)
 
-    def _save(self):
+    def _save(self, wait: bool = True):
+        """Write weights, optimiser state and history as a new checkpoint version.
+
+        The write is a Spark job of its own; with ``wait`` off it runs on a
+        background thread while the next epoch trains.  At most one save is in
+        flight, and a resumed run reads the newest complete one.
+        """
         arrays = {}
         for mid, (theta, m, v, t) in self.weights.items():
             arrays[f"{mid}.theta"] = theta
             arrays[f"{mid}.m"] = m
             arrays[f"{mid}.v"] = v
             arrays[f"{mid}.t"] = np.asarray([t], dtype=np.float64)
-        meta = {"epoch": self.epoch, "history": self.history, "specs": [asdict(s) for s in self.specs.values()]}
-        save_arrays(self.spark, self.store_path, arrays, meta)
+        meta = {"epoch": self.epoch, "history": copy.deepcopy(self.history),
+                "specs": [asdict(s) for s in self.specs.values()]}
+        self._wait_for_save()
+        if wait:
+            save_arrays(self.spark, self.store_path, arrays, meta)
+            return
+        self._pending = self._saver.submit(save_arrays, self.spark, self.store_path, arrays, meta)
+
+    def _wait_for_save(self):
+        if self._pending is not None:
+            pending, self._pending = self._pending, None
+            pending.result()
 
     def _resume(self) -> bool:
         loaded = load_arrays(self.spark, self.store_path)
@@ -341,7 +360,8 @@ class Trainer:
             if on_epoch is not None:
                 record.update(on_epoch(epoch, {mid: self.weights[mid][0] for mid in self.specs}) or {})
             self.history.append(record)
-            self._save()
+            self._save(wait=False)
+        self._wait_for_save()
         if fused and self._needs_final_eval():
             self._final_eval(sharded)
         return {mid: w[0] for mid, w in self.weights.items()}
