@@ -3,9 +3,13 @@
 The training frame is hash-partitioned into shards once and checkpointed.
 Every synchronisation step is one Spark job: each task receives the current
 weights and optimiser state through a broadcast, runs mini-batch steps over
-its shard's rows in a per-epoch keyed shuffle order, and returns its weights;
-the driver averages them, weighted by rows.  Many models (cross-validation
-folds, grid candidates) train in the same jobs: rows carry a ``model_id``.
+its shard's rows in a per-epoch keyed shuffle order, and returns its weights.
+The row-weighted average is taken on the driver while all shards' weights
+together are small, and as a chunked Spark aggregation otherwise.  Many models
+(cross-validation folds, grid candidates) train in the same jobs: rows carry a
+``model_id``.  Evaluation rows can ride along in the same jobs: they are
+scored with the weights the epoch starts from, so per-epoch histories need no
+jobs of their own.
 
 After every epoch the weights, optimiser state and history are saved in the
 shared work folder, so a stopped run resumes from its last finished epoch.
@@ -38,6 +42,8 @@ NETWORKS = {
 
 @dataclass(frozen=True)
 class ModelSpec:
+    """One model to train: its network, optimiser, learning rate, batch size, epochs and seed."""
+
     model_id: int
     network: str
     optimizer: str = "adam"
