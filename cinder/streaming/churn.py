@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cinder.plans import churn, churn_models
 from cinder.sources.tables import stream_table
-from cinder.streaming.microbatch import overwrite_partitions, run_available, stage, staged, stream_dir
+from cinder.operators.store import exists
+from cinder.streaming.microbatch import overwrite_partitions, run_available, stage, stream_dir
 
 # Score-table partitions: customers are spread over this many hash buckets.
 BUCKETS = 64
@@ -27,7 +28,12 @@ def scoring_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_
         scores = scores.checkpoint(eager=True)
         stage(scores, scored_dir, batch_id, key="bucket")
         buckets = scores.select("bucket").distinct().checkpoint(eager=True)
-        candidates = staged(spark, scored_dir, buckets, "bucket")
+        # Merge the batch into the current scores of its buckets only: the work per batch
+        # grows with the customers it touches, not with the history of batches.
+        candidates = scores
+        if exists(spark, f"{root}/scores"):
+            current = spark.read.parquet(f"{root}/scores").join(buckets, "bucket", "left_semi")
+            candidates = current.select(*scores.columns).unionByName(scores)
         latest = Window.partitionBy("customer_id").orderBy(F.desc("row_no"))
         best = candidates.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
         overwrite_partitions(best.checkpoint(eager=True), f"{root}/scores", "bucket")
