@@ -130,7 +130,8 @@ class LSTM:
             h_prev = h
             h = s[:, 3 * u:] * tc
             hs[t] = h
-            cache.append((s, g, c_prev, h_prev, tc))
+            if training:
+                cache.append((s, g, c_prev, h_prev, tc))
         out = hs.transpose(1, 0, 2) if self.return_sequences else h
         return out, (x, cache)
 
