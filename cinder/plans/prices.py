@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cinder.operators.ordering import row_index
 from cinder.operators.scaling import minmax_restored, minmax_scaled
+from cinder.operators.store import cached_table
 from cinder.session import work_dir
-from cinder.sources.tables import read_table
+from cinder.sources.tables import read_table, table_path
 
 HISTORY = "price_history"
 RECENT = "price_recent"
@@ -91,6 +92,14 @@ def write_price_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None
     price_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/prices_quarantine")
 
 
+def clean_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed history written once per input file, partitioned by ticker, so jobs that need
+    a few tickers (such as each micro-batch of the recent-price stream) read only those."""
+    return cached_table(
+        spark, "prices_clean", [table_path(data_dir, HISTORY)], lambda: price_ingest(spark, data_dir), "ticker"
+    ).select(*PRICE_COLUMNS)
+
+
 def recent_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_prices(read_table(spark, data_dir, RECENT, RAW_COLUMNS))
 
