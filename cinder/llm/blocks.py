@@ -19,6 +19,7 @@ def spread(rows: DataFrame, key: str, item: str, weight: Column, limit: int) ->
     """For each row of a group of two or more, its part and the blocks it belongs to.
 
     Returns ``item``, ``part`` and ``blocks``; a part holds rows of about ``limit`` total weight.
+    A block's number is odd if it compares a part with itself.
     """
     totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight")).where("_n > 1")
     parts = F.ceil(F.greatest(F.col("_weight"), F.lit(1)) / F.lit(limit)).cast("int")
@@ -28,18 +29,20 @@ def spread(rows: DataFrame, key: str, item: str, weight: Column, limit: int) ->
         .withColumn("_parts", parts)
         .withColumn("part", own)
         .select(item, "part", F.transform(F.sequence(F.lit(0), F.col("_parts") - 1), lambda other: F.xxhash64(
-            key, F.least("part", other), F.greatest("part", other))).alias("blocks"))
+            key, F.least("part", other), F.greatest("part", other)).bitwiseAND(-2) + (F.col("part") == other).cast("int")
+        ).alias("blocks"))
     )
 
 
 def on_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of every ``block``; it yields columns of result rows."""
+    """Apply ``work`` to the rows of every ``block`` (with their ``part``); it yields columns of result rows."""
 
     def run(batches):
         for whole in _whole_blocks(batches):
-            block = whole.column("block").to_numpy()
+            block, part = whole.column("block").to_numpy(), whole.column("part").to_numpy()
             cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1), len(block)]
-            found = [x for a, b in zip(cuts, cuts[1:]) if b - a > 1 for x in work(whole.slice(a, b - a))]
+            full = [(a, b) for a, b in zip(cuts, cuts[1:]) if b - a > 1 and (block[a] & 1 or (part[a:b] != part[a]).any())]
+            found = [x for a, b in full for x in work(whole.slice(a, b - a))]
             if found:
                 yield pa.RecordBatch.from_pydict({k: np.concatenate([x[k] for x in found]) for k in found[0]})
 

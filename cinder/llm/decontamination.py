@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cinder.llm import words
+from cinder.llm.scratch import free_name, stored
 from cinder.sources.tables import read_table
 
 WINDOW = 13
@@ -138,9 +139,10 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, found: str,
     for k, index in enumerate(indexes(benchmark, limit)):
         hits = _scanner(spark, index)(F.col("text"))
         if k:
-            documents = documents.checkpoint()
-            documents = documents.withColumn(f"{found}_more", hits).withColumn(
-                found, _merged(F.col(found), F.col(f"{found}_more"))).drop(f"{found}_more")
+            documents = stored(documents, "searched")
+            more = free_name(documents, "more")
+            documents = documents.withColumn(more, hits).withColumn(
+                found, _merged(F.col(found), F.col(more))).drop(more)
         else:
             documents = documents.withColumn(found, hits)
     return documents
@@ -153,7 +155,8 @@ def is_contaminated(found: Column) -> Column:
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    return with_benchmark_hits(documents, benchmark, "_found").where(~is_contaminated(F.col("_found"))).drop("_found")
+    name = free_name(documents, "found")
+    return with_benchmark_hits(documents, benchmark, name).where(~is_contaminated(F.col(name))).drop(name)
 
 
 @F.arrow_udf(StringType())

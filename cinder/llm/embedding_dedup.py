@@ -65,10 +65,7 @@ def _similar(similarity: float):
         """Links of this table's block, counted only where no earlier table has brought the two together."""
         ids, part, copies, table = (block.column(c).to_numpy() for c in ("vec_id", "part", "copies", "table_no"))
         codes = np.array(block.column("codes").to_pylist())
-        vectors = [np.frombuffer(x) for x in block.column("vector").to_pylist()]
-        if len({len(v) for v in vectors}) > 1:
-            return
-        units = np.stack(vectors)
+        units = np.stack([np.frombuffer(x) for x in block.column("vector").to_pylist()])
         units = units / np.abs(units).max(1, keepdims=True)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
         links, labels = np.zeros(len(ids), np.int64), Labels(len(ids))
@@ -99,8 +96,8 @@ def similar_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
     distinct = stored(coded.groupBy("vector").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("codes").alias("codes")), "vectors")
 
-    tabled = distinct.select("first_id", F.posexplode("codes").alias("table_no", "code")).select(
-        "first_id", "table_no", F.xxhash64("table_no", "code").alias("bucket"))
+    tabled = distinct.select("first_id", F.length("vector").alias("size"), F.posexplode("codes").alias("table_no", "code")).select(
+        "first_id", "table_no", F.xxhash64("table_no", "code", "size").alias("bucket"))
     placed = spread(tabled.withColumn("item", F.struct("first_id", "table_no")), "bucket", "item", F.lit(1), BLOCK_VECTORS)
     compared = placed.select("item.first_id", "item.table_no", "part", "blocks").join(distinct, "first_id").select(
         F.col("first_id").alias("vec_id"), "table_no", "part", "copies", "codes", "vector", F.explode("blocks").alias("block"))

@@ -90,9 +90,10 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     About ``sample`` distinct texts of each language, picked by a hash of the text, are used whole.
     """
     texts = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("h", 0.02).alias("n"))
-    share = F.lit(float(sample)) / F.col("n")
-    chosen = (texts.join(sizes, "lang").where((F.shiftrightunsigned("h", 11) / F.lit(2.0**53)) < share)
+    # One row per language, like the centroids; the texts themselves are only filtered, not shuffled.
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("h", 0.02).alias("n")).collect()
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, sample / r.n)])[F.col("lang")] if sizes else F.lit(0.0)
+    chosen = (texts.where((F.shiftrightunsigned("h", 11) / F.lit(2.0**53)) < share)
               .groupBy("lang", "h").agg(F.first("text").alias("text")))
     chosen = stored(chosen.select("lang", "text"), "language-sample")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinder.llm.scratch import stored
+from cinder.llm.scratch import free_name, stored
 from cinder.sources.tables import read_table
 
 MIN_LINES = 3
@@ -51,40 +51,39 @@ def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
         F.min("line").alias("first"), (F.max("line") + min_lines - 1).alias("last")).drop("run")
 
 
-def without_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """The documents without later copies of line runs; adds ``_lines`` and ``_removed`` (line counts).
+def without_repeated_lines(documents: DataFrame, changes: str, min_lines: int = MIN_LINES) -> DataFrame:
+    """The documents without later copies of line runs.
 
     Needs ``doc_id`` (unique) and ``text``.  A null text stays null and has no lines.  A text all of
-    whose lines are copies becomes empty.  Other columns stay as they are.
+    whose lines are copies becomes empty.  Other columns stay as they are; a new column ``changes`` holds
+    ``n_lines`` and ``n_removed``.
     """
     runs = repeated_runs(documents.select("doc_id", "text"), min_lines)
-    # Closing sentinel: what lies between one run's end and the next run's start is kept.
     cuts = runs.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("_runs"),
-        F.sum(F.col("last") - F.col("first") + 1).alias("_removed")).withColumnRenamed("doc_id", "_doc_id")
-    lines = F.split("text", "\n")
-    kept = F.transform(F.sequence(F.lit(0), F.size("_runs")), lambda k: F.slice(
-        "_split",
-        F.when(k == 0, 1).otherwise(F.get("_runs", k - 1)["last"] + 2),
-        F.coalesce(F.get("_runs", k)["first"], F.size("_split"))
-        - F.when(k == 0, 0).otherwise(F.get("_runs", k - 1)["last"] + 1)))
-    joined = documents.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left")
-    return (
-        joined.withColumn("_split", F.when(F.col("_runs").isNotNull(), lines))
-        .withColumn("_lines", F.coalesce(F.size(lines), F.lit(0)).cast("bigint"))
-        .withColumn("text", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(kept), "\n")))
-        .withColumn("_removed", F.coalesce("_removed", F.lit(0)).cast("bigint"))
-        .drop("_doc_id", "_runs", "_split")
-    )
+        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"),
+        F.sum(F.col("last") - F.col("first") + 1).alias("n_removed"))
+    rows = documents.select(F.col("doc_id"), F.struct("*").alias("row"))
+    joined = rows.join(cuts, "doc_id", "left").withColumn("lines", F.split("row.text", "\n"))
+    # Before, between and after the runs: from one run's end to the next one's start.
+    begin = lambda k: F.when(k == 0, 0).otherwise(F.get("runs", k - 1)["last"] + 1).cast("int")
+    end = lambda k: F.coalesce(F.get("runs", k)["first"], F.size("lines"))
+    kept = F.transform(F.sequence(F.lit(0), F.size("runs")), lambda k: F.slice("lines", begin(k) + 1, end(k) - begin(k)))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(kept), "\n"))
+    return joined.select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns],
+        F.struct(F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
+                 F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed")).alias(changes))
 
 
 def with_something_left(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Cleaned documents without those of which no line is left."""
-    cleaned = without_repeated_lines(documents, min_lines)
-    return cleaned.where("_removed = 0 or _removed < _lines").drop("_lines", "_removed")
+    name = free_name(documents, "changes")
+    cleaned = without_repeated_lines(documents, name, min_lines)
+    n_lines, n_removed = F.col(name)["n_lines"], F.col(name)["n_removed"]
+    return cleaned.where((n_removed == 0) | (n_removed < n_lines)).drop(name)
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the line runs that it repeats: line counts and the text that is left."""
-    cleaned = without_repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
-    return cleaned.select("doc_id", F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed"), "text")
+    cleaned = without_repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]), "changes")
+    return cleaned.select("doc_id", "changes.n_lines", "changes.n_removed", "text")

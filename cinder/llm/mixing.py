@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinder.llm.scratch import stored
+from cinder.llm.scratch import free_name, stored
 from cinder.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -138,14 +138,14 @@ def mixed_documents(documents: DataFrame, shard_words: int = SHARD_WORDS, seed:
     joined by spaces.
     """
     _, drawn = mix(documents, shard_words=shard_words, seed=seed)
-    own = drawn.select(F.col("doc_id").alias("_doc_id"), F.struct("size", "shard", "lap", "first_word", "n_words").alias("_piece"))
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), (F.col("_piece.first_word") + 1).cast("int"),
-                                F.col("_piece.n_words").cast("int")), " ")
-    cut = documents.join(own, F.col("doc_id") == F.col("_doc_id")).withColumn(
-        "text", F.when(F.col("_piece.n_words") == F.col("_piece.size"), F.col("text")).otherwise(part))
-    order = F.xxhash64("_doc_id", "_piece.lap", F.lit(seed + 1))
-    return (cut.repartition(F.col("_piece.shard")).sortWithinPartitions("_piece.shard", order)
-            .select(*[documents[c] if c != "text" else "text" for c in documents.columns], F.col("_piece.shard").alias("shard")))
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    words = F.regexp_extract_all("row.text", F.lit(_WORD), F.lit(0))
+    part = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), " ")
+    text = F.when(F.col("n_words") == F.col("size"), F.col("row.text")).otherwise(part)
+    dealt = rows.join(drawn, "doc_id").repartition("shard").sortWithinPartitions(
+        "shard", F.xxhash64("doc_id", "lap", F.lit(seed + 1)), "first_word")
+    return dealt.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns],
+                        F.col("shard").alias(free_name(documents, "shard")))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
