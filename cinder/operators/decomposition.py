@@ -97,6 +97,18 @@ def group_svd(gram: DataFrame, by: str) -> DataFrame:
     return out.withColumnRenamed("group", by)
 
 
+def measured_values(centred: DataFrame, by: str, col: str, svd: DataFrame, width: int) -> DataFrame:
+    """``svd`` with each singular value as the length of the data along its right vector.
+
+    Values taken from the matrix of outer products are only good to about 1e-8 of the largest,
+    so a channel that repeats another would not show as zero.
+    """
+    along = apply_matrix(centred, by, col, svd, "vt", "_along")
+    squares = [F.sum(F.pow(F.get(F.col("_along"), i), 2)) for i in range(width)]
+    lengths = along.groupBy(by).agg(F.transform(F.array(*squares), F.sqrt).alias("_lengths"))
+    return svd.join(lengths, by).withColumn("s", F.slice("_lengths", 1, F.col("d"))).drop("_lengths")
+
+
 def whitening(svd: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """K = diag(sqrt(n - 1) / s) V^T per group, flattened; groups with a (near) zero
     singular value, or no more samples than channels, are left out."""

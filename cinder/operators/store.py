@@ -16,7 +16,7 @@ import time
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d+)$")
 _written_here: dict[str, str] = {}
@@ -43,12 +43,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def file_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file, to tell whether an input changed."""
+    """Identity of a file, or of all files below a folder, to tell whether an input changed."""
     fs, p = _jvm_fs(spark, path)
     if not fs.exists(p):
         return "absent"
-    st = fs.getFileStatus(p)
-    return f"{st.getLen()}:{st.getModificationTime()}"
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        found.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(found)).encode()).hexdigest()
 
 
 def _latest(spark: SparkSession, path: str) -> str | None:
@@ -144,7 +147,7 @@ def derived_path(spark: SparkSession, name: str, inputs: list[str]) -> str:
     return f"{work_dir(spark)}/tables/{name}/{key}"
 
 
-def cached_table(spark: SparkSession, name: str, inputs: list[str], build, partition_by: str | None = None) -> "DataFrame":
+def cached_table(spark: SparkSession, name: str, inputs: list[str], build, partition_by: str | None = None) -> DataFrame:
     """A derived table written once to the shared work folder and read back by later jobs.
 
     ``build()`` returns the DataFrame to write, optionally partitioned by a column
@@ -160,3 +163,38 @@ def cached_table(spark: SparkSession, name: str, inputs: list[str], build, parti
             writer = writer.partitionBy(partition_by)
         writer.parquet(version)
     return spark.read.parquet(version)
+
+
+def _pending(spark: SparkSession, path: str) -> list[str]:
+    """Complete replacements that have not been put in place, oldest first."""
+    fs, folder = _jvm_fs(spark, f"{path}/_pending")
+    if not fs.exists(folder):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
+    return [f"{path}/_pending/{n}" for n in names if exists(spark, f"{path}/_pending/{n}/_SUCCESS")
+            and not exists(spark, f"{path}/_pending/{n}/_applied")]
+
+
+def finish_replacing(spark: SparkSession, path: str, partition_by: str) -> None:
+    """Put in place what a stopped ``replace_partitions`` has left; call it before reading the table."""
+    for version in _pending(spark, path):
+        spark.read.parquet(version).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            partition_by
+        ).parquet(path)
+        fs, mark = _jvm_fs(spark, f"{version}/_applied")
+        fs.create(mark).close()
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions present in ``df``; ``df`` may read the same table.
+
+    The new rows are first written in full beside the table.  A stop while partitions are being
+    swapped is repaired from there by ``finish_replacing``.
+    """
+    spark = df.sparkSession
+    finish_replacing(spark, path, partition_by)
+    version = f"{path}/_pending/v{time.time_ns()}"
+    df.write.mode("errorifexists").parquet(version)
+    finish_replacing(spark, path, partition_by)
+    fs, own = _jvm_fs(spark, version)
+    fs.delete(own, True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators import metrics
 from cinder.operators.splits import contiguous_folds
-from cinder.operators.store import digest, file_signature, load_arrays, load_state, save_state
+from cinder.operators.store import digest, exists, file_signature, load_arrays, load_state, save_state
 from cinder.operators.training import ModelSpec, Trainer, score, shard_count
 from cinder.plans import churn
 from cinder.session import work_dir
@@ -67,7 +67,7 @@ def load_churn_model(spark: SparkSession, data_dir: str) -> dict:
     base = model_dir(spark, data_dir, "churn_network")
     state = load_state(spark, f"{base}/features")
     arrays = load_arrays(spark, f"{base}/network")
-    if state is None or arrays is None or arrays[1].get("epoch", 0) < EPOCHS:
+    if state is None or arrays is None or arrays[1].get("epoch", 0) < EPOCHS or not exists(spark, f"{base}/test_scores/_SUCCESS"):
         return train_churn(spark, data_dir)
     return {
         "base": base,

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators.ordering import row_index
 from cinder.operators.scaling import minmax_restored, minmax_scaled
-from cinder.operators.store import cached_table
-from cinder.session import work_dir
+from cinder.operators.store import cached_table, finish_replacing, replace_partitions
 from cinder.sources.tables import read_table, table_path
 
 HISTORY = "price_history"
@@ -88,7 +87,8 @@ def price_quarantine(spark: SparkSession, data_dir: str, table: str = HISTORY) -
 
 def write_price_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed table partitioned by ticker, and the quarantine; reruns overwrite."""
-    price_ingest(spark, data_dir).write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/prices")
+    clean = price_ingest(spark, data_dir).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    clean.partitionBy("ticker").parquet(f"{out_dir}/prices")
     price_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/prices_quarantine")
 
 
@@ -331,14 +331,13 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_into(spark: SparkSession, data_dir: str, table_dir: str) -> None:
     """Merge recent days into a stored price table partitioned by ticker, in place.
 
-    Only the ticker partitions that the recent rows touch are rewritten
-    (dynamic partition overwrite), so a rerun after a stop gives the same table.
+    Only the ticker partitions that the recent rows touch are rewritten.  The merged rows
+    are kept beside the table until they are in place, so a stop loses nothing and a rerun
+    gives the same table.
     """
-    work_dir(spark)
+    finish_replacing(spark, table_dir, "ticker")
     recent = recent_clean(spark, data_dir)
     stored = spark.read.parquet(table_dir)
     touched = recent.select("ticker").distinct()
     current = stored.join(touched, "ticker", "left_semi").select(*PRICE_COLUMNS)
-    merged = merged_prices(current, recent).checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.select(*PRICE_COLUMNS).write.mode("overwrite").partitionBy("ticker").parquet(table_dir)
+    replace_partitions(merged_prices(current, recent).select(*PRICE_COLUMNS), table_dir, "ticker")

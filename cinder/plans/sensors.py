@@ -85,9 +85,9 @@ def sensor_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sensor_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write clean readings partitioned by recording and the quarantine; reruns overwrite."""
-    sensor_ingest(spark, data_dir).write.mode("overwrite").partitionBy("recording_id").parquet(
-        f"{out_dir}/readings_clean"
-    )
+    sensor_ingest(spark, data_dir).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "recording_id"
+    ).parquet(f"{out_dir}/readings_clean")
     sensor_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/readings_quarantine")
 
 
@@ -243,7 +243,8 @@ def decomposition_inputs(clean: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     means = D.group_means(clean, "recording_id", "channels", width)
     centred = D.centre(clean, "recording_id", "channels", means)
     gram = D.group_gram(centred, "recording_id", "centred", width)
-    svd = D.group_svd(gram.where(F.col("samples") > F.col("d")), "recording_id").join(
+    svd = D.group_svd(gram.where(F.col("samples") > F.col("d")), "recording_id")
+    svd = D.measured_values(centred, "recording_id", "centred", svd, width).join(
         means.select("recording_id", "mean"), "recording_id"
     )
     return centred, svd, width

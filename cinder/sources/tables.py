@@ -18,11 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream: every Parquet file that lands counts as new input.
 
-    The folder may hold other tables; only files named like ``name*.parquet``
-    belong to this stream.  The schema is taken from the batch table.
+    A table that is a folder streams its own files.  Otherwise the files named like
+    ``name*.parquet`` belong to the stream, whatever else is beside them.  The schema is taken
+    from the batch table.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cinder.plans import churn, churn_models
 from cinder.sources.tables import stream_table
-from cinder.operators.store import exists
-from cinder.streaming.microbatch import overwrite_partitions, restrict, run_available, stage, stream_dir
+from cinder.operators.store import exists, finish_replacing, replace_partitions
+from cinder.streaming.microbatch import restrict, run_available, stage, stream_dir
 
 # Score-table partitions: customers are spread over this many hash buckets.
 BUCKETS = 64
@@ -32,11 +32,12 @@ def scoring_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_
         # grows with the customers it touches, not with the history of batches.
         candidates = scores
         if exists(spark, f"{root}/scores"):
+            finish_replacing(spark, f"{root}/scores", "bucket")
             current = restrict(spark.read.parquet(f"{root}/scores"), buckets, "bucket")
             candidates = current.select(*scores.columns).unionByName(scores)
         latest = Window.partitionBy("customer_id").orderBy(F.desc("row_no"))
         best = candidates.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
-        overwrite_partitions(best.checkpoint(eager=True), f"{root}/scores", "bucket")
+        replace_partitions(best, f"{root}/scores", "bucket")
 
     run_available(stream_table(spark, data_dir, churn.TABLE, max_files_per_trigger), handle, f"{root}/_checkpoint")
     return root

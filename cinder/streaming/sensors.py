@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinder.operators.store import finish_replacing, replace_partitions
 from cinder.plans import sensors
 from cinder.sources.tables import stream_table
-from cinder.streaming.microbatch import overwrite_partitions, run_available, stage, staged, stream_dir, touched
+from cinder.streaming.microbatch import run_available, stage, staged, stream_dir, touched, with_emptied
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> str:
@@ -22,15 +23,23 @@ def ingest_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_t
         # so the touched recordings are re-judged as a whole.
         checked = sensors.checked_readings(everything).checkpoint(eager=True)
         clean = sensors.clean_from(checked.select(*sensors.COLUMNS))
-        overwrite_partitions(clean, f"{root}/clean", "recording_id")
+        replace_partitions(with_emptied(clean, keys, "recording_id"), f"{root}/clean", "recording_id")
         bad = checked.where(F.col("reason").isNotNull()).select(*sensors.COLUMNS, "reason")
-        overwrite_partitions(bad.dropDuplicates(["reading_id", "recording_id", "seq"]), f"{root}/quarantine", "recording_id")
+        bad = bad.dropDuplicates(["reading_id", "recording_id", "seq"])
+        replace_partitions(with_emptied(bad, keys, "recording_id"), f"{root}/quarantine", "recording_id")
 
     run_available(stream_table(spark, data_dir, sensors.TABLE, max_files_per_trigger), handle, f"{root}/_checkpoint")
     return root
 
 
+def ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The clean readings that the stream has written, with the batch job's types."""
+    finish_replacing(spark, f"{root}/clean", "recording_id")
+    rows = spark.read.parquet(f"{root}/clean").where("reading_id is not null")
+    return rows.withColumn("recording_id", F.col("recording_id").cast("bigint")).select(*sensors.COLUMNS)
+
+
 def sensor_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings after streaming every reading that has arrived."""
     root = ingest_stream(spark, data_dir, stream_dir(spark, "sensor_ingest", data_dir))
-    return spark.read.parquet(f"{root}/clean").select(*sensors.COLUMNS)
+    return ingested(spark, root)

@@ -12,6 +12,7 @@ import tempfile
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.plans import churn_models, images, prices, sensors
 from cinder.streaming import churn as churn_stream
@@ -37,8 +38,23 @@ def _stream_folder(src_dir, table, static=()):
 def test_sensor_stream_equals_batch(spark, sf001):
     folder = _stream_folder(sf001, "sensor_readings")
     root = sensor_stream.ingest_stream(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp"), 1)
-    got = spark.read.parquet(f"{root}/clean").select(*sensors.COLUMNS)
-    assert normalised_rows(got.collect()) == normalised_rows(sensors.sensor_ingest(spark, sf001).collect())
+    got, want = sensor_stream.ingested(spark, root), sensors.sensor_ingest(spark, sf001)
+    assert got.dtypes == want.dtypes
+    assert normalised_rows(got.collect()) == normalised_rows(want.collect())
+
+
+def test_sensor_stream_drops_readings_that_no_longer_hold(spark, sf001):
+    """A made-up recording whose later readings have another channel count, so its first one becomes invalid."""
+    rows = spark.read.parquet(f"{sf001}/sensor_readings.parquet").where("channels is not null").limit(3)
+    first = rows.withColumns({"recording_id": F.lit(5).cast("long"), "channels": F.array(F.lit(1.0))}).limit(1)
+    later = rows.withColumns({"recording_id": F.lit(5).cast("long"), "channels": F.array(F.lit(None).cast("double"), F.lit(1.0))})
+    folder, root = tempfile.mkdtemp(prefix="stream-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{folder}/sensor_readings.parquet"
+    first.coalesce(1).write.parquet(table)
+    assert sensor_stream.ingested(spark, sensor_stream.ingest_stream(spark, folder, root)).count() == 1
+    later.coalesce(1).write.mode("append").parquet(table)
+    assert sensor_stream.ingested(spark, sensor_stream.ingest_stream(spark, folder, root)).count() == 0
+    assert sensors.sensor_ingest(spark, folder).count() == 0
 
 
 def test_price_stream_windows_equal_batch(spark, sf001):
