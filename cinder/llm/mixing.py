@@ -24,7 +24,7 @@ WEIGHTS = (5, 2, 1)
 # Words the mix holds per word of input, and how often it may repeat a document.
 SHARE, MOST = 1.5, 2
 BLOCK_WORDS = 64
-SHARD_WORDS = 16_000_000
+SHARD_WORDS = 4_000_000
 # The sampler takes no larger numbers of blocks; bigger mixes are cut into larger blocks.
 _MOST_BLOCKS = 500_000_000
 # Ordered pieces of a source whose word positions are counted in parallel.

@@ -21,18 +21,21 @@ from pyspark.sql import functions as F
 from cinder.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señora", "Señor", "Господин", "Госпожа"]
 # What is recognised; the group ``kind_value`` is what gets replaced.
 _FOUND = re.compile("|".join([
-    r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
+    r"(?<![\w.+%-])(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
     rf"(?<![\d.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?![\d.]*\d)",
     r"\+\d{1,3}(?P<phone>[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)",
     r"(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)",
     r"(?<!\d)(?P<number>\(?\d{3}\)?[ .-]\d{2,3}[ .-]\d{4})(?!\d)",
     r"\bAKIA(?P<key>[0-9A-Z]{16})\b",
     r"\b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*[\"']?(?P<secret>[^\s\"']{6,})",
-    r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señora|Señor|Господин|Госпожа)\.? "
+    rf"\b(?:{'|'.join(_TITLES)})\.? "
     r"(?P<name>[^\W\d_]+(?:[ -](?=[A-ZÀ-ÞА-Я])[^\W\d_]+)?)",
 ]))
+# Everything recognised has one of these characters or follows a title; most texts have neither.
+_SIGN = re.compile(r"[\d@=:]")
 # Characters that stand in for each other, lower case.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
             "αεηιουω", "βγδζθκλμνξπρστφχψ"]
@@ -119,8 +122,8 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
 
 
 def _rewrite(key: bytes, text: str | None) -> dict:
-    if text is None:
-        return {"text": None, "found": []}
+    if text is None or not (_SIGN.search(text) or any(title in text for title in _TITLES)):
+        return {"text": text, "found": []}
     found, parts, done = [], [], 0
     for match in _FOUND.finditer(text):
         kind, value = match.lastgroup, match[match.lastgroup]
