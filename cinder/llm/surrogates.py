@@ -159,8 +159,13 @@ def clashes(found: DataFrame) -> DataFrame:
 
 
 def document_surrogates(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
-    """Every document with surrogates for its personal data; without a ``key``, a new one is drawn."""
+    """Every document with surrogates for its personal data; without a ``key``, a new one is drawn.
+
+    Raises ValueError, before any text is returned, if two values of the table share a surrogate.
+    """
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     done = documents.select("doc_id", with_surrogates(F.col("text"), key or secrets.token_bytes(32)).alias("new"))
+    if clashes(done.select("new.found")).first():
+        raise ValueError("two values share a surrogate")
     return done.select("doc_id", F.size("new.found").alias("n_replaced"), "new.text",
                        F.transform("new.found", lambda f: f["kind"]).alias("kinds"))
