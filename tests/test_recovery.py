@@ -1,11 +1,14 @@
 """Stops at bad moments, changed inputs and results that must not be cut short."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cinder.operators import decomposition as D
 from cinder.operators import metrics, store
+from cinder.plans import churn_models
 
 
 def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, tmp_path, monkeypatch):
@@ -56,3 +59,12 @@ def test_repeated_channels_show_as_zero(spark):
     assert [r.g for r in D.whitening(svd).collect()] == [2]
     values = svd.where("g = 2").first().s
     assert np.allclose(values, np.linalg.svd(x - x.mean(0), compute_uv=False))
+
+
+def test_training_finishes_what_a_stop_has_left(spark, sf001):
+    """Without the marker of complete scores, as after a stop, the next run writes them again."""
+    base = churn_models.load_churn_model(spark, sf001)["base"]
+    before = sorted(churn_models.churn_training(spark, sf001).collect())
+    os.remove(f"{base}/test_scores/_SUCCESS")
+    assert sorted(churn_models.churn_training(spark, sf001).collect()) == before
+    assert os.path.exists(f"{base}/test_scores/_SUCCESS")
