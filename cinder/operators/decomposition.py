@@ -10,56 +10,75 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinder.functions.arrays import gaussian_g, gaussian_g_prime, matvec, outer_product, subtract
 
-# Widest vector the aggregates unroll; wider inputs belong to a different job.
-MAX_WIDTH = 64
+# Pieces over which the rows of a group are dealt when they are joined with the group's values.
+PIECES = 64
 
 
-def max_width(df: DataFrame, col: str) -> int:
-    width = df.agg(F.max(F.size(col))).collect()[0][0] or 0
-    if width > MAX_WIDTH:
-        raise ValueError(f"{col} holds vectors of {width} values; at most {MAX_WIDTH} are supported")
-    return int(width)
+def with_group_values(rows: DataFrame, values: DataFrame, by: str, item: str = "seq", how: str = "inner") -> DataFrame:
+    """``rows`` joined with the one row per group of ``values``.
 
-
-def group_sums(df: DataFrame, by: str, col: str, width: int, prefix: str = "") -> DataFrame:
-    """Per group: row count, vector width and element-wise sums of ``col`` (as an array)."""
-    sums = [F.sum(F.get(F.col(col), i)) for i in range(width)]
-    d = F.max(F.size(col))
-    return df.groupBy(by).agg(
-        F.count(F.lit(1)).cast("bigint").alias(f"{prefix}samples"),
-        d.cast("int").alias(f"{prefix}d"),
-        F.array(*sums).alias(f"{prefix}_sums"),
-    ).withColumn(f"{prefix}total", F.slice(F.col(f"{prefix}_sums"), 1, F.col(f"{prefix}d"))).drop(f"{prefix}_sums")
+    Rows meet their group's values by (group, ``_piece``), where a row's piece follows from ``item``.  A
+    group that holds a large share of all rows is thus spread over many tasks.  ``_piece`` stays in the
+    result, so that an aggregate by group, piece and item needs no further shuffle.
+    """
+    pieces = F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1)))
+    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(item), F.lit(PIECES)).cast("int"))
+    return dealt.join(values.withColumn("_piece", pieces), [by, "_piece"], how)
+
+
+def _partial_sums(batches):
+    for batch in batches:
+        group, vectors = batch.column(0).to_numpy(), batch.column(1)
+        widths = pc.list_value_length(vectors).to_numpy()
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            rows = rows[np.argsort(group[rows], kind="stable")]
+            values = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
+            groups, first, n = np.unique(group[rows], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups), pa.array(n), pa.array(list(np.add.reduceat(values, first)), pa.list_(pa.float64()))],
+                ["group", "n", "sums"])
+
+
+def group_sums(rows: DataFrame, by: str, vector: Column) -> DataFrame:
+    """Per group: its number of ``samples`` and ``total``, the element-wise sum of ``vector``.
+
+    Vectors may have any length, the same for all rows of a group, and no null.  Every Arrow batch is
+    summed by itself, so only few rows of a long group are shuffled.
+    """
+    partial = rows.select(F.col(by).alias("group"), vector.alias("vector")).mapInArrow(
+        _partial_sums, "group bigint, n bigint, sums array<double>")
+    elements = partial.select("group", "n", F.posexplode_outer("sums").alias("i", "value")).groupBy("group", "i").agg(
+        F.sum("n").alias("n"), F.sum("value").alias("value"))
+    ordered = F.array_sort(F.collect_list(F.when(F.col("i").isNotNull(), F.struct("i", "value"))))
+    return elements.groupBy(F.col("group").alias(by)).agg(
+        F.max("n").alias("samples"), F.transform(ordered, lambda e: e["value"]).alias("total"))
 
 
-def group_means(df: DataFrame, by: str, col: str, width: int) -> DataFrame:
+def group_means(df: DataFrame, by: str, col: str) -> DataFrame:
     """Per group: samples, d, total and mean vectors."""
-    sums = group_sums(df, by, col, width)
-    return sums.withColumn("mean", F.transform("total", lambda t: t / F.col("samples").cast("double")))
+    return group_sums(df, by, F.col(col)).withColumns(
+        {"d": F.size("total"), "mean": F.transform("total", lambda t: t / F.col("samples"))})
 
 
 def centre(df: DataFrame, by: str, col: str, means: DataFrame, out: str = "centred") -> DataFrame:
-    """Subtract each group's mean vector.  The means table has one row per group;
-    adaptive execution broadcasts it when its measured size is small."""
-    return df.join(means.select(by, F.col("mean").alias("_mean")), by).withColumn(
+    """Subtract each group's mean vector."""
+    return with_group_values(df, means.select(by, F.col("mean").alias("_mean")), by).withColumn(
         out, subtract(F.col(col), F.col("_mean"))
-    ).drop("_mean")
+    ).drop("_mean", "_piece")
 
 
-def group_gram(centred: DataFrame, by: str, col: str, width: int) -> DataFrame:
-    """Per group: n, d and the d x d matrix sum of outer products, row-major."""
-    outer = centred.select(by, col, outer_product(col).alias("_outer"))
-    sums = [F.sum(F.get(F.col("_outer"), i)) for i in range(width * width)]
-    return outer.groupBy(by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("samples"),
-        F.max(F.size(col)).cast("int").alias("d"),
-        F.array(*sums).alias("_sums"),
-    ).withColumn("gram", F.slice("_sums", 1, F.col("d") * F.col("d"))).drop("_sums")
+def group_gram(centred: DataFrame, by: str, col: str) -> DataFrame:
+    """Per group: samples, d and the d x d matrix sum of outer products, row-major."""
+    sums = group_sums(centred, by, outer_product(col))
+    return sums.select(by, "samples", F.round(F.sqrt(F.size("total"))).cast("int").alias("d"), F.col("total").alias("gram"))
 
 
 def _signed(vectors: np.ndarray) -> np.ndarray:
@@ -97,16 +116,15 @@ def group_svd(gram: DataFrame, by: str) -> DataFrame:
     return out.withColumnRenamed("group", by)
 
 
-def measured_values(centred: DataFrame, by: str, col: str, svd: DataFrame, width: int) -> DataFrame:
+def measured_values(centred: DataFrame, by: str, col: str, svd: DataFrame) -> DataFrame:
     """``svd`` with each singular value as the length of the data along its right vector.
 
     Values taken from the matrix of outer products are only good to about 1e-8 of the largest,
     so a channel that repeats another would not show as zero.
     """
     along = apply_matrix(centred, by, col, svd, "vt", "_along")
-    squares = [F.sum(F.pow(F.get(F.col("_along"), i), 2)) for i in range(width)]
-    lengths = along.groupBy(by).agg(F.transform(F.array(*squares), F.sqrt).alias("_lengths"))
-    return svd.join(lengths, by).withColumn("s", F.slice("_lengths", 1, F.col("d"))).drop("_lengths")
+    squares = group_sums(along, by, F.transform("_along", lambda x: x * x))
+    return svd.drop("s").join(squares.select(by, F.transform("total", F.sqrt).alias("s")), by)
 
 
 def whitening(svd: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
@@ -127,24 +145,18 @@ def whitening(svd: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
 def apply_matrix(df: DataFrame, by: str, col: str, matrices: DataFrame, matrix_col: str, out: str) -> DataFrame:
     """out = M_g x for each row, with one d x d matrix per group."""
     m = matrices.select(by, F.col(matrix_col).alias("_m"), F.col("d").alias("_d"))
-    return df.join(m, by).withColumn(out, matvec("_m", col, F.col("_d"))).drop("_m", "_d")
-
-
-def ica_moment_sums(z: DataFrame, by: str, v: DataFrame, width: int) -> DataFrame:
-    """Per group: n, sum over rows of g(y) z^T (d x d) and of g'(y) (d), with y = V z."""
-    y = apply_matrix(z, by, "z", v, "V", "y")
-    staged = y.select(by, "z", gaussian_g("y").alias("_g"), gaussian_g_prime("y").alias("_gp"))
-    staged = staged.select(by, "z", "_gp", outer_product("_g", "z").alias("_gz"))
-    return staged.groupBy(by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("samples"),
-        F.max(F.size("z")).cast("int").alias("d"),
-        F.array(*[F.sum(F.get(F.col("_gz"), i)) for i in range(width * width)]).alias("_gz_sums"),
-        F.array(*[F.sum(F.get(F.col("_gp"), i)) for i in range(width)]).alias("_gp_sums"),
-    ).select(
-        by, "samples", "d",
-        F.transform(F.slice("_gz_sums", 1, F.col("d") * F.col("d")), lambda s: s / F.col("samples")).alias("gz_mean"),
-        F.transform(F.slice("_gp_sums", 1, F.col("d")), lambda s: s / F.col("samples")).alias("gp_mean"),
-    )
+    return with_group_values(df, m, by).withColumn(out, matvec("_m", col, F.col("_d"))).drop("_m", "_d", "_piece")
+
+
+def ica_moment_sums(z: DataFrame, by: str, v: DataFrame) -> DataFrame:
+    """Per group: samples, d and the means over its rows of g(y) z^T (d x d) and of g'(y) (d), with y = V z."""
+    y = apply_matrix(z, by, "z", v, "V", "y").withColumn("_g", gaussian_g("y"))
+    sums = group_sums(y, by, F.concat(outer_product("_g", "z"), gaussian_g_prime("y")))
+    means = F.transform("total", lambda s: s / F.col("samples"))
+    # d * d + d sums lie between the squares of d and d + 1.
+    sized = sums.select(by, "samples", F.floor(F.sqrt(F.size("total"))).cast("int").alias("d"), means.alias("_means"))
+    return sized.select(by, "samples", "d", F.slice("_means", 1, F.col("d") * F.col("d")).alias("gz_mean"),
+                        F.slice("_means", F.col("d") * F.col("d") + 1, F.col("d")).alias("gp_mean"))
 
 
 def sym_decorrelation(w: np.ndarray) -> np.ndarray:
@@ -182,9 +194,9 @@ def _update_batches(tol):
     return run
 
 
-def fastica_round(z: DataFrame, by: str, state: DataFrame, width: int, tol: float) -> DataFrame:
+def fastica_round(z: DataFrame, by: str, state: DataFrame, tol: float) -> DataFrame:
     """Moments for every active group, then its new V, lim and converged flag."""
-    moments = ica_moment_sums(z, by, state, width)
+    moments = ica_moment_sums(z, by, state)
     staged = moments.join(state.select(by, "V"), by).select(
         F.col(by).alias("group"), "d", "gz_mean", "gp_mean", "V"
     )

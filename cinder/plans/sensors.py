@@ -56,9 +56,8 @@ def channel_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def checked_readings(raw: DataFrame) -> DataFrame:
-    """Raw readings with the recording's channel count and ``reason`` (null when valid)."""
-    with_d = raw.join(channel_counts(raw), "recording_id", "left")
+def _judged(raw: DataFrame) -> DataFrame:
+    with_d = D.with_group_values(raw, channel_counts(raw), "recording_id", how="left")
     reason = (
         F.when(F.col("channels").isNull(), F.lit("channels missing"))
         .when(F.size("channels") != F.col("d"), F.lit("channel count differs from the recording's"))
@@ -67,11 +66,16 @@ def checked_readings(raw: DataFrame) -> DataFrame:
     return with_d.withColumn("reason", reason)
 
 
+def checked_readings(raw: DataFrame) -> DataFrame:
+    """Raw readings with the recording's channel count and ``reason`` (null when valid)."""
+    return _judged(raw).drop("_piece")
+
+
 def clean_from(raw: DataFrame) -> DataFrame:
     """Valid readings, the smallest reading_id kept per (recording_id, seq)."""
-    valid = checked_readings(raw).where(F.col("reason").isNull())
+    valid = _judged(raw).where(F.col("reason").isNull())
     keep = F.min_by(F.struct(*COLUMNS), F.col("reading_id"))
-    return valid.groupBy("recording_id", "seq").agg(keep.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in COLUMNS])
+    return valid.groupBy("recording_id", "_piece", "seq").agg(keep.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in COLUMNS])
 
 
 def sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +143,7 @@ def sensor_recording_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_means(clean: DataFrame) -> DataFrame:
-    width = D.max_width(clean, "channels")
-    return D.group_means(clean, "recording_id", "channels", width)
+    return D.group_means(clean, "recording_id", "channels")
 
 
 def sensor_channel_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +220,7 @@ def sensor_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evenly spaced times from 0 to 10 per recording, in sample order."""
     clean = stable_clean(spark, data_dir)
     counts = clean.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
-    placed = positions(clean.select("recording_id", "seq")).join(counts, "recording_id")
+    placed = D.with_group_values(positions(clean.select("recording_id", "seq")), counts, "recording_id")
     return placed.select(
         "recording_id", "seq", "position", evenly_spaced(F.col("position"), F.col("_n"), 0.0, 10.0).alias("axis")
     )
@@ -237,22 +240,20 @@ def sensor_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_correlate(placed, "recording_id", "x", "y", LAGS)
 
 
-def decomposition_inputs(clean: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Centred readings, the per-recording SVD table and the widest channel count."""
-    width = D.max_width(clean, "channels")
-    means = D.group_means(clean, "recording_id", "channels", width)
+def decomposed(clean: DataFrame) -> DataFrame:
+    """Per recording with more samples than channels: samples, d, mean, singular values s and right vectors vt."""
+    means = channel_means(clean)
     centred = D.centre(clean, "recording_id", "channels", means)
-    gram = D.group_gram(centred, "recording_id", "centred", width)
+    gram = D.group_gram(centred, "recording_id", "centred")
     svd = D.group_svd(gram.where(F.col("samples") > F.col("d")), "recording_id")
-    svd = D.measured_values(centred, "recording_id", "centred", svd, width).join(
+    return D.measured_values(centred, "recording_id", "centred", svd).join(
         means.select("recording_id", "mean"), "recording_id"
     )
-    return centred, svd, width
 
 
 def sensor_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Singular values and right singular vectors of each recording's centred matrix."""
-    _, svd, _ = decomposition_inputs(stable_clean(spark, data_dir))
+    svd = decomposed(stable_clean(spark, data_dir))
     comps = svd.select(
         "recording_id", "samples", "d",
         F.posexplode("s").alias("component", "singular_value"), "vt",
@@ -282,39 +283,29 @@ def sensor_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def whitened(clean: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """z = K (x - mean) per reading, and the per-recording whitening table (mean, K)."""
-    centred, svd, width = decomposition_inputs(clean)
-    white = D.whitening(svd)
-    z = D.apply_matrix(centred, "recording_id", "centred", white, "K", "z")
-    return z, white, width
-
-
-def whitened_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
-    """The whitening table and the whitened readings, each written once per input to the
-    shared work folder and reused by whitening, moments, FastICA and separation jobs."""
-    inputs = [table_path(data_dir, TABLE)]
+def whitening_table(clean: DataFrame) -> DataFrame:
+    """Per recording its mean and the whitening matrix K; recordings without full rank have none."""
+    return D.whitening(decomposed(clean)).select("recording_id", "samples", "d", "s", "vt", "mean", "K")
 
-    def build_white() -> DataFrame:
-        _, white, _ = whitened(stable_clean(spark, data_dir))
-        return white.select("recording_id", "samples", "d", "s", "vt", "mean", "K")
 
-    white = cached_table(spark, "whitening", inputs, build_white)
+def whitened(clean: DataFrame, white: DataFrame) -> DataFrame:
+    """z = K (x - mean) for every reading of a recording in ``white``."""
+    centred = D.centre(clean, "recording_id", "channels", white)
+    return D.apply_matrix(centred, "recording_id", "centred", white, "K", "z").select("recording_id", "seq", "z")
 
-    def build_z() -> DataFrame:
-        clean = stable_clean(spark, data_dir)
-        means = white.select("recording_id", "mean")
-        centred = D.centre(clean, "recording_id", "channels", means)
-        return D.apply_matrix(centred, "recording_id", "centred", white, "K", "z").select("recording_id", "seq", "z")
 
-    z = cached_table(spark, "whitened_readings", inputs, build_z)
-    width = int(white.agg(F.max("d")).collect()[0][0] or 0)
-    return z, white, width
+def whitened_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The whitened readings and the whitening table, each written once per input to the
+    shared work folder and reused by whitening, moments, FastICA and separation jobs."""
+    inputs = [table_path(data_dir, TABLE)]
+    white = cached_table(spark, "whitening", inputs, lambda: whitening_table(stable_clean(spark, data_dir)))
+    z = cached_table(spark, "whitened_readings", inputs, lambda: whitened(stable_clean(spark, data_dir), white))
+    return z, white
 
 
 def sensor_whiten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred channels projected on principal components with unit sample variance."""
-    z, _, _ = whitened_tables(spark, data_dir)
+    z, _ = whitened_tables(spark, data_dir)
     return z.select("recording_id", "seq", "z")
 
 
@@ -330,7 +321,7 @@ def matrix_rows(df: DataFrame, by: str, matrix: str, name: str) -> DataFrame:
 
 def write_whitening(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Save each recording's mean (as row 0) and K as (i, j, value) rows."""
-    _, white, _ = whitened_tables(spark, data_dir)
+    _, white = whitened_tables(spark, data_dir)
     means = white.select("recording_id", F.lit("mean").alias("matrix"), F.posexplode("mean").alias("j", "value"))
     means = means.select("recording_id", "matrix", F.lit(0).alias("i"), F.col("j").cast("int"), "value")
     matrix_rows(white, "recording_id", "K", "K").unionByName(means).write.mode("overwrite").parquet(
@@ -340,13 +331,13 @@ def write_whitening(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 def sensor_ica_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fixed-point step's moments per recording for the identity rotation."""
-    z, white, width = whitened_tables(spark, data_dir)
+    z, white = whitened_tables(spark, data_dir)
     identity = white.select(
         "recording_id", "d",
         F.transform(F.sequence(F.lit(0), F.col("d") * F.col("d") - 1),
                     lambda k: F.when(F.floor(k / F.col("d")) == k % F.col("d"), 1.0).otherwise(0.0)).alias("V"),
     )
-    moments = D.ica_moment_sums(z, "recording_id", identity, width)
+    moments = D.ica_moment_sums(z, "recording_id", identity)
     update = F.transform(
         F.sequence(F.lit(0), F.col("d") * F.col("d") - 1),
         lambda k: F.get(F.col("gz_mean"), k)
@@ -369,19 +360,15 @@ def _initial_state(white: DataFrame) -> DataFrame:
     return white.select("recording_id", "d").mapInPandas(init, "recording_id long, d int, V array<double>")
 
 
-def run_fast_ica(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame, DataFrame]:
-    """Run FastICA per recording, resuming from the last finished round of an earlier run.
+def fast_ica(z: DataFrame, white: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Run FastICA per recording of ``white``, resuming from the last finished round in ``run_dir``.
 
     Each round writes the state of every recording (V, lim, converged) to the
-    shared work folder; the driver only loops and counts the recordings still
-    running.  Returns the run folder, the round history, final V per recording
-    and the whitened readings.
+    run folder; the driver only loops and counts the recordings still
+    running.  Returns the round history and the final V per recording.
     """
-    z, white, width = whitened_tables(spark, data_dir)
-    run_dir = (
-        f"{work_dir(spark)}/fast_ica/"
-        f"{digest(table_path(data_dir, TABLE), file_signature(spark, table_path(data_dir, TABLE)), ICA_SEED, ICA_TOL)}"
-    )
+    spark = z.sparkSession
+
     def state_path(r: int) -> str:
         return f"{run_dir}/round={r}"
 
@@ -398,7 +385,7 @@ def run_fast_ica(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, Da
         active = spark.read.parquet(state_path(r - 1)).where(~F.col("converged"))
         if active.limit(1).count() == 0:
             break
-        updated = D.fastica_round(z, "recording_id", active.select("recording_id", "d", "V"), width, ICA_TOL)
+        updated = D.fastica_round(z, "recording_id", active.select("recording_id", "d", "V"), ICA_TOL)
         updated.write.mode("overwrite").parquet(state_path(r))
     history = spark.read.parquet(run_dir)
     rounds = history.where(F.col("round") >= 1)
@@ -408,18 +395,26 @@ def run_fast_ica(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, Da
         .where(F.col("round") == F.col("_last"))
         .select("recording_id", "d", "V", "converged")
     )
-    return run_dir, rounds, final, z
+    return rounds, final
+
+
+def run_fast_ica(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Round history, final V per recording and the whitened readings of the table, kept for later jobs."""
+    z, white = whitened_tables(spark, data_dir)
+    path = table_path(data_dir, TABLE)
+    run = digest(path, file_signature(spark, path), ICA_SEED, ICA_TOL)
+    return *fast_ica(z, white, f"{work_dir(spark)}/fast_ica/{run}"), z
 
 
 def sensor_fast_ica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round-by-round convergence of symmetric FastICA per recording."""
-    _, rounds, _, _ = run_fast_ica(spark, data_dir)
+    rounds, _, _ = run_fast_ica(spark, data_dir)
     return rounds.select("recording_id", F.col("round").cast("int"), "lim", "converged")
 
 
 def sensor_source_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independent sources V z for every clean reading of a whitened recording."""
-    _, _, final, z = run_fast_ica(spark, data_dir)
+    _, final, z = run_fast_ica(spark, data_dir)
     sources = D.apply_matrix(z, "recording_id", "z", final, "V", "sources")
     return sources.select("recording_id", "seq", "sources")
 
@@ -443,16 +438,16 @@ def _unmixing(final: DataFrame, white: DataFrame) -> DataFrame:
 
 def sensor_unmixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording, the unmixing matrix W = V K that maps centred channels to sources, as (i, j, value) rows."""
-    _, _, final, _ = run_fast_ica(spark, data_dir)
-    _, white, _ = whitened_tables(spark, data_dir)
+    _, final, _ = run_fast_ica(spark, data_dir)
+    _, white = whitened_tables(spark, data_dir)
     w = _unmixing(final, white)
     return matrix_rows(w, "recording_id", "W", "W").select("recording_id", "i", "j", "value")
 
 
 def write_source_separation(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write W = V K per recording as (i, j, value) rows, the round history and the sources."""
-    _, rounds, final, z = run_fast_ica(spark, data_dir)
-    _, white, _ = whitened_tables(spark, data_dir)
+    rounds, final, z = run_fast_ica(spark, data_dir)
+    _, white = whitened_tables(spark, data_dir)
     matrix_rows(_unmixing(final, white), "recording_id", "W", "W").write.mode("overwrite").parquet(f"{out_dir}/unmixing")
     rounds.write.mode("overwrite").parquet(f"{out_dir}/ica_rounds")
     D.apply_matrix(z, "recording_id", "z", final, "V", "sources").select("recording_id", "seq", "sources").write.mode(

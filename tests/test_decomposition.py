@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.operators import decomposition as D
 from cinder.plans import sensors
@@ -116,3 +117,29 @@ def test_unmixing_maps_centred_channels_to_sources(spark, sf01, clean_by_recordi
         for row in [r for r in clean if r["recording_id"] == rec][:50]:
             got = w @ (np.asarray(row["channels"]) - mean)
             assert np.allclose(got, sources[(rec, row["seq"])], atol=1e-6)
+
+
+def test_sums_of_vectors_of_any_width(spark):
+    """Made-up groups: one of 100 values a row, one of a single value, one of empty vectors."""
+    wide = np.random.default_rng(3).standard_normal((500, 100))
+    rows = [(1, v) for v in wide.tolist()] + [(2, [0.5]), (2, [1.0]), (3, [])]
+    data = spark.createDataFrame(rows, "g long, x array<double>").repartition(7)
+    sums = {r.g: r for r in D.group_sums(data, "g", F.col("x")).collect()}
+    assert {g: r.samples for g, r in sums.items()} == {1: 500, 2: 2, 3: 1}
+    assert np.allclose(sums[1].total, wide.sum(0))
+    assert sums[2].total == [1.5] and sums[3].total == []
+
+
+def test_rows_of_one_group_meet_its_values_in_many_pieces(spark):
+    """Without broadcasts, the join deals a single long group over many partitions and loses no row."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.range(10_000).select(F.lit(1).alias("g"), F.col("id").alias("seq"))
+        joined = D.with_group_values(rows, spark.createDataFrame([(1, 7.0)], "g int, v double"), "g")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 10_000 and max(sizes) < 5_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])

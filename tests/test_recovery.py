@@ -52,10 +52,10 @@ def test_confusion_matrix_keeps_every_level(spark):
 def test_repeated_channels_show_as_zero(spark):
     """A made-up recording whose third channel repeats the first gets no whitening matrix."""
     x = np.random.default_rng(1).standard_normal((400, 3)) + 5
-    rows = [(1, [a, b, a]) for a, b, _ in x.tolist()] + [(2, v) for v in x.tolist()]
-    data = spark.createDataFrame(rows, "g long, x array<double>")
-    centred = D.centre(data, "g", "x", D.group_means(data, "g", "x", 3))
-    svd = D.measured_values(centred, "g", "centred", D.group_svd(D.group_gram(centred, "g", "centred", 3), "g"), 3)
+    rows = [(1, i, [a, b, a]) for i, (a, b, _) in enumerate(x.tolist())] + [(2, i, v) for i, v in enumerate(x.tolist())]
+    data = spark.createDataFrame(rows, "g long, seq long, x array<double>")
+    centred = D.centre(data, "g", "x", D.group_means(data, "g", "x"))
+    svd = D.measured_values(centred, "g", "centred", D.group_svd(D.group_gram(centred, "g", "centred"), "g"))
     assert [r.g for r in D.whitening(svd).collect()] == [2]
     values = svd.where("g = 2").first().s
     assert np.allclose(values, np.linalg.svd(x - x.mean(0), compute_uv=False))
