@@ -374,7 +374,15 @@ class Optimizer:
 
 def churn_network(init_first: str = "glorot") -> Network:
     """11 inputs -> 100 ReLU -> 50 ReLU -> 1 sigmoid (6,301 parameters)."""
-    return Network((11,), [Dense(100, "relu", init_first), Dense(50, "relu"), Dense(1, "sigmoid")], "bce")
+    return dense_classifier(11, (100, 50), init_first)
+
+
+def dense_classifier(inputs: int, hidden: tuple[int, ...], init_first: str = "glorot", dropout: float = 0.0) -> Network:
+    """``hidden`` ReLU layers, each followed by dropout, before one sigmoid unit."""
+    inits = [init_first] + ["glorot"] * len(hidden)
+    layers = [layer for size, init in zip(hidden, inits)
+              for layer in (Dense(size, "relu", init), *([Dropout(dropout)] if dropout else []))]
+    return Network((inputs,), [*layers, Dense(1, "sigmoid", inits[len(hidden)])], "bce")
 
 
 def price_network(head: str = "relu", steps: int = 60) -> Network:

@@ -18,13 +18,14 @@ shared work folder, so a stopped run resumes from its last finished epoch.
 from __future__ import annotations
 
 import copy
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.random import keyed_hash
@@ -40,12 +41,31 @@ NETWORKS = {
 }
 
 
+@dataclass(frozen=True)
+class DenseLayers:
+    """A binary classifier of the user's own: sizes of its ReLU layers, first weights and dropout.
+
+    ``init`` is ``glorot`` or ``uniform``; ``dropout`` follows every hidden layer.
+    """
+
+    inputs: int
+    hidden: tuple[int, ...]
+    init: str = "glorot"
+    dropout: float = 0.0
+
+
+def build_network(network: str | DenseLayers) -> nets.Network:
+    if isinstance(network, str):
+        return NETWORKS[network]()
+    return nets.dense_classifier(network.inputs, network.hidden, network.init, network.dropout)
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """One model to train: its network, optimiser, learning rate, batch size, epochs and seed."""
 
     model_id: int
-    network: str
+    network: str | DenseLayers
     optimizer: str = "adam"
     lr: float = 0.001
     batch_size: int = 10
@@ -53,7 +73,7 @@ class ModelSpec:
     seed: int = 0
 
     def build(self) -> nets.Network:
-        net = NETWORKS[self.network]()
+        net = build_network(self.network)
         net.init(self.seed)
         return net
 
@@ -195,9 +215,13 @@ TRAIN_OUTPUT = (
 )
 
 
-def shard_count(spark: SparkSession, rows: int, min_rows_per_shard: int, max_shards: int | None = None) -> int:
-    cap = max_shards or spark.sparkContext.defaultParallelism
-    return max(1, min(cap, rows // max(1, min_rows_per_shard)))
+# Shards of a large table.  More of them train faster, but average over more separate steps.
+SHARDS = 8
+
+
+def shard_count(rows: int, min_rows_per_shard: int, shards: int = SHARDS) -> int:
+    """``shards``, or fewer where they would get too few rows.  The same rows always train the same model."""
+    return max(1, min(shards, rows // min_rows_per_shard))
 
 
 class Trainer:
@@ -222,7 +246,7 @@ class Trainer:
 
     def _fresh(self):
         for mid, spec in self.specs.items():
-            net = NETWORKS[spec.network]()
+            net = build_network(spec.network)
             theta = net.init(spec.seed)
             self.weights[mid] = (theta, np.zeros_like(theta), np.zeros_like(theta), 0)
 
@@ -257,7 +281,7 @@ class Trainer:
         if loaded is None:
             return False
         arrays, meta = loaded
-        if [asdict(s) for s in self.specs.values()] != meta.get("specs"):
+        if json.loads(json.dumps([asdict(s) for s in self.specs.values()])) != meta.get("specs"):
             return False
         for mid in self.specs:
             self.weights[mid] = (
@@ -439,7 +463,7 @@ class Trainer:
 
 def _scorer(nets_b, keep: list[str]):
     def run(batches):
-        models = {mid: (NETWORKS[name](), theta) for mid, (name, theta) in nets_b.value.items()}
+        models = {mid: (build_network(name), theta) for mid, (name, theta) in nets_b.value.items()}
         for net, _ in models.values():
             net.init(0)
         for pdf in batches:
@@ -474,3 +498,21 @@ def score(df: DataFrame, models: dict[int, tuple[str, np.ndarray]], keep: list[s
     staged = df.select(*keep, mid.alias("_model"), F.col(x_col).alias("_x"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema.fields)
     return staged.mapInPandas(_scorer(bc, keep), f"{schema}, output double")
+
+
+def score_ahead(df: DataFrame, network: str, theta: np.ndarray, window: str, steps: Column) -> DataFrame:
+    """Add ``outputs``: ``steps`` outputs per row, each taking the place of the oldest input of the next."""
+    bc = df.sparkSession.sparkContext.broadcast(theta)
+
+    @F.pandas_udf("array<double>")
+    def ahead(windows: pd.Series, counts: pd.Series) -> pd.Series:
+        net, counts = build_network(network), counts.to_numpy()
+        net.init(0)
+        inputs, outputs = np.stack(windows), np.zeros((len(counts), counts.max()))
+        for step in range(counts.max()):
+            rows = np.flatnonzero(counts > step)
+            outputs[rows, step] = net.predict(bc.value, inputs[rows].reshape((len(rows), *net.input_shape)))
+            inputs[rows] = np.column_stack([inputs[rows, 1:], outputs[rows, step]])
+        return pd.Series([row[:n].tolist() for row, n in zip(outputs, counts)])
+
+    return df.withColumn("outputs", ahead(window, steps))

@@ -8,13 +8,15 @@ training run saved, and a stopped run resumes from its last finished epoch.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.operators import metrics
 from cinder.operators.splits import contiguous_folds
 from cinder.operators.store import digest, exists, file_signature, load_arrays, load_state, save_state
-from cinder.operators.training import ModelSpec, Trainer, score, shard_count
+from cinder.operators.training import DenseLayers, ModelSpec, Trainer, score, shard_count
 from cinder.plans import churn
 from cinder.session import work_dir
 from cinder.sources.tables import table_path
@@ -26,6 +28,13 @@ EPOCHS = 20
 BATCH = 10
 # Candidate settings for the grid search: batch size slowest, optimiser fastest.
 GRID = [(b, e, o) for b in (5, 10) for e in (5, 10) for o in ("adam", "rmsprop")]
+# Candidates of the network search: hidden layers, first weights, dropout, optimiser.
+NETWORKS = [
+    ([100, 50], "glorot", 0.0, "adam"), ([100, 50], "uniform", 0.0, "adam"),
+    ([100, 50], "glorot", 0.1, "adam"), ([50], "glorot", 0.0, "rmsprop"),
+]
+# Values in a customer's feature vector.
+FEATURES = 11
 
 
 def model_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -47,7 +56,7 @@ def train_churn(spark: SparkSession, data_dir: str) -> dict:
     spec = ModelSpec(0, "churn", "adam", 0.001, BATCH, EPOCHS, seed=0)
     # Both splits ride along in the training jobs: each epoch's job also scores the
     # weights the previous epoch ended with, on training and test rows alike.
-    trainer = Trainer(spark, [spec], f"{base}/network", shard_count(spark, train_rows, MIN_ROWS_PER_SHARD),
+    trainer = Trainer(spark, [spec], f"{base}/network", shard_count(train_rows, MIN_ROWS_PER_SHARD),
                       eval_names={0: "train", 1: "test"})
     frame = table.select(
         F.lit(0).alias("model_id"), F.col("customer_id").alias("key"), F.col("features").alias("x"),
@@ -126,7 +135,7 @@ def _cross_validate(spark, folded: DataFrame, specs: list[ModelSpec], k: int, st
     Model id c * k + f trains on every fold but f.  Returns (model_id, rows, accuracy).
     """
     per_model_rows = folded.count() * (k - 1) // k
-    trainer = Trainer(spark, specs, store, shard_count(spark, per_model_rows, MIN_ROWS_PER_SHARD))
+    trainer = Trainer(spark, specs, store, shard_count(per_model_rows, MIN_ROWS_PER_SHARD))
     candidates = sorted({s.model_id // k for s in specs})
     ids = F.array(*[F.lit(c * k + f) for c in candidates for f in range(k)])
     frame = folded.select(
@@ -160,35 +169,53 @@ def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean 3-fold accuracy of 8 (batch size, epochs, optimiser) candidates; the best is refitted."""
-    k = 3
+def _search(spark: SparkSession, data_dir: str, candidates: list[ModelSpec], store: str, k: int = 3) -> DataFrame:
+    """Cross-validate candidates (numbered by model_id from 0), refit the best on all training rows and save it.
+
+    Returns candidate_id, mean_accuracy, std_accuracy and is_best.  ``store`` gets the accuracy of every
+    fold (fold_scores/) and the best candidate's weights (best/).
+    """
     folded = _training_folds(spark, data_dir, k)
-    specs = [
-        ModelSpec(c * k + f, "churn_uniform", opt, 0.001, batch, epochs, seed=c * k + f)
-        for c, (batch, epochs, opt) in enumerate(GRID)
-        for f in range(k)
-    ]
-    store = model_dir(spark, data_dir, "churn_grid_search")
+    ids = [(c, fold) for c in candidates for fold in range(k)]
+    specs = [replace(c, model_id=c.model_id * k + fold, seed=c.model_id * k + fold) for c, fold in ids]
     per_model = _cross_validate(spark, folded, specs, k, f"{store}/folds").checkpoint(eager=True)
-    per_model.select(
+    per_fold = per_model.select(
         (F.col("model_id") / k).cast("int").alias("candidate_id"), (F.col("model_id") % k).cast("int").alias("fold"),
         "rows", "accuracy",
-    ).write.mode("overwrite").parquet(f"{store}/fold_scores")
-    grid = spark.createDataFrame(
-        [(c, b, e, o) for c, (b, e, o) in enumerate(GRID)], "candidate_id int, batch_size int, epochs int, optimizer string"
     )
-    summary = per_model.groupBy((F.col("model_id") / k).cast("int").alias("candidate_id")).agg(
+    per_fold.write.mode("overwrite").parquet(f"{store}/fold_scores")
+    summary = per_fold.groupBy("candidate_id").agg(
         F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy")
     )
-    ranked = grid.join(summary, "candidate_id").withColumn(
+    ranked = summary.withColumn(
         "is_best", F.row_number().over(Window.orderBy(F.desc("mean_accuracy"), "candidate_id")) == 1
     ).checkpoint(eager=True)
-    best = ranked.where("is_best").collect()[0]
-    refit = ModelSpec(0, "churn_uniform", best["optimizer"], 0.001, best["batch_size"], best["epochs"], seed=1000)
+    best = candidates[ranked.where("is_best").first()["candidate_id"]]
     train = folded.select(
         F.lit(0).alias("model_id"), F.col("customer_id").alias("key"), F.col("features").alias("x"),
         F.col("label").cast("double").alias("y"),
     )
-    Trainer(spark, [refit], f"{store}/best", shard_count(spark, folded.count(), MIN_ROWS_PER_SHARD)).fit(train)
-    return ranked.select("candidate_id", "batch_size", "epochs", "optimizer", "mean_accuracy", "std_accuracy", "is_best")
+    Trainer(spark, [replace(best, model_id=0, seed=1000)], f"{store}/best",
+            shard_count(folded.count(), MIN_ROWS_PER_SHARD)).fit(train)
+    return ranked
+
+
+def churn_grid_search(spark: SparkSession, data_dir: str, grid: list[tuple[int, int, str]] = GRID) -> DataFrame:
+    """Mean 3-fold accuracy of (batch size, epochs, optimiser) candidates; the best is refitted."""
+    candidates = [ModelSpec(c, "churn_uniform", opt, 0.001, batch, epochs) for c, (batch, epochs, opt) in enumerate(grid)]
+    store = f"{model_dir(spark, data_dir, 'churn_grid_search')}/{digest(grid)}"
+    settings = spark.createDataFrame(
+        [(c, *g) for c, g in enumerate(grid)], "candidate_id int, batch_size int, epochs int, optimizer string"
+    )
+    return settings.join(_search(spark, data_dir, candidates, store), "candidate_id")
+
+
+def churn_network_search(spark: SparkSession, data_dir: str, networks: list[tuple] = NETWORKS) -> DataFrame:
+    """Mean 3-fold accuracy of the user's networks (hidden layers, first weights, dropout, optimiser); the best is refitted."""
+    candidates = [ModelSpec(c, DenseLayers(FEATURES, tuple(hidden), init, dropout), opt, 0.001, BATCH, EPOCHS)
+                  for c, (hidden, init, dropout, opt) in enumerate(networks)]
+    store = f"{model_dir(spark, data_dir, 'churn_network_search')}/{digest(networks)}"
+    settings = spark.createDataFrame(
+        [(c, list(hidden), init, float(dropout), opt) for c, (hidden, init, dropout, opt) in enumerate(networks)],
+        "candidate_id int, hidden array<int>, init string, dropout double, optimizer string")
+    return settings.join(_search(spark, data_dir, candidates, store), "candidate_id")

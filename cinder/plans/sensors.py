@@ -436,6 +436,54 @@ def _unmixing(final: DataFrame, white: DataFrame) -> DataFrame:
     )
 
 
+def saved_unmixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording its d, mean and W, written once per input for jobs that separate further readings."""
+    def build() -> DataFrame:
+        _, final, _ = run_fast_ica(spark, data_dir)
+        _, white = whitened_tables(spark, data_dir)
+        return _unmixing(final, white).join(white.select("recording_id", "mean"), "recording_id")
+
+    return cached_table(spark, "unmixing", [table_path(data_dir, TABLE)], build)
+
+
+def unmixed(readings: DataFrame, saved: DataFrame) -> DataFrame:
+    """Add ``sources`` = W (channels - mean) to readings of recordings in ``saved`` (d, mean, W)."""
+    centred = D.centre(readings, "recording_id", "channels", saved)
+    return D.apply_matrix(centred, "recording_id", "centred", saved, "W", "sources").drop("centred")
+
+
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as written to ``path``, now or by an earlier run that was stopped later."""
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def source_recovery(readings: DataFrame, run_dir: str) -> DataFrame:
+    """How well blind separation brings back sources that are known.
+
+    ``readings`` has recording_id, seq, channels and ``known``, as many source values as there are
+    channels.  Only the channels are separated.  Returns, for each recording with a whitening matrix and
+    each known source, the recovered component with the largest absolute Pearson correlation (the first on
+    ties).  ``run_dir`` belongs to this table of readings; a stopped run goes on from there.
+    """
+    white = _kept(whitening_table(readings), f"{run_dir}/whitening")
+    z = _kept(whitened(readings, white), f"{run_dir}/whitened")
+    _, final = fast_ica(z, white, f"{run_dir}/rounds")
+    saved = _kept(_unmixing(final, white).join(white.select("recording_id", "mean"), "recording_id"), f"{run_dir}/unmixing")
+    both = unmixed(readings, saved).select("recording_id", "seq", F.concat("known", "sources").alias("both"))
+    centred = D.centre(both, "recording_id", "both", D.group_means(both, "recording_id", "both"))
+    gram = D.group_gram(centred, "recording_id", "centred").withColumn("n", (F.col("d") / 2).cast("int"))
+    at = lambda i, j: F.get("gram", (i * F.col("d") + j).cast("int"))
+    pairs = gram.withColumn("source", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).withColumn(
+        "component", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    i, j = F.col("source"), F.col("component") + F.col("n")
+    scored = pairs.withColumn("correlation", F.abs(at(i, j)) / F.sqrt(at(i, i) * at(j, j)))
+    best = F.max(F.struct("correlation", (-F.col("component")).alias("first"))).alias("best")
+    return scored.groupBy("recording_id", "source", "samples").agg(best).select(
+        "recording_id", "source", "samples", (-F.col("best.first")).alias("component"), "best.correlation")
+
+
 def sensor_unmixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording, the unmixing matrix W = V K that maps centred channels to sources, as (i, j, value) rows."""
     _, final, _ = run_fast_ica(spark, data_dir)
