@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinder.operators.ordering import row_index
+
 # Most levels a code book keeps on the driver; beyond this a category column
 # is an identifier, not a category.
 MAX_LEVELS = 100_000
@@ -52,6 +54,17 @@ class LabelCodes:
         return [(self.column, i, str(v)) for i, v in enumerate(self.levels)]
 
 
+def with_label_codes(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add the codes of a text column with any number of levels, null for null.
+
+    The distinct values are numbered in Spark, in buckets of equal first bytes, and joined to the rows.
+    """
+    levels = df.select(column).where(F.col(column).isNotNull()).distinct()
+    first_bytes = F.substring(F.hex(column), 1, 8)
+    codes = row_index(levels, [column], bucket=first_bytes, out=out).withColumn(out, F.col(out).cast("int"))
+    return df.join(codes, column, "left")
+
+
 def one_hot_drop_first(code: Column, levels: int) -> Column:
     """Indicators for codes 1..levels-1: element j is 1.0 exactly when code = j + 1.
 

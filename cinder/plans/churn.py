@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.operators import metrics
-from cinder.operators.encoders import LabelCodes, one_hot_drop_first
+from cinder.operators.encoders import LabelCodes, one_hot_drop_first, with_label_codes
 from cinder.operators.profile import preview, profile
 from cinder.operators.scaling import ArrayStandardScaler, StandardScaler
 from cinder.operators.splits import approx_split, contiguous_folds, epoch_batches, exact_split
@@ -127,12 +127,9 @@ def churn_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country and gender codes: distinct values numbered in ascending order."""
-    clean = stable_clean(spark, data_dir)
-    country = LabelCodes.fit(clean, "country")
-    gender = LabelCodes.fit(clean, "gender")
-    return clean.select(
-        "customer_id", "country", country.code().alias("country_code"), "gender", gender.code().alias("gender_code")
-    )
+    clean = stable_clean(spark, data_dir).select("customer_id", "country", "gender")
+    coded = with_label_codes(with_label_codes(clean, "country", "country_code"), "gender", "gender_code")
+    return coded.select("customer_id", "country", "country_code", "gender", "gender_code")
 
 
 def churn_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

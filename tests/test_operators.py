@@ -12,7 +12,7 @@ from cinder.functions.waves import sawtooth, sine, square
 from cinder.operators import metrics
 from cinder.operators.columns import align_predictions, assemble, select_positions, unpack
 from cinder.operators.correlate import cross_correlate
-from cinder.operators.encoders import LabelCodes, one_hot_drop_first
+from cinder.operators.encoders import LabelCodes, one_hot_drop_first, with_label_codes
 from cinder.operators.ordering import hash_bucket, row_index
 from cinder.operators.scaling import StandardScaler, minmax_restored, minmax_scaled
 from cinder.operators.splits import contiguous_folds, epoch_batches, exact_split
@@ -212,3 +212,13 @@ def test_read_image_folder_gives_file_records(spark):
     assert kinds == [("test_set", "vertical", "image"), ("test_set", "vertical", "other"),
                      ("training_set", "horizontal", "image"), ("training_set", "horizontal", "other")]
     assert {r["height"] for r in recs if r["kind"] == "image"} == {3}
+
+
+def test_codes_of_very_many_levels(spark):
+    """Made-up labels, more than a driver-side code book holds, with some repeated and one null."""
+    labels = spark.range(130_000).select(F.concat(F.lit("é"), (F.col("id") % 120_000).cast("string")).alias("v"))
+    labels = labels.unionByName(spark.createDataFrame([(None,), ("",), ("a",), ("ab",), ("B",)], "v string"))
+    rows = with_label_codes(labels, "v", "code").collect()
+    expected = {v: i for i, v in enumerate(sorted({r.v for r in rows} - {None}))}
+    assert len(rows) == 130_005 and len(expected) == 120_004
+    assert all(r.code == expected.get(r.v) for r in rows)
