@@ -189,9 +189,11 @@ class Conv2D:
     def build(self, rng, in_shape):
         h, w, c = in_shape
         k = self.kernel
-        fan_in, fan_out = k * k * c, k * k * self.filters
-        params = {"W": _glorot(rng, fan_in, fan_out, (k * k * c, self.filters)), "b": np.zeros(self.filters)}
-        return params, (h - k + 1, w - k + 1, self.filters)
+        # Each filter starts with zero sum per channel: it sees edges, whatever the brightness around them.
+        limit = math.sqrt(6.0 / (k * k * c))
+        filters = rng.uniform(-limit, limit, (k * k, c, self.filters))
+        filters -= filters.mean(axis=0)
+        return {"W": filters.reshape(-1, self.filters), "b": np.zeros(self.filters)}, (h - k + 1, w - k + 1, self.filters)
 
     def forward(self, p, x, training, rng):
         cols = np.ascontiguousarray(_patches(np.ascontiguousarray(x), self.kernel))

@@ -13,7 +13,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinder.functions.random import keyed_hash
 from cinder.operators import metrics
+from cinder.operators.ordering import hash_bucket, row_index
 from cinder.operators.splits import contiguous_folds
 from cinder.operators.store import digest, exists, file_signature, load_arrays, load_state, save_state
 from cinder.operators.training import DenseLayers, ModelSpec, Trainer, score, shard_count
@@ -35,6 +37,8 @@ NETWORKS = [
 ]
 # Values in a customer's feature vector.
 FEATURES = 11
+# What is known of a customer, before encoding.
+ATTRIBUTES = ["credit_score", "country", "gender", "age", "tenure", "balance", "products", "has_card", "is_active", "salary"]
 
 
 def model_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -123,6 +127,37 @@ def write_churn_scores(spark: SparkSession, data_dir: str, out_dir: str) -> None
     churn_scoring(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/churn_scores")
 
 
+def feature_importance(model: dict, customers: DataFrame, seed: int = churn.SEED) -> DataFrame:
+    """How much the loss over labelled ``customers`` grows when one attribute is shuffled among them.
+
+    The customers stand in one pseudo-random circle.  For each attribute, everybody takes the value of the
+    customer a certain number of places ahead, so one numbering and one join serve all attributes.
+    Returns ``attribute`` and ``shuffled_loss``; no rows for no customers.
+    """
+    n = customers.count()
+    drawn = customers.withColumn("draw", keyed_hash(seed, F.col("customer_id"), "importance"))
+    circle = row_index(drawn, ["draw", "customer_id"], bucket=hash_bucket(F.col("draw"), n)).checkpoint(eager=True)
+    donors = circle.select(F.col("position").alias("donor_position"), F.struct(*ATTRIBUTES).alias("donor"))
+    ahead = 1 + F.pmod(keyed_hash(seed, F.col("attribute")), F.lit(max(n - 1, 1)))
+    shuffled = circle.withColumn("attribute", F.explode(F.array(*map(F.lit, ATTRIBUTES)))).withColumn(
+        "donor_position", F.pmod(F.col("position") + ahead, F.lit(max(n, 1)))).join(donors, "donor_position")
+    mixed = shuffled.select("attribute", "exited", *[
+        F.when(F.col("attribute") == a, F.col("donor")[a]).otherwise(F.col(a)).alias(a) for a in ATTRIBUTES])
+    vectors = mixed.select("attribute", "exited", model["features"].features().alias("features"))
+    scored = score(vectors, {0: ("churn", model["theta"])}, keep=["attribute", "exited"], x_col="features")
+    return scored.groupBy("attribute").agg(
+        F.avg(metrics.clipped_log_loss_term(F.col("exited"), F.col("output"))).alias("shuffled_loss"))
+
+
+def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of the churn network's held-out loss when one customer attribute is shuffled."""
+    model = load_churn_model(spark, data_dir)
+    test = churn.split_customers(churn.stable_clean(spark, data_dir)).where("is_test")
+    base = F.lit(model["history"][-1]["test_loss"])
+    return feature_importance(model, test.select("customer_id", "exited", *ATTRIBUTES)).select(
+        "attribute", base.alias("base_loss"), "shuffled_loss", (F.col("shuffled_loss") - base).alias("importance"))
+
+
 def _training_folds(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     table, _ = churn.feature_table(spark, data_dir)
     train = table.where(~F.col("is_test")).checkpoint(eager=True)

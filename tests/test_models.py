@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cinder.plans import churn, churn_models, image_models, images, price_models, prices
+from cinder.sources.png import encode_png
 
 
 def test_churn_network_beats_majority_class(spark, sf01):
@@ -54,3 +55,48 @@ def test_image_classifier_history_and_scores(spark, sf001):
     assert len(scores) == tests
     assert all(0.0 <= r["probability"] <= 1.0 and r["predicted"] == int(r["probability"] >= 0.5) for r in scores)
     assert np.isfinite([h["train_loss"] for h in history]).all()
+
+
+def test_shuffling_two_customers_swaps_their_values(spark, sf001):
+    model = churn_models.load_churn_model(spark, sf001)
+    pair = churn.stable_clean(spark, sf001).orderBy("customer_id").limit(2).toPandas()
+    pair["salary"] = 50000.0
+    pair.loc[0, "country"], pair.loc[1, "country"] = model["features"].country.levels[:2]
+    found = {r["attribute"]: r["shuffled_loss"] for r in churn_models.feature_importance(
+        model, spark.createDataFrame(pair)).collect()}
+
+    def loss(rows):
+        scores = churn_models.score_customers(model, spark.createDataFrame(rows)).toPandas().set_index("customer_id")
+        p, y = scores.loc[rows["customer_id"], "probability"].to_numpy(), rows["exited"].to_numpy()
+        return float(-np.mean(np.log(np.where(y == 1, p, 1 - p).clip(1e-7))))
+
+    assert set(found) == set(churn_models.ATTRIBUTES)
+    assert abs(found["salary"] - loss(pair)) < 1e-9
+    for attribute in ("country", "age", "credit_score"):
+        swapped = pair.copy()
+        swapped[attribute] = pair[attribute].to_numpy()[::-1]
+        assert abs(found[attribute] - loss(swapped)) < 1e-9
+
+
+def _striped_png(path, across: bool, rng) -> None:
+    """A made-up picture of faint stripes on a plain ground."""
+    height, width = rng.integers(48, 80, 2)
+    wave = 25 * np.sign(np.sin(np.arange(width if across else height) * 0.7 + rng.uniform(0, 6)))
+    picture = np.zeros((height, width, 3)) + rng.integers(40, 210, 3) + (wave[None, :, None] if across else wave[:, None, None])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(encode_png(picture.astype(np.uint8)))
+
+
+def test_folder_classifier_tells_stripes_apart(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    for i in range(160):
+        _striped_png(tmp_path / "known" / ("tall", "wide")[i % 2] / f"{i}.png", i % 2 == 1, rng)
+    for i in range(40):
+        _striped_png(tmp_path / "new" / f"{('tall', 'wide')[i % 2]}-{i}.png", i % 2 == 1, rng)
+    (tmp_path / "new" / "notes.txt").write_text("no picture")
+    (tmp_path / "new" / "broken.png").write_bytes(b"no picture either")
+    named = image_models.classify_folder(spark, str(tmp_path / "known"), str(tmp_path / "new")).collect()
+    assert len(named) == 40
+    right = [r["class_name"] == r["path"].rsplit("/", 1)[1].split("-")[0] for r in named]
+    assert np.mean(right) >= 0.9
+    assert all((r["probability"] >= 0.5) == (r["class_name"] == "wide") for r in named)
