@@ -219,6 +219,13 @@ TRAIN_OUTPUT = (
 SHARDS = 8
 
 
+def _arrow_rows(df: DataFrame) -> list[dict]:
+    """Collected rows with their arrays as NumPy vectors; long vectors arrive much faster than as Row objects."""
+    table = df.toArrow()
+    return [{name: value.values.to_numpy(zero_copy_only=False) if hasattr(value, "values") else value.as_py()
+             for name, value in zip(table.column_names, row)} for row in zip(*table.columns)]
+
+
 def shard_count(rows: int, min_rows_per_shard: int, shards: int = SHARDS) -> int:
     """``shards``, or fewer where they would get too few rows.  The same rows always train the same model."""
     return max(1, min(shards, rows // min_rows_per_shard))
@@ -377,7 +384,7 @@ class Trainer:
                     outputs = part.mapInPandas(_shard_trainer(specs, bc, epoch, fused), TRAIN_OUTPUT)
                     size = sum(self.weights[mid][0].size for mid in active) * self.shards
                     if size <= DRIVER_MERGE_LIMIT:
-                        self._average(outputs.collect(), totals)
+                        self._average(_arrow_rows(outputs), totals)
                     else:
                         self._average_in_spark(outputs.checkpoint(eager=True), totals)
                 finally:
