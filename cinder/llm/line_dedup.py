@@ -1,64 +1,92 @@
 """Runs of lines that occur more than once, found by prefix doubling over line ids.
 
+A repeated run counts if it has enough lines, or enough words: long single lines and short passages
+go, short common lines stay.
+
 Every line of every document starts a suffix: the lines from there to the document's end.  Suffixes
-are sorted by their first line, then by their first two, four, ... lines; each round ranks pairs of
-the ranks before it.  Suffixes that are equal in their first ``min_lines`` lines form an interval
-with a longest common prefix of at least that length.  All but the first of an interval start a
-repeated run.  Sorting deeper would change no decision, since a longer run is a chain of
-overlapping shortest ones; joined, they give the maximal runs.
+are sorted by their first line, then by more and more of their first lines; each round ranks pairs of
+the ranks before it.  Suffixes that are equal so far form an interval, and all but the first of an
+interval start a repeated run.  Sorting deeper than ``min_lines`` would change no decision, since a
+longer run is a chain of overlapping shorter ones; joined, they give the maximal runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.llm.scratch import free_name, stored
 from cinder.sources.tables import read_table
 
-MIN_LINES = 3
+# A run counts from so many lines on, or from so many words.
+MIN_LINES, MIN_WORDS = 3, 8
+# Scripts without spaces between words; two of their characters count as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[^\s{_UNSPACED}]++)"
+
+
+def _n_words(line: Column, most: int) -> Column:
+    """The line's words, counted up to ``most``: long lines need not be read to their end."""
+    return F.regexp_count(F.regexp_extract(line, rf"^(?:\s*+{_WORD}){{0,{most}}}+", 0), F.lit(_WORD))
 
 
 def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
     """Suffixes whose ``keys`` occur more than once, with a rank in the order of the keys.
 
-    Ranks are given to distinct keys after a range-partitioned sort, so they need no single task.
+    ``copy`` tells all but the first of equal ones.  Ranks are given to distinct keys after a
+    range-partitioned sort, so they need no single task.
     """
-    repeated = suffixes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy(*keys)
-    ranks = stored(repeated.select(*keys, F.monotonically_increasing_id().alias("next_rank")), "line-ranks")
-    return suffixes.join(ranks, list(keys)).select("doc_id", "line", F.col("next_rank").alias("rank"))
+    place = F.struct("doc_id", "line")
+    repeated = suffixes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("origin")).where("n > 1").orderBy(*keys)
+    ranks = stored(repeated.select(*keys, "origin", F.monotonically_increasing_id().alias("next_rank")), "line-ranks")
+    return stored(suffixes.join(ranks, list(keys)).select(
+        "doc_id", "line", "own_words", "words", F.col("next_rank").alias("rank"), (place > F.col("origin")).alias("copy")), "line-suffixes")
 
 
-def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_runs(documents: DataFrame, min_lines: int | None = None, min_words: int | None = None) -> DataFrame:
     """Maximal runs of lines that are covered by earlier copies: ``doc_id``, ``first`` and ``last`` line.
 
-    Lines count from 0.  Copies are ordered by doc_id, then by line; the first stays.
+    Lines count from 0.  Copies are ordered by doc_id, then by line; the first stays.  A copied run
+    counts if it has ``min_lines`` lines, or fewer with ``min_words`` words in all.  These are three and
+    eight by default; if only ``min_lines`` is given, words do not matter.
     """
-    lines = documents.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x))).alias("line", "id"))
-    suffixes, depth = _ranked(lines, "id"), 1
+    if min_lines is None:
+        min_lines, min_words = MIN_LINES, MIN_WORDS if min_words is None else min_words
+    lines = documents.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.struct(
+        F.xxhash64(x).alias("id"), (F.lit(0) if min_words is None else _n_words(x, min_words)).alias("n")))).alias("line", "of"))
+    suffixes = _ranked(lines.select("doc_id", "line", "of.id", F.col("of.n").alias("own_words"), F.col("of.n").alias("words")), "id")
+    depth, copies = 1, []
     while depth < min_lines:
         step = min(depth, min_lines - depth)
+        if min_words is not None:
+            # Shorter runs may count too, so none of their lengths is skipped.
+            step = 1
+            copies.append(suffixes.where(F.col("copy") & (F.col("words") >= min_words)).withColumn("last", F.col("line") + depth - 1))
         ahead = Window.partitionBy("doc_id").orderBy("line").rangeBetween(step, step)
-        pairs = suffixes.withColumn("after", F.first("rank").over(ahead)).where("after is not null")
+        pairs = suffixes.withColumn("next", F.first(F.struct("rank", "words")).over(ahead)).where("next is not null")
+        pairs = pairs.select("doc_id", "line", "own_words", (F.col("own_words") + F.col("next.words")).alias("words"),
+                             "rank", F.col("next.rank").alias("after"))
         suffixes, depth = _ranked(stored(pairs, "line-pairs"), "rank", "after"), depth + step
-    suffixes = stored(suffixes, "line-suffixes")
-    first = suffixes.groupBy("rank").agg(F.min(F.struct("doc_id", "line")).alias("origin"))
-    copies = suffixes.join(first, "rank").where(F.struct("doc_id", "line") > F.col("origin"))
+    copies.append(suffixes.where("copy").withColumn("last", F.col("line") + min_lines - 1))
+    starts = reduce(DataFrame.unionByName, [c.select("doc_id", "line", "last") for c in copies])
     ordered = Window.partitionBy("doc_id").orderBy("line")
-    starts = copies.select("doc_id", "line", F.coalesce(
-        F.col("line") - F.lag("line").over(ordered) > min_lines, F.lit(True)).cast("int").alias("opens"))
+    reached = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = starts.withColumn("opens", F.coalesce(F.col("line") > reached + 1, F.lit(True)).cast("int"))
     return starts.withColumn("run", F.sum("opens").over(ordered)).groupBy("doc_id", "run").agg(
-        F.min("line").alias("first"), (F.max("line") + min_lines - 1).alias("last")).drop("run")
+        F.min("line").alias("first"), F.max("last").alias("last")).drop("run")
 
 
-def without_repeated_lines(documents: DataFrame, changes: str, min_lines: int = MIN_LINES) -> DataFrame:
-    """The documents without later copies of line runs.
+def without_repeated_lines(documents: DataFrame, changes: str, min_lines: int | None = None,
+                           min_words: int | None = None) -> DataFrame:
+    """The documents without later copies of line runs that count (see ``repeated_runs``).
 
     Needs ``doc_id`` (unique) and ``text``.  A null text stays null and has no lines.  A text all of
     whose lines are copies becomes empty.  Other columns stay as they are; a new column ``changes`` holds
     ``n_lines`` and ``n_removed``.
     """
-    runs = repeated_runs(documents.select("doc_id", "text"), min_lines)
+    runs = repeated_runs(documents.select("doc_id", "text"), min_lines, min_words)
     cuts = runs.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"),
         F.sum(F.col("last") - F.col("first") + 1).alias("n_removed"))
@@ -75,10 +103,10 @@ def without_repeated_lines(documents: DataFrame, changes: str, min_lines: int =
                  F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed")).alias(changes))
 
 
-def with_something_left(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def with_something_left(documents: DataFrame, min_lines: int | None = None, min_words: int | None = None) -> DataFrame:
     """Cleaned documents without those of which no line is left."""
     name = free_name(documents, "changes")
-    cleaned = without_repeated_lines(documents, name, min_lines)
+    cleaned = without_repeated_lines(documents, name, min_lines, min_words)
     n_lines, n_removed = F.col(name)["n_lines"], F.col(name)["n_removed"]
     return cleaned.where((n_removed == 0) | (n_removed < n_lines)).drop(name)
 

@@ -66,18 +66,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
         k: 100 for k in range(101, 161)} | {k: 7 for k in range(200, 260)}
 
 
-def _line_dedup(texts, n):
+def _line_dedup(texts, n, words=float("inf")):
     seen, kept = set(), {}
     for i, text in sorted(texts.items()):
         if text is None:
             kept[i] = (0, 0, None)
             continue
         lines, hit = text.split("\n"), set()
-        for k in range(len(lines) - n + 1):
-            run = tuple(lines[k:k + n])
-            if run in seen:
-                hit.update(range(k, k + n))
-            seen.add(run)
+        for size in range(1, n + 1):
+            for k in range(len(lines) - size + 1):
+                run = tuple(lines[k:k + size])
+                if run in seen and (size == n or sum(len(WORD.findall(x)) for x in run) >= words):
+                    hit.update(range(k, k + size))
+                seen.add(run)
         kept[i] = (len(lines), len(hit), "\n".join(x for k, x in enumerate(lines) if k not in hit))
     return kept
 
@@ -89,6 +90,24 @@ def test_line_runs_match_brute_force(spark, documents):
         assert found == _line_dedup(texts, n), n
 
 
+def test_long_lines_and_short_passages_count_by_their_words(spark, documents):
+    """Made-up pages: a long line, a passage of two lines and a line of an unspaced script recur; menu lines stay."""
+    long, passage = "all of this page may be copied by anyone", "written by the editors\nof the evening paper"
+    pages = [f"{long}\nHome\nfirst", f"second\n{long}\nthird\nHome", long, f"{passage}\nfourth", f"fifth\n{passage}\nsixth",
+             "written by the editors\nseventh", "本网站的所有内容均可由任何人自由复制", "Home\n本网站的所有内容均可由任何人自由复制"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(rows, "c").collect()}
+    assert left == dict(enumerate([pages[0], "second\nthird\nHome", "", pages[3], "fifth\nsixth", pages[5], pages[6], "Home"]))
+    assert {r.doc_id for r in line_dedup.with_something_left(rows).collect()} == {0, 1, 3, 4, 5, 6, 7}
+
+    texts = {r.doc_id: r.text for r in documents.union(documents.selectExpr("doc_id + 100", "* except (doc_id)")).collect()} | {
+        k + 200: t for k, t in enumerate(pages[:6])}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for n, words in ((3, 8), (4, 13)):
+        found = {r.doc_id: (r.c.n_lines, r.c.n_removed, r.text) for r in line_dedup.without_repeated_lines(rows, "c", n, words).collect()}
+        assert found == _line_dedup(texts, n, words), n
+
+
 def test_documents_of_repeated_lines_go_and_empty_ones_stay(spark, documents):
     left = line_dedup.with_something_left(documents)
     assert left.columns == documents.columns
