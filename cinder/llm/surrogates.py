@@ -2,7 +2,8 @@
 
 A value's digits and letters are permuted with a secret key among all values of the same form: digits
 stay digits, vowels vowels, upper case upper case, each script its own, and a name keeps its title
-and its last letter, which carry its gender.  The permutation is one-to-one and leaves no value as it
+and the last letter of each word, which carry its gender.  Names are found after a title and replaced
+word by word, wherever the text has these words with a capital letter.  The permutation is one-to-one and leaves no value as it
 is, so different values never meet in one surrogate, and a value has the same surrogate everywhere.
 ``clashes`` checks that on the data.
 """
@@ -22,6 +23,12 @@ from cinder.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señora", "Señor", "Господин", "Госпожа"]
+# Small words inside names; they stay.
+_PARTICLES = ["von", "van", "vom", "zu", "zur", "der", "den", "ter", "de", "del", "della", "da", "dos", "di", "du", "des",
+              "la", "las", "los", "le", "el", "al", "bin", "ibn", "y"]
+_CAPITALS = "".join(c for c in map(chr, [*range(0x530), *range(0x1E00, 0x2000)]) if c.isupper())
+_LETTERS = re.compile(r"[^\W\d_]+")
+_TITLE, _SMALL = rf"(?:{'|'.join(_TITLES)})\b", rf"(?:(?:{'|'.join(_PARTICLES)})[ \xa0])*"
 # What is recognised; the group ``kind_value`` is what gets replaced.
 _FOUND = re.compile("|".join([
     r"(?<![\w.+%-])(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
@@ -31,8 +38,9 @@ _FOUND = re.compile("|".join([
     r"(?<!\d)(?P<number>\(?\d{3}\)?[ .-]\d{2,3}[ .-]\d{4})(?!\d)",
     r"\bAKIA(?P<key>[0-9A-Z]{16})\b",
     r"\b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*[\"']?(?P<secret>[^\s\"']{6,})",
-    rf"\b(?:{'|'.join(_TITLES)})\.? "
-    r"(?P<name>[^\W\d_]+(?:[ -](?=[A-ZÀ-ÞА-Я])[^\W\d_]+)?)",
+    # Words are joined by a space, a hyphen, an apostrophe or the dot of an initial.
+    rf"\b(?:{_TITLE}\.?[ \xa0])+(?P<name>{_SMALL}(?!{_TITLE})[^\W\d_]+"
+    rf"(?:(?:[ \xa0'’-]|(?<=\b[{_CAPITALS}])\.[ \xa0]?){_SMALL}(?!{_TITLE})(?=[{_CAPITALS}])[^\W\d_]+)*)",
 ]))
 # Everything recognised has one of these characters or follows a title; most texts have neither.
 _SIGN = re.compile(r"[\d@=:]")
@@ -121,17 +129,45 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     return _replaced(key, kind, value, places, [_HEX if hexadecimal else _CLASS_OF[value[i].lower()] for i in places])
 
 
+def _places(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of everything to replace, in order."""
+    places, names = [], set()
+    for match in _FOUND.finditer(text):
+        kind = match.lastgroup
+        if kind != "name":
+            places.append((*match.span(kind), kind))
+            continue
+        for word in _LETTERS.finditer(text, *match.span(kind)):
+            if word[0] not in _PARTICLES:
+                places.append((*word.span(), kind))
+                if len(word[0]) > 1 and word[0][0].isupper():
+                    names.add(word[0].lower())
+    if not names:
+        return places
+    found, done = [], 0
+    for place in [*places, (len(text), len(text), "")]:
+        for word in _LETTERS.finditer(text, done, place[0]):
+            name = word[0].lower()
+            # The name itself, or with the s of a genitive or plural.
+            size = len(name) if name in names else len(name) - 1 if name[-1] == "s" and name[:-1] in names else 0
+            if size and word[0][0].isupper():
+                found.append((word.start(), word.start() + size, "name"))
+        found.append(place)
+        done = place[1]
+    return found[:-1]
+
+
 def _rewrite(key: bytes, text: str | None) -> dict:
     if text is None or not (_SIGN.search(text) or any(title in text for title in _TITLES)):
         return {"text": text, "found": []}
     found, parts, done = [], [], 0
-    for match in _FOUND.finditer(text):
-        kind, value = match.lastgroup, match[match.lastgroup]
+    for start, end, kind in _places(text):
+        value = text[start:end]
         new = surrogate(key, kind, value)
         of = hashlib.blake2b(f"{kind}|{value.lower()}".encode(), key=key, digest_size=16).hexdigest()
         found.append({"kind": kind, "value": of, "surrogate": new})
-        parts += [text[done: match.start(kind)], new]
-        done = match.end(kind)
+        parts += [text[done:start], new]
+        done = end
     return {"text": "".join(parts) + text[done:] if found else text, "found": found}
 
 
