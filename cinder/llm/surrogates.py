@@ -42,8 +42,8 @@ _FOUND = re.compile("|".join([
     rf"\b(?:{_TITLE}\.?[ \xa0])+(?P<name>{_SMALL}(?!{_TITLE})[^\W\d_]+"
     rf"(?:(?:[ \xa0'’-]|(?<=\b[{_CAPITALS}])\.[ \xa0]?){_SMALL}(?!{_TITLE})(?=[{_CAPITALS}])[^\W\d_]+)*)",
 ]))
-# Everything recognised has one of these characters or follows a title; most texts have neither.
-_SIGN = re.compile(r"[\d@=:]")
+# Everything recognised has one of these characters or follows one of these words; most texts have neither.
+_SIGN, _MARKS = re.compile(r"[\d@=:]"), ["AKIA", *_TITLES]
 # Characters that stand in for each other, lower case.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
             "αεηιουω", "βγδζθκλμνξπρστφχψ"]
@@ -158,7 +158,7 @@ def _places(text: str) -> list[tuple[int, int, str]]:
 
 
 def _rewrite(key: bytes, text: str | None) -> dict:
-    if text is None or not (_SIGN.search(text) or any(title in text for title in _TITLES)):
+    if text is None or not (_SIGN.search(text) or any(mark in text for mark in _MARKS)):
         return {"text": text, "found": []}
     found, parts, done = [], [], 0
     for start, end, kind in _places(text):
