@@ -3,7 +3,8 @@
 A text becomes a vector of hashed letter n-grams (one to three letters), weighted by term frequency
 and inverse document frequency and scaled to length one.  Each language has several centroids,
 found by spherical k-means on a bounded sample.  The nearest centroid by cosine gives the language;
-a text further from it than nearly anything seen in training is rejected.
+a text much further from it than training texts of like length is rejected.  Short texts are far from
+any centroid, so each length has its own limit.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ CENTROIDS = 4
 # Distinct texts per language that the model is fitted on, about.
 SAMPLE = 500
 UNDETERMINED = "und"
+# Limits are learned from whole texts and from their beginnings of so many characters.
+_PIECES = [2**k for k in range(2, 11)]
+# A text is rejected below this share of the cosine that all but one in a hundred training texts reach.
+# The rest is room for known texts with foreign parts, such as licences or code.
+_SHARE, _LOWEST = 0.5, 0.01
 _ROWS = 256
 
 
@@ -69,8 +75,8 @@ def _scaled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
 
-def _cluster(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: centroids, and for each the cosine of its farthest member."""
+def _cluster(vectors: np.ndarray) -> np.ndarray:
+    """Centroids by spherical k-means."""
     k = min(CENTROIDS, len(vectors))
     centroids = vectors[[0]]
     while len(centroids) < k:
@@ -79,9 +85,27 @@ def _cluster(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         nearest = (vectors @ centroids.T).argmax(1)
         sums = np.stack([vectors[nearest == c].sum(0) if (nearest == c).any() else centroids[c] for c in range(k)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    cosines = vectors @ centroids.T
-    nearest = cosines.argmax(1)
-    return centroids, np.array([cosines[nearest == c, c].min(initial=1.0) for c in range(k)])
+    return centroids
+
+
+def _length_class(counts: np.ndarray) -> np.ndarray:
+    """How often each text's number of distinct n-grams can be halved."""
+    return np.log2(np.maximum((counts > 0).sum(1), 1)).astype(int)
+
+
+def _floors(texts: list[str], centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Per length class, the cosine below which a text is rejected; a class without texts takes the one before."""
+    pieces = [t[:n] for t in texts for n in _PIECES if n < len(t)] + texts
+    lengths, cosines = [], []
+    for counts, has_letter in _term_counts(pa.array(pieces, pa.string())):
+        lengths.append(_length_class(counts)[has_letter])
+        cosines.append((_scaled(counts, idf) @ centroids.T).max(1)[has_letter])
+    length, cosine = np.concatenate(lengths), np.concatenate(cosines)
+    floors = np.zeros(FEATURES.bit_length())
+    for k in range(len(floors)):
+        own = cosine[length == k]
+        floors[k] = _SHARE * np.quantile(own, _LOWEST) if len(own) else floors[max(k - 1, 0)]
+    return floors
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
@@ -110,20 +134,21 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
 
     def clusters(rows: pd.DataFrame) -> pd.DataFrame:
         vectors = np.vstack([_scaled(c, idf) for c, _ in _term_counts(pa.array(rows.text, pa.string()))])
-        centroids, floors = _cluster(vectors)
-        return pd.DataFrame({"lang": rows.lang.iloc[0], "centroid": list(centroids), "floor": floors})
+        centroids = _cluster(vectors)
+        floors = _floors(rows.text.tolist(), centroids, idf)
+        return pd.DataFrame({"lang": rows.lang.iloc[0], "centroid": list(centroids), "floors": [floors] * len(centroids)})
 
-    found = chosen.groupBy("lang").applyInPandas(clusters, "lang string, centroid array<double>, floor double")
+    found = chosen.groupBy("lang").applyInPandas(clusters, "lang string, centroid array<double>, floors array<double>")
     rows = sorted(found.collect(), key=lambda r: (r.lang, r.centroid))
     return Model([r.lang for r in rows], np.array([r.centroid for r in rows]).reshape(-1, FEATURES),
-                 np.array([r.floor for r in rows]), idf)
+                 np.array([r.floors for r in rows]).reshape(-1, FEATURES.bit_length()), idf)
 
 
 def identify(spark: SparkSession, text: Column, model: Model) -> Column:
     """Struct of ``lang``, ``score`` (cosine with the nearest centroid) and ``rejected``.
 
     A null or a text without a letter is ``und`` with score 0 and rejected.  Any other text gets a
-    language, but is rejected if its cosine is below a quarter of that of the farthest training text.
+    language, but is rejected if its cosine is below half of what nearly all training texts of its length reach.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -137,7 +162,9 @@ def identify(spark: SparkSession, text: Column, model: Model) -> Column:
             cosines[~has_letter, :-1] = -1
             best = cosines.argmax(1)
             score = np.clip(cosines[np.arange(len(best)), best], 0, 1)
-            low = score < np.append(m.floors / 4, 2)[best]
+            known = best < len(m.languages)
+            low = ~known
+            low[known] = score[known] < m.floors[best[known], _length_class(counts)[known]]
             found += zip(np.array([*m.languages, UNDETERMINED], object)[best], score, low)
         return pa.array([{"lang": a, "score": float(b), "rejected": bool(c)} for a, b, c in found],
                         pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]))
