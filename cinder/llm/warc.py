@@ -21,6 +21,8 @@ from cinder.sources.tables import read_table
 
 # Uncompressed size at which an archive is closed, size of its dictionary, and of what that is built from.
 ARCHIVE_BYTES, DICTIONARY_BYTES, TRAINING_BYTES = 32 << 20, 64 << 10, 2 << 20
+# Longer records are cut into pieces of this size before some are picked, so that few large ones give enough samples.
+PIECE_BYTES = 8 << 10
 # Equal payloads of at least this size are stored once.
 REVISIT_BYTES = 100
 
@@ -45,8 +47,9 @@ def _record(page_id: int, url: str | None, payload: bytes, n: int, digest: str,
 
 def _archive(records: list[bytes]) -> bytes:
     """A dictionary frame and a frame per record; without the dictionary if there is too little to learn from."""
+    pieces = [(r, k) for r in records for k in range(0, len(r), PIECE_BYTES)]
     step = max(1, sum(map(len, records)) // TRAINING_BYTES)
-    samples = [r[:DICTIONARY_BYTES] for r in records[::step]]
+    samples = [r[k: k + PIECE_BYTES] for r, k in pieces[::step]]
     try:
         dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, samples)) // 8), samples)
     except (zstandard.ZstdError, ValueError):

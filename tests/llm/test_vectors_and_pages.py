@@ -42,3 +42,11 @@ def test_archives_give_back_every_payload(spark, tmp_path, monkeypatch):
         assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert (row.record_type, row.refers_to) == (("revisit", 7) if page_id in (300, 301) else ("response", None))
         assert row.payload == (None if row.refers_to else payload)
+
+
+def test_archives_of_few_large_pages_get_a_dictionary():
+    """Made-up pages of 2 MB."""
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefghij", k=draw.randint(2, 9))) for _ in range(3000)]
+    records = [" ".join(draw.choices(words, k=310_000)).encode() for _ in range(16)]
+    assert warc._archive(records).startswith(warc._DICTIONARY_FRAME)
