@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinder.session import work_dir
+
 # Rows one window task numbers at most when a caller lets the bucket count be chosen.
 ROWS_PER_BUCKET = 2_000_000
 
@@ -57,6 +59,26 @@ def row_index(
     )
 
 
+def sorted_index(df: DataFrame, order_by, out: str = "position") -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... over the whole table in the order of ``order_by`` columns of any sortable type.
+
+    Spark cuts the table into ranges of about equal size by a sample of its values, so values that
+    start alike spread over as many tasks as others.  Rows equal in all of ``order_by`` share a range
+    and are numbered in any order.  The sorted rows are checkpointed, so a row keeps its number.
+    """
+    work_dir(df.sparkSession)
+    order = _cols(order_by)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The upper bits of these ids count the partitions, the lower 33 the rows of each.
+    placed = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    sizes = placed.groupBy(F.shiftright("_id", 33).alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition, however large the table is.
+    numbered = placed.withColumn("_range", F.shiftright("_id", 33)).join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(out, F.col("_offset") + F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_range", "_id", "_offset")
+
+
 def hash_bucket(h: Column, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """Ordered bucket of a uniform 32-bit hash: its leading bits."""
     buckets = max(1, math.ceil(rows / rows_per_bucket))
