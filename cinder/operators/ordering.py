@@ -79,6 +79,22 @@ def sorted_index(df: DataFrame, order_by, out: str = "position") -> DataFrame:
     return numbered.withColumn(out, F.col("_offset") + F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_range", "_id", "_offset")
 
 
+def series_pieces(placed: DataFrame, by: str, columns: list[str], size: int, before: int = 0, after: int = 0) -> DataFrame:
+    """Every series cut into pieces of ``size`` positions, each an array of ``columns`` structs in order.
+
+    ``placed`` has a gap-free ``position`` from 0 per ``by``.  A piece also holds the ``before`` positions
+    in front of it and the ``after`` ones behind it, as far as they exist, so sums and windows that reach
+    across its borders need no other piece.  Returns ``by``, ``piece`` (from 0), ``start`` (its first
+    position) and ``rows``.  However long a series is, no task holds more than a piece of it.
+    """
+    position = F.col("position")
+    pieces = F.sequence(F.greatest(F.floor((position - after) / size), F.lit(0)), F.floor((position + before) / size))
+    dealt = placed.select(by, F.explode(pieces).alias("piece"), F.struct("position", *columns).alias("row"))
+    rows = dealt.groupBy(by, "piece").agg(F.array_sort(F.collect_list("row")).alias("rows"))
+    return rows.select(by, "piece", F.col("rows")[0]["position"].alias("start"), F.transform(
+        "rows", lambda r: F.struct(*[r[c].alias(c) for c in columns])).alias("rows"))
+
+
 def hash_bucket(h: Column, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """Ordered bucket of a uniform 32-bit hash: its leading bits."""
     buckets = max(1, math.ceil(rows / rows_per_bucket))

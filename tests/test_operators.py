@@ -4,6 +4,7 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,24 @@ def test_cross_correlation_hand_cases(spark):
     assert got2[-1] == 100.0 and got2[0] == -81.0
 
 
+def test_cross_correlation_over_pieces(spark, monkeypatch):
+    """Series longer and shorter than a piece, and lags beyond both, equal NumPy's sums."""
+    from cinder.operators import correlate
+
+    monkeypatch.setattr(correlate, "PIECE", 7)
+    draw, lags = np.random.default_rng(4), [-9, -2, 0, 1, 6, 40]
+    series = {g: draw.normal(size=(2, n)) for g, n in (("a", 50), ("b", 1), ("c", 7))}
+    rows = [(g, i, float(v[0, i]), float(v[1, i])) for g, v in series.items() for i in range(v.shape[1])]
+    placed = spark.createDataFrame(rows, "g string, position long, x double, y double").repartition(3)
+    want = {}
+    for g, (x, y) in series.items():
+        for k in lags:
+            pairs = [x[i + k] * y[i] for i in range(len(y)) if 0 <= i + k < len(x)]
+            if pairs:
+                want[g, k] = (len(pairs), pytest.approx(sum(pairs)))
+    assert {(r.g, r.lag): (r.pairs, r.value) for r in correlate.cross_correlate(placed, "g", "x", "y", lags).collect()} == want
+
+
 def test_array_functions(spark):
     df = spark.createDataFrame([([0.0, 1.0], 0.0)], "y array<double>, t double")
     row = df.select(
