@@ -1,15 +1,17 @@
 """Data-parallel training of the NumPy networks on Spark (local SGD with model averaging).
 
-The training frame is hash-partitioned into shards once and checkpointed.
-Every synchronisation step is one Spark job: each task receives the current
-weights and optimiser state through a broadcast, runs mini-batch steps over
-its shard's rows in a per-epoch keyed shuffle order, and returns its weights.
-The row-weighted average is taken on the driver while all shards' weights
-together are small, and as a chunked Spark aggregation otherwise.  Many models
-(cross-validation folds, grid candidates) train in the same jobs: rows carry a
-``model_id``.  Evaluation rows can ride along in the same jobs: they are
-scored with the weights the epoch starts from, so per-epoch histories need no
-jobs of their own.
+The training frame is dealt over shards once and checkpointed; the number of
+shards follows from the number of rows.  Every synchronisation step is one Spark
+job: each task receives the current weights and optimiser state through a
+broadcast, runs mini-batch steps over its shard's rows in a per-epoch keyed
+shuffle order, and returns its weights.  Row-weighted averages are taken in a
+tree of small groups of shards, so neither a task nor the driver ever holds the
+weights of more than one group.
+
+Many models (cross-validation folds, grid candidates) train in the same jobs on
+the same stored rows: a row carries its ``fold``, a model names the fold it
+leaves out.  Evaluation rows can ride along: they are scored with the weights the
+epoch starts from, so per-epoch histories need no jobs of their own.
 
 After every epoch the weights, optimiser state and history are saved in the
 shared work folder, so a stopped run resumes from its last finished epoch.
@@ -19,12 +21,13 @@ from __future__ import annotations
 
 import copy
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +65,10 @@ def build_network(network: str | DenseLayers) -> nets.Network:
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """One model to train: its network, optimiser, learning rate, batch size, epochs and seed."""
+    """One model to train: its network, optimiser, learning rate, batch size, epochs and seed.
+
+    Rows whose ``fold`` is ``held_out`` are kept from it.
+    """
 
     model_id: int
     network: str | DenseLayers
@@ -71,6 +77,7 @@ class ModelSpec:
     batch_size: int = 10
     epochs: int = 20
     seed: int = 0
+    held_out: int | None = None
 
     def build(self) -> nets.Network:
         net = build_network(self.network)
@@ -92,131 +99,137 @@ def _eval_chunks(net, theta, x, y, kind):
     return np.concatenate(losses), np.concatenate(correct)
 
 
-def _shard_trainer(specs: dict, weights_b, epoch: int, fused: bool):
-    """Task function: train every model present in a shard, one output row per model.
-
-    With ``fused`` set, rows also carry ``_train`` and ``_group``: rows of an
-    evaluation group are scored with the epoch's starting weights (the result
-    of the previous epoch) in the same pass, so evaluation needs no job of its own.
+class _ShardModel:
+    """One model in one task: takes samples as they come and makes a step whenever a mini-batch is full."""
+
+    def __init__(self, spec: ModelSpec, weights: tuple, epoch: int, shard: int):
+        self.spec, self.net = spec, spec.build()
+        self.start, m, v, t = weights
+        self.theta, self.state = self.start.copy(), {"m": m.copy(), "v": v.copy(), "t": int(t)}
+        self.optimizer = nets.Optimizer(spec.optimizer, spec.lr)
+        # A distinct, repeatable dropout stream per model, epoch and shard; a retried
+        # task draws the same stream again.
+        self.rng = np.random.default_rng([spec.seed, epoch, spec.model_id, shard])
+        self.waiting_x, self.waiting_y, self.rows, self.loss, self.evals = [], [], 0, 0.0, {}
+
+    def _step(self, x, y) -> None:
+        loss, grad, _ = self.net.loss_and_grad(self.theta, x, y, self.rng)
+        self.optimizer.step(self.theta, grad, self.state)
+        self.rows += len(y)
+        self.loss += loss * len(y)
+
+    def train(self, x, y, final: bool = False) -> None:
+        if len(y):
+            self.waiting_x.append(x)
+            self.waiting_y.append(y)
+        if not self.waiting_y:
+            return
+        x, y, size = np.concatenate(self.waiting_x), np.concatenate(self.waiting_y), self.spec.batch_size
+        full = len(y) if final else len(y) // size * size
+        for i in range(0, full, size):
+            self._step(x[i:i + size], y[i:i + size])
+        self.waiting_x, self.waiting_y = ([x[full:]], [y[full:]]) if full < len(y) else ([], [])
+
+    def evaluate(self, x, y, groups) -> None:
+        """Score samples of evaluation groups (0 and above) with the weights the epoch started from."""
+        for g in np.unique(groups[groups >= 0]):
+            losses, correct = _eval_chunks(self.net, self.start, x[groups == g], y[groups == g], self.net.loss)
+            n, loss, right = self.evals.get(int(g), (0, 0.0, 0))
+            self.evals[int(g)] = (n + len(losses), loss + float(losses.sum()), right + int(correct.sum()))
+
+    def result(self, shard: int) -> dict:
+        self.train(np.zeros(0), np.zeros(0), final=True)
+        groups = sorted(self.evals)
+        n, loss, right = zip(*(self.evals[g] for g in groups)) if groups else ((), (), ())
+        return {"model_id": self.spec.model_id, "shard": shard, "rows": self.rows, "loss_sum": self.loss, "theta": self.theta,
+                "m": self.state["m"], "v": self.state["v"], "t": self.state["t"], "eval_group": groups, "eval_rows": list(n),
+                "eval_loss": list(loss), "eval_correct": list(right)}
+
+
+def _row_samples(batches, shape: tuple, epoch: int):
+    """Samples stored one per row, in the order they come."""
+    for pdf in batches:
+        if len(pdf):
+            yield (int(pdf["_shard"].iloc[0]), _as_batch(pdf["x"], shape), pdf["y"].to_numpy(dtype=np.float64),
+                   pdf["fold"].to_numpy(), pdf["_train"].to_numpy(dtype=bool), pdf["_group"].to_numpy())
+
+
+def _window_samples(batches, shape: tuple, epoch: int):
+    """Samples cut from stored series: every run of values as long as the network's input, with the value after it.
+
+    A shard's series fit in memory, windows are copied out of them some thousand at a time.
     """
+    parts = [pdf for pdf in batches if len(pdf)]
+    if not parts:
+        return
+    pdf, length = pd.concat(parts), int(np.prod(shape))
+    sizes = pdf["x"].map(len).to_numpy()
+    values = np.concatenate(pdf["x"].to_numpy())
+    counts = np.maximum(sizes - length, 0)
+    row = np.repeat(np.arange(len(sizes)), counts)
+    first = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(np.cumsum(sizes) - sizes, counts)
+    shard = int(pdf["_shard"].iloc[0])
+    order = np.random.default_rng([epoch, shard]).permutation(len(row))
+    fold, train, group = pdf["fold"].to_numpy(), pdf["_train"].to_numpy(dtype=bool), pdf["_group"].to_numpy()
+    for i in range(0, len(order), 4096):
+        some = order[i:i + 4096]
+        x = values[first[some, None] + np.arange(length)].reshape(len(some), *shape)
+        yield shard, x, values[first[some] + length], fold[row[some]], train[row[some]], group[row[some]]
+
+
+def _shard_trainer(specs: dict, weights_b, epoch: int, windows: bool):
+    """Task function: train all models on one pass over a shard, one output row per model."""
 
     def run(batches):
-        weights = weights_b.value
-        current = None
-        state = {}
-        out = []
-
-        def start(mid):
-            spec = specs[mid]
-            net = spec.build()
-            theta, m, v, t = weights[mid]
-            opt = nets.Optimizer(spec.optimizer, spec.lr)
-            st = {"m": m.copy(), "v": v.copy(), "t": int(t)}
-            # A distinct, repeatable dropout stream per model, epoch and shard; a retried
-            # task draws the same stream again.
-            ctx = TaskContext.get()
-            shard = ctx.partitionId() if ctx is not None else 0
-            rng = np.random.default_rng([spec.seed, epoch, mid, shard])
-            return {"spec": spec, "net": net, "theta": theta.copy(), "theta0": theta, "opt": opt, "st": st,
-                    "rng": rng, "xs": [], "ys": [], "rows": 0, "loss": 0.0, "steps": 0, "evals": {}}
-
-        def step(s, x, y):
-            loss, grad, _ = s["net"].loss_and_grad(s["theta"], x, y, s["rng"])
-            s["opt"].step(s["theta"], grad, s["st"])
-            s["rows"] += len(y)
-            s["loss"] += loss * len(y)
-            s["steps"] += 1
-
-        def drain(s, final):
-            bs = s["spec"].batch_size
-            if not s["xs"]:
-                return
-            x_all = np.concatenate(s["xs"])
-            y_all = np.concatenate(s["ys"])
-            full = (len(y_all) // bs) * bs
-            for i in range(0, full, bs):
-                step(s, x_all[i:i + bs], y_all[i:i + bs])
-            rest_x, rest_y = x_all[full:], y_all[full:]
-            if final and len(rest_y):
-                step(s, rest_x, rest_y)
-                rest_x, rest_y = rest_x[:0], rest_y[:0]
-            s["xs"], s["ys"] = ([rest_x], [rest_y]) if len(rest_y) else ([], [])
-
-        def emit(mid, s):
-            drain(s, True)
-            groups = sorted(s["evals"])
-            out.append((mid, s["rows"], s["loss"], s["steps"], s["theta"], s["st"]["m"], s["st"]["v"], s["st"]["t"],
-                        groups, [s["evals"][g][0] for g in groups], [s["evals"][g][1] for g in groups],
-                        [s["evals"][g][2] for g in groups]))
-
-        def evaluate(s, x, y, groups):
-            for g in np.unique(groups[groups >= 0]):
-                idx = groups == g
-                losses, correct = _eval_chunks(s["net"], s["theta0"], x[idx], y[idx], s["net"].loss)
-                acc = s["evals"].setdefault(int(g), [0, 0.0, 0])
-                acc[0] += int(idx.sum())
-                acc[1] += float(losses.sum())
-                acc[2] += int(correct.sum())
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mids = pdf["model_id"].to_numpy()
-            cuts = np.flatnonzero(np.diff(mids)) + 1
-            for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(mids)]):
-                mid = int(mids[lo])
-                if mid != current:
-                    if current is not None:
-                        emit(current, state)
-                    current, state = mid, start(mid)
-                part = pdf.iloc[lo:hi]
-                x = _as_batch(part["x"], state["net"].input_shape)
-                y = part["y"].to_numpy(dtype=np.float64)
-                if fused:
-                    evaluate(state, x, y, part["_group"].to_numpy())
-                    keep = part["_train"].to_numpy(dtype=bool)
-                    x, y = x[keep], y[keep]
-                if len(y):
-                    state["xs"].append(x)
-                    state["ys"].append(y)
-                drain(state, False)
-        if current is not None:
-            emit(current, state)
-        if out:
-            yield pd.DataFrame(
-                {
-                    "model_id": [o[0] for o in out],
-                    "rows": [o[1] for o in out],
-                    "loss_sum": [o[2] for o in out],
-                    "steps": [o[3] for o in out],
-                    "theta": [o[4] for o in out],
-                    "m": [o[5] for o in out],
-                    "v": [o[6] for o in out],
-                    "t": [o[7] for o in out],
-                    "eval_group": [o[8] for o in out],
-                    "eval_rows": [o[9] for o in out],
-                    "eval_loss": [o[10] for o in out],
-                    "eval_correct": [o[11] for o in out],
-                }
-            )
+        models, shape = [], next(iter(specs.values())).build().input_shape
+        for shard, x, y, fold, train, group in (_window_samples if windows else _row_samples)(batches, shape, epoch):
+            if not models:
+                models = [_ShardModel(spec, weights_b.value[mid], epoch, shard) for mid, spec in specs.items()]
+            for model in models:
+                model.evaluate(x, y, group)
+                mine = train if model.spec.held_out is None else train & (fold != model.spec.held_out)
+                model.train(x[mine], y[mine])
+        for model in models:
+            yield pd.DataFrame([model.result(shard)])
 
     return run
 
 
-# Largest weight payload (doubles, all shards) merged on the driver; above it the merge is a Spark shuffle.
-DRIVER_MERGE_LIMIT = 8_000_000
-# Elements per chunk when shard weights are averaged in Spark.
-CHUNK = 65_536
+# Weight vectors averaged at once, by a task or by the driver.
+FAN_IN = 8
 
 TRAIN_OUTPUT = (
-    "model_id int, rows long, loss_sum double, steps long, theta array<double>, "
+    "model_id int, shard int, rows long, loss_sum double, theta array<double>, "
     "m array<double>, v array<double>, t long, eval_group array<int>, eval_rows array<long>, "
     "eval_loss array<double>, eval_correct array<long>"
 )
 
 
-# Shards of a large table.  More of them train faster, but average over more separate steps.
-SHARDS = 8
+def _average(parts: list[dict]) -> dict:
+    """Results of several shards as one: weights averaged by rows, losses and evaluation sums added."""
+    parts = sorted(parts, key=lambda p: p["shard"])
+    rows = sum(p["rows"] for p in parts)
+    out = {**parts[0], "rows": rows, "loss_sum": sum(p["loss_sum"] for p in parts), "t": max(p["t"] for p in parts)}
+    if rows:
+        for name in ("theta", "m", "v"):
+            out[name] = sum(p["rows"] / rows * np.asarray(p[name]) for p in parts)
+    evals: dict[int, np.ndarray] = {}
+    for p in parts:
+        for group, *sums in zip(p["eval_group"], p["eval_rows"], p["eval_loss"], p["eval_correct"]):
+            evals[int(group)] = evals.get(int(group), 0) + np.array(sums, dtype=np.float64)
+    out["eval_group"] = sorted(evals)
+    for i, (name, kind) in enumerate((("eval_rows", int), ("eval_loss", float), ("eval_correct", int))):
+        out[name] = [kind(evals[g][i]) for g in out["eval_group"]]
+    return out
+
+
+def averaged(results: DataFrame, shards: int) -> DataFrame:
+    """At most ``FAN_IN`` results per model: groups of so many neighbouring shards are averaged, level by level."""
+    while shards > FAN_IN:
+        shards = math.ceil(shards / FAN_IN)
+        results = results.withColumn("shard", F.floor(F.col("shard") / FAN_IN).cast("int")).groupBy("model_id", "shard").applyInPandas(
+            lambda pdf: pd.DataFrame([_average(pdf.to_dict("records"))]), TRAIN_OUTPUT)
+    return results
 
 
 def _arrow_rows(df: DataFrame) -> list[dict]:
@@ -226,22 +239,29 @@ def _arrow_rows(df: DataFrame) -> list[dict]:
              for name, value in zip(table.column_names, row)} for row in zip(*table.columns)]
 
 
-def shard_count(rows: int, min_rows_per_shard: int, shards: int = SHARDS) -> int:
-    """``shards``, or fewer where they would get too few rows.  The same rows always train the same model."""
-    return max(1, min(shards, rows // min_rows_per_shard))
+def shard_count(rows: int, rows_per_shard: int) -> int:
+    """As many shards as the rows fill, whatever the cluster, so the same rows always train the same model."""
+    return max(1, rows // rows_per_shard)
 
 
 class Trainer:
-    """Train several models over one frame (model_id, key, x, y) with per-epoch checkpoints."""
+    """Train several models over one frame with per-epoch checkpoints.
+
+    The frame has ``key``, ``x`` and ``y``; ``fold``, ``_train`` (default: true) and ``_group`` (the
+    evaluation group, default: none) are optional.  With ``windows`` set, ``x`` is a piece of a series,
+    from which tasks cut their samples, and ``y`` is not needed.  With a ``shard`` column, rows go to the
+    shard it names, otherwise their keys decide.
+    """
 
     def __init__(self, spark: SparkSession, specs: list[ModelSpec], store_path: str, shards: int,
-                 seed: int = 42, syncs_per_epoch: int = 1, eval_names: dict | None = None):
+                 seed: int = 42, syncs_per_epoch: int = 1, eval_names: dict | None = None, windows: bool = False):
         self.spark = spark
         self.specs = {s.model_id: s for s in specs}
         self.store_path = store_path
         self.shards = shards
         self.seed = seed
         self.syncs = max(1, syncs_per_epoch)
+        self.windows = windows
         self.history: list[dict] = []
         self.epoch = 0
         self.weights: dict[int, tuple] = {}
@@ -300,10 +320,37 @@ class Trainer:
         return True
 
     def prepare(self, frame: DataFrame, keep_all: bool = False) -> DataFrame:
-        """Shard the training rows by key hash and checkpoint them (lineage cut, reused every epoch)."""
-        base = ["model_id", "key", "x", "y"] + (["_train", "_group"] if self.eval_names else [])
-        cols = frame.columns if keep_all else base
-        return frame.select(*cols).repartition(self.shards, "key").checkpoint(eager=True)
+        """Deal the training rows over the shards and checkpoint them (lineage cut, reused every epoch)."""
+        if "shard" in frame.columns:
+            dealt = frame.repartitionById(self.shards, "shard")
+        else:
+            dealt = frame.repartition(self.shards, "key")
+        return (dealt if keep_all else self._columns(dealt)).checkpoint(eager=True)
+
+    @staticmethod
+    def _columns(frame: DataFrame) -> DataFrame:
+        defaults = {"y": F.lit(0.0), "fold": F.lit(-1), "_train": F.lit(True), "_group": F.lit(-1)}
+        return frame.select("key", "x", *[F.col(c) if c in frame.columns else value.alias(c) for c, value in defaults.items()])
+
+    def _run(self, rows: DataFrame, epoch: int, active: list[int]) -> list[dict]:
+        """Train the active models on the rows (none, if no row is for training); one result per model.
+
+        If there are fewer shards than cores, models are dealt over several readers of the same rows.
+        """
+        sc = self.spark.sparkContext
+        weights = sc.broadcast({mid: self.weights[mid] for mid in active})
+        readers = min(len(active), max(1, sc.defaultParallelism // self.shards))
+        samples = rows.select("x", "y", "fold", "_train", "_group", F.spark_partition_id().alias("_shard"))
+        try:
+            results = [samples.mapInPandas(_shard_trainer({mid: self.specs[mid] for mid in active[i::readers]}, weights, epoch, self.windows),
+                                           TRAIN_OUTPUT) for i in range(readers)]
+            found = _arrow_rows(averaged(reduce(DataFrame.union, results), self.shards))
+        finally:
+            weights.unpersist()
+        by_model: dict[int, list] = {}
+        for r in found:
+            by_model.setdefault(r["model_id"], []).append(r)
+        return [_average(by_model[mid]) for mid in sorted(by_model)]
 
     def _record_evals(self):
         """Write the evaluation sums gathered by the last job into the latest history record
@@ -328,16 +375,8 @@ class Trainer:
 
     def _final_eval(self, sharded: DataFrame) -> None:
         """Score the final weights on the evaluation groups (one job, no training)."""
-        sc = self.spark.sparkContext
-        rows = sharded.where(F.col("_group") >= 0).withColumn("_train", F.lit(False)).sortWithinPartitions("model_id")
-        bc = sc.broadcast(dict(self.weights))
-        try:
-            out = rows.select("model_id", "x", "y", "_train", "_group").mapInPandas(
-                _shard_trainer(self.specs, bc, self.epoch + 1, True), TRAIN_OUTPUT
-            ).select("model_id", "eval_group", "eval_rows", "eval_loss", "eval_correct").collect()
-        finally:
-            bc.unpersist()
-        self._collect_evals(out)
+        rows = self._columns(sharded).where(F.col("_group") >= 0).withColumn("_train", F.lit(False))
+        self._collect_evals(self._run(rows, self.epoch + 1, list(self.specs)))
         self._record_evals()
         self._save()
 
@@ -353,7 +392,7 @@ class Trainer:
         """Run the remaining epochs; ``on_epoch(epoch, thetas)`` returns extra history fields.
 
         ``per_epoch(epoch, sharded)``, when given, derives each epoch's
-        (model_id, key, x, y) rows from the sharded frame with narrow steps
+        (key, x, y) rows from the sharded frame with narrow steps
         only (such as fresh augmentation), so rows stay in their shards.
         """
         if not self._resume():
@@ -365,30 +404,20 @@ class Trainer:
         fused = bool(self.eval_names)
         if fused and self.syncs > 1:
             raise ValueError("evaluation inside training jobs needs one synchronisation per epoch")
-        sc = self.spark.sparkContext
         for epoch in range(self.epoch + 1, max_epochs + 1):
             active = [mid for mid, s in self.specs.items() if s.epochs >= epoch]
-            specs = {mid: self.specs[mid] for mid in active}
-            order = keyed_hash(self.seed, F.lit(epoch), F.col("key").cast("string"))
-            rows_of_epoch = sharded if per_epoch is None else per_epoch(epoch, sharded)
-            staged = rows_of_epoch.where(F.col("model_id").isin(active)).withColumn("_order", order)
-            if self.syncs > 1:
-                staged = staged.withColumn("_segment", F.pmod(F.col("_order"), F.lit(self.syncs)))
+            rows = self._columns(sharded if per_epoch is None else per_epoch(epoch, sharded)).withColumn(
+                "_order", keyed_hash(self.seed, F.lit(epoch), F.col("key").cast("string")))
             totals = {mid: [0, 0.0] for mid in active}
             for segment in range(self.syncs):
-                part = staged if self.syncs == 1 else staged.where(F.col("_segment") == segment)
-                cols = ["model_id", "x", "y"] + (["_train", "_group"] if fused else [])
-                part = part.sortWithinPartitions("model_id", "_order", "key").select(*cols)
-                bc = sc.broadcast({mid: self.weights[mid] for mid in active})
-                try:
-                    outputs = part.mapInPandas(_shard_trainer(specs, bc, epoch, fused), TRAIN_OUTPUT)
-                    size = sum(self.weights[mid][0].size for mid in active) * self.shards
-                    if size <= DRIVER_MERGE_LIMIT:
-                        self._average(_arrow_rows(outputs), totals)
-                    else:
-                        self._average_in_spark(outputs.checkpoint(eager=True), totals)
-                finally:
-                    bc.unpersist()
+                part = rows if self.syncs == 1 else rows.where(F.pmod(F.col("_order"), F.lit(self.syncs)) == segment)
+                results = self._run(part.sortWithinPartitions("_order", "key"), epoch, active)
+                self._collect_evals(results)
+                for r in results:
+                    if r["rows"]:
+                        self.weights[r["model_id"]] = (r["theta"], r["m"], r["v"], int(r["t"]))
+                        totals[r["model_id"]][0] += r["rows"]
+                        totals[r["model_id"]][1] += r["loss_sum"]
             self._record_evals()
             self.epoch = epoch
             record = {"epoch": epoch}
@@ -403,70 +432,6 @@ class Trainer:
             self._final_eval(sharded)
         return {mid: w[0] for mid, w in self.weights.items()}
 
-    def _average_in_spark(self, outputs: DataFrame, totals):
-        """Row-weighted average of shard weights as a shuffle over fixed-size chunks.
-
-        Each (model, chunk) group holds one chunk per shard, so no task and not
-        the driver ever holds more than one model's averaged vectors.
-        """
-        c = CHUNK
-
-        def chunks(col):
-            last = F.floor((F.size(col) - 1) / c).cast("int")
-            return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(col, k * c + 1, c))
-
-        staged = outputs.select(
-            "model_id", "rows", F.posexplode(F.arrays_zip(chunks("theta").alias("a"), chunks("m").alias("b"),
-                                                         chunks("v").alias("c"))).alias("pos", "z")
-        ).select("model_id", "rows", "pos", F.col("z.a").alias("theta"), F.col("z.b").alias("m"), F.col("z.c").alias("v"))
-
-        def merge(pdf):
-            w = pdf["rows"].to_numpy(dtype=np.float64)
-            w = w / w.sum() if w.sum() > 0 else w
-            out = {}
-            for name in ("theta", "m", "v"):
-                out[name] = [np.sum([wi * np.asarray(x) for wi, x in zip(w, pdf[name])], axis=0)]
-            return pd.DataFrame({"model_id": [pdf["model_id"].iloc[0]], "pos": [pdf["pos"].iloc[0]], **out})
-
-        merged = staged.groupBy("model_id", "pos").applyInPandas(
-            merge, "model_id int, pos int, theta array<double>, m array<double>, v array<double>"
-        )
-        stats = outputs.groupBy("model_id").agg(F.sum("rows").alias("rows"), F.sum("loss_sum").alias("loss"),
-                                                F.max("t").alias("t")).collect()
-        self._collect_evals(outputs.select("model_id", "eval_group", "eval_rows", "eval_loss", "eval_correct").collect())
-        parts: dict[int, list] = {}
-        for r in merged.collect():
-            parts.setdefault(r["model_id"], []).append(r)
-        for r in stats:
-            mid = r["model_id"]
-            if not r["rows"]:
-                continue
-            ordered = sorted(parts[mid], key=lambda x: x["pos"])
-            theta = np.concatenate([np.asarray(x["theta"]) for x in ordered])
-            m = np.concatenate([np.asarray(x["m"]) for x in ordered])
-            v = np.concatenate([np.asarray(x["v"]) for x in ordered])
-            self.weights[mid] = (theta, m, v, int(r["t"]))
-            totals[mid][0] += r["rows"]
-            totals[mid][1] += r["loss"]
-
-    def _average(self, rows, totals):
-        self._collect_evals(rows)
-        by_model: dict[int, list] = {}
-        for r in sorted(rows, key=lambda r: (r["model_id"], r["rows"])):
-            by_model.setdefault(r["model_id"], []).append(r)
-        for mid, parts in by_model.items():
-            n = sum(p["rows"] for p in parts)
-            if n == 0:
-                continue
-            w = np.asarray([p["rows"] / n for p in parts])
-            theta = sum(wi * np.asarray(p["theta"]) for wi, p in zip(w, parts))
-            m = sum(wi * np.asarray(p["m"]) for wi, p in zip(w, parts))
-            v = sum(wi * np.asarray(p["v"]) for wi, p in zip(w, parts))
-            t = max(int(p["t"]) for p in parts)
-            self.weights[mid] = (theta, m, v, t)
-            totals[mid][0] += n
-            totals[mid][1] += sum(p["loss_sum"] for p in parts)
-
 
 def _scorer(nets_b, keep: list[str]):
     def run(batches):
@@ -507,6 +472,31 @@ def score(df: DataFrame, models: dict[int, tuple[str, np.ndarray]], keep: list[s
     return staged.mapInPandas(_scorer(bc, keep), f"{schema}, output double")
 
 
+def held_out_scores(frame: DataFrame, models: dict[int, tuple], held_out: dict[int, int]) -> DataFrame:
+    """``model_id``, ``rows`` and ``accuracy`` of binary classifiers on the fold (``held_out``) each has not seen.
+
+    Every row (``x``, ``y``, ``fold``) is read once, for all the models that left it out.
+    """
+    shared = frame.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches):
+        built = {mid: (build_network(network), theta) for mid, (network, theta) in shared.value.items()}
+        for net, _ in built.values():
+            net.init(0)
+        for pdf in batches:
+            fold, y = pdf["fold"].to_numpy(), pdf["y"].to_numpy(dtype=np.float64)
+            for k in np.unique(fold):
+                some = np.flatnonzero(fold == k)
+                x = np.stack(pdf["x"].iloc[some].to_numpy())
+                for mid in (m for m, left_out in held_out.items() if left_out == k):
+                    net, theta = built[mid]
+                    _, correct = _eval_chunks(net, theta, x.reshape(len(x), *net.input_shape), y[some], net.loss)
+                    yield pd.DataFrame({"model_id": [mid], "n": [len(some)], "correct": [int(correct.sum())]})
+
+    sums = frame.select("x", "y", "fold").mapInPandas(run, "model_id int, n long, correct long")
+    return sums.groupBy("model_id").agg(F.sum("n").alias("rows"), (F.sum("correct") / F.sum("n")).alias("accuracy"))
+
+
 def score_ahead(df: DataFrame, network: str, theta: np.ndarray, window: str, steps: Column) -> DataFrame:
     """Add ``outputs``: ``steps`` outputs per row, each taking the place of the oldest input of the next."""
     bc = df.sparkSession.sparkContext.broadcast(theta)

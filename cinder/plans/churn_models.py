@@ -18,14 +18,14 @@ from cinder.operators import metrics
 from cinder.operators.ordering import hash_bucket, row_index
 from cinder.operators.splits import contiguous_folds
 from cinder.operators.store import digest, exists, file_signature, load_arrays, load_state, save_state
-from cinder.operators.training import DenseLayers, ModelSpec, Trainer, score, shard_count
+from cinder.operators.training import DenseLayers, ModelSpec, Trainer, held_out_scores, score, shard_count
 from cinder.plans import churn
 from cinder.session import work_dir
 from cinder.sources.tables import table_path
 
-MIN_ROWS_PER_SHARD = 800
+ROWS_PER_SHARD = 4000
 # Part of the model folder name: bump when training changes, so old weights are not reused.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 EPOCHS = 20
 BATCH = 10
 # Candidate settings for the grid search: batch size slowest, optimiser fastest.
@@ -60,10 +60,10 @@ def train_churn(spark: SparkSession, data_dir: str) -> dict:
     spec = ModelSpec(0, "churn", "adam", 0.001, BATCH, EPOCHS, seed=0)
     # Both splits ride along in the training jobs: each epoch's job also scores the
     # weights the previous epoch ended with, on training and test rows alike.
-    trainer = Trainer(spark, [spec], f"{base}/network", shard_count(train_rows, MIN_ROWS_PER_SHARD),
+    trainer = Trainer(spark, [spec], f"{base}/network", shard_count(train_rows, ROWS_PER_SHARD),
                       eval_names={0: "train", 1: "test"})
     frame = table.select(
-        F.lit(0).alias("model_id"), F.col("customer_id").alias("key"), F.col("features").alias("x"),
+        F.col("customer_id").alias("key"), F.col("features").alias("x"),
         F.col("label").cast("double").alias("y"), (~F.col("is_test")).alias("_train"),
         F.when(F.col("is_test"), F.lit(1)).otherwise(F.lit(0)).alias("_group"),
     )
@@ -164,39 +164,28 @@ def _training_folds(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     return contiguous_folds(train, "customer_id", k).checkpoint(eager=True)
 
 
-def _cross_validate(spark, folded: DataFrame, specs: list[ModelSpec], k: int, store: str) -> DataFrame:
-    """Fit one model per (candidate, fold) in shared jobs; score each on its held-out fold.
+def _labelled(folded: DataFrame) -> DataFrame:
+    return folded.select(F.col("customer_id").alias("key"), F.col("features").alias("x"), F.col("label").cast("double").alias("y"), "fold")
 
-    Model id c * k + f trains on every fold but f.  Returns (model_id, rows, accuracy).
+
+def _cross_validate(folded: DataFrame, specs: list[ModelSpec], k: int, store: str) -> DataFrame:
+    """Fit all models in shared jobs, each without the fold it holds out, and score it there.
+
+    The customers are stored and read once, however many models there are.  Returns (model_id, rows, accuracy).
     """
-    per_model_rows = folded.count() * (k - 1) // k
-    trainer = Trainer(spark, specs, store, shard_count(per_model_rows, MIN_ROWS_PER_SHARD))
-    candidates = sorted({s.model_id // k for s in specs})
-    ids = F.array(*[F.lit(c * k + f) for c in candidates for f in range(k)])
-    frame = folded.select(
-        F.explode(F.filter(ids, lambda m: (m % k) != F.col("fold"))).alias("model_id"),
-        F.col("customer_id").alias("key"), F.col("features").alias("x"), F.col("label").cast("double").alias("y"),
-    )
-    thetas = trainer.fit(frame)
-    held = folded.select(
-        F.explode(F.array(*[F.lit(c * k) + F.col("fold") for c in candidates])).alias("model_id"),
-        "features", "label",
-    )
-    models = {s.model_id: (s.network, thetas[s.model_id]) for s in specs}
-    scored = score(held, models, keep=["model_id", "label"], x_col="features", model_col="model_id")
-    return scored.groupBy("model_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.avg((metrics.predicted_class(F.col("output")) == F.col("label")).cast("double")).alias("accuracy"),
-    )
+    rows = folded.count() * (k - 1) // k
+    thetas = Trainer(folded.sparkSession, specs, store, shard_count(rows, ROWS_PER_SHARD)).fit(_labelled(folded))
+    return held_out_scores(_labelled(folded), {s.model_id: (s.network, thetas[s.model_id]) for s in specs},
+                           {s.model_id: s.held_out for s in specs})
 
 
 def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the churn network on each of 5 contiguous folds of the training split."""
     k = 5
     folded = _training_folds(spark, data_dir, k)
-    specs = [ModelSpec(f, "churn_uniform", "adam", 0.001, BATCH, EPOCHS, seed=f) for f in range(k)]
+    specs = [ModelSpec(f, "churn_uniform", "adam", 0.001, BATCH, EPOCHS, seed=f, held_out=f) for f in range(k)]
     store = model_dir(spark, data_dir, "churn_cross_validation")
-    per_fold = _cross_validate(spark, folded, specs, k, store).withColumn("fold", F.col("model_id").cast("int"))
+    per_fold = _cross_validate(folded, specs, k, store).withColumn("fold", F.col("model_id").cast("int"))
     w = Window.partitionBy()
     return per_fold.select(
         "fold", "rows", "accuracy",
@@ -212,8 +201,8 @@ def _search(spark: SparkSession, data_dir: str, candidates: list[ModelSpec], sto
     """
     folded = _training_folds(spark, data_dir, k)
     ids = [(c, fold) for c in candidates for fold in range(k)]
-    specs = [replace(c, model_id=c.model_id * k + fold, seed=c.model_id * k + fold) for c, fold in ids]
-    per_model = _cross_validate(spark, folded, specs, k, f"{store}/folds").checkpoint(eager=True)
+    specs = [replace(c, model_id=c.model_id * k + fold, seed=c.model_id * k + fold, held_out=fold) for c, fold in ids]
+    per_model = _cross_validate(folded, specs, k, f"{store}/folds").checkpoint(eager=True)
     per_fold = per_model.select(
         (F.col("model_id") / k).cast("int").alias("candidate_id"), (F.col("model_id") % k).cast("int").alias("fold"),
         "rows", "accuracy",
@@ -226,12 +215,8 @@ def _search(spark: SparkSession, data_dir: str, candidates: list[ModelSpec], sto
         "is_best", F.row_number().over(Window.orderBy(F.desc("mean_accuracy"), "candidate_id")) == 1
     ).checkpoint(eager=True)
     best = candidates[ranked.where("is_best").first()["candidate_id"]]
-    train = folded.select(
-        F.lit(0).alias("model_id"), F.col("customer_id").alias("key"), F.col("features").alias("x"),
-        F.col("label").cast("double").alias("y"),
-    )
     Trainer(spark, [replace(best, model_id=0, seed=1000)], f"{store}/best",
-            shard_count(folded.count(), MIN_ROWS_PER_SHARD)).fit(train)
+            shard_count(folded.count(), ROWS_PER_SHARD)).fit(_labelled(folded))
     return ranked
 
 

@@ -72,14 +72,55 @@ def test_single_shard_equals_plain_loop(spark):
     assert np.allclose(got, theta, atol=1e-12)
 
 
-def test_spark_merge_equals_driver_merge(spark, monkeypatch):
-    df, _, _ = _frame(spark, 400)
-    spec = [T.ModelSpec(0, "churn", "adam", 0.001, 10, 1, seed=0)]
-    a = T.Trainer(spark, spec, tempfile.mkdtemp(prefix="run-", dir="/tmp"), shards=3).fit(df)[0]
-    monkeypatch.setattr(T, "DRIVER_MERGE_LIMIT", 0)
-    monkeypatch.setattr(T, "CHUNK", 1000)
-    b = T.Trainer(spark, spec, tempfile.mkdtemp(prefix="run-", dir="/tmp"), shards=3).fit(df)[0]
-    assert np.allclose(a, b, atol=1e-12)
+def test_tree_of_averages_equals_plain_average(spark, monkeypatch):
+    """Eleven shards, in groups of two: four levels; the plain average trains each shard on its own."""
+    monkeypatch.setattr(T, "FAN_IN", 2)
+    df, x, y = _frame(spark, 400)
+    spec = T.ModelSpec(0, "churn", "adam", 0.001, 10, 1, seed=0)
+    got = T.Trainer(spark, [spec], tempfile.mkdtemp(prefix="run-", dir="/tmp"), shards=11).fit(df)[0]
+    keys = df.repartition(11, "key").select("key", F.spark_partition_id().alias("shard")).toPandas()
+    start, total = nets.churn_network().init(0), 0
+    for shard, rows in keys.groupby("shard"):
+        model = T._ShardModel(spec, (start, np.zeros_like(start), np.zeros_like(start), 0), 1, shard)
+        order = sorted(rows["key"], key=lambda k: (int(hashlib.md5(f"42:1:{k}".encode()).hexdigest()[:8], 16), k))
+        model.train(x[order], y[order])
+        total = total + len(order) / 400 * model.result(shard)["theta"]
+    assert np.allclose(got, total, atol=1e-12)
+
+
+def test_models_share_stored_rows(spark):
+    """Models that hold out a fold equal models trained on the other rows alone; so does their accuracy."""
+    df, x, y = _frame(spark, 240)
+    folded = df.withColumn("fold", (F.col("key") % 3).cast("int"))
+    specs = [T.ModelSpec(m, "churn", "adam", 0.001, 10, 1 + m % 2, seed=m, held_out=m % 3) for m in range(6)]
+    together = T.Trainer(spark, specs, tempfile.mkdtemp(prefix="run-", dir="/tmp"), shards=2)
+    thetas = together.fit(folded)
+    assert together.prepare(folded).count() == 240
+    for m in (1, 5):
+        alone = T.Trainer(spark, [specs[m]], tempfile.mkdtemp(prefix="run-", dir="/tmp"), shards=2)
+        assert np.allclose(alone.fit(folded.where(F.col("fold") != m % 3))[m], thetas[m], atol=1e-12)
+    found = T.held_out_scores(folded, {s.model_id: (s.network, thetas[s.model_id]) for s in specs}, {s.model_id: s.held_out for s in specs})
+    net = nets.churn_network()
+    net.init(0)
+    for r in found.collect():
+        held = np.arange(240) % 3 == r["model_id"] % 3
+        right = (net.predict(thetas[r["model_id"]], x[held]) >= 0.5) == (y[held] >= 0.5)
+        assert r["rows"] == 80 and r["accuracy"] == pytest.approx(right.mean())
+
+
+def test_windows_are_cut_in_the_task(spark, sf001):
+    """Samples from stored pieces equal the windows that the price job lists."""
+    from cinder.plans import price_models, prices
+
+    pieces = price_models.training_pieces(prices.concat_series(spark, sf001)).toPandas()
+    pieces = pieces.assign(_shard=3, fold=-1, _train=True, _group=0)
+    samples = list(T._window_samples(iter([pieces.iloc[:5], pieces.iloc[5:]]), (60, 1), 1))
+    x, y = (np.concatenate([s[i] for s in samples]) for i in (1, 2))
+    listed = prices.price_lookback_windows(spark, sf001).toPandas()
+    want = sorted([*w, t] for w, t in zip(listed["window"], listed["target"]))
+    got = sorted([*w.ravel(), t] for w, t in zip(x, y))
+    assert np.allclose(got, want) and pieces["samples"].sum() == len(want)
+    assert pieces["x"].map(len).sum() < 1.5 * prices.price_ingest(spark, sf001).count()
 
 
 def test_resume_does_not_retrain(spark):
