@@ -15,10 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinder.functions.arrays import gaussian_g, gaussian_g_prime, matvec, outer_product, subtract
+from cinder.functions.arrays import matvec, outer_product, subtract
+from cinder.session import work_dir
 
 # Pieces over which the rows of a group are dealt when they are joined with the group's values.
 PIECES = 64
+# Values of seq in a block of readings.
+BLOCK = 16_384
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, by: str, item: str = "seq", how: str = "inner") -> DataFrame:
@@ -33,20 +36,34 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: str, item: str = "
     return dealt.join(values.withColumn("_piece", pieces), [by, "_piece"], how)
 
 
+def _group_rows(batch: pa.RecordBatch):
+    """The vectors (second column) of a batch by length: groups, where each one's rows start, their number, all rows."""
+    group, vectors = batch.column(0).to_numpy(), batch.column(1)
+    widths = pc.list_value_length(vectors).to_numpy()
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        rows = rows[np.argsort(group[rows], kind="stable")]
+        values = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
+        yield *np.unique(group[rows], return_index=True, return_counts=True), values
+
+
 def _partial_sums(batches):
     for batch in batches:
-        group, vectors = batch.column(0).to_numpy(), batch.column(1)
-        widths = pc.list_value_length(vectors).to_numpy()
-        for width in np.unique(widths):
-            rows = np.flatnonzero(widths == width)
-            rows = rows[np.argsort(group[rows], kind="stable")]
-            values = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
-            groups, first, n = np.unique(group[rows], return_index=True, return_counts=True)
+        for groups, first, n, values in _group_rows(batch):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(groups), pa.array(n), pa.array(list(np.add.reduceat(values, first)), pa.list_(pa.float64()))],
                 ["group", "n", "sums"])
 
 
+def _added(partial: DataFrame, by: str) -> DataFrame:
+    """Partial sums (``group``, ``n``, ``sums``) added up per group: samples and total."""
+    elements = partial.select("group", "n", F.posexplode_outer("sums").alias("i", "value")).groupBy("group", "i").agg(
+        F.sum("n").alias("n"), F.sum("value").alias("value"))
+    ordered = F.array_sort(F.collect_list(F.when(F.col("i").isNotNull(), F.struct("i", "value"))))
+    return elements.groupBy(F.col("group").alias(by)).agg(
+        F.max("n").alias("samples"), F.transform(ordered, lambda e: e["value"]).alias("total"))
+
+
 def group_sums(rows: DataFrame, by: str, vector: Column) -> DataFrame:
     """Per group: its number of ``samples`` and ``total``, the element-wise sum of ``vector``.
 
@@ -55,11 +72,7 @@ def group_sums(rows: DataFrame, by: str, vector: Column) -> DataFrame:
     """
     partial = rows.select(F.col(by).alias("group"), vector.alias("vector")).mapInArrow(
         _partial_sums, "group bigint, n bigint, sums array<double>")
-    elements = partial.select("group", "n", F.posexplode_outer("sums").alias("i", "value")).groupBy("group", "i").agg(
-        F.sum("n").alias("n"), F.sum("value").alias("value"))
-    ordered = F.array_sort(F.collect_list(F.when(F.col("i").isNotNull(), F.struct("i", "value"))))
-    return elements.groupBy(F.col("group").alias(by)).agg(
-        F.max("n").alias("samples"), F.transform(ordered, lambda e: e["value"]).alias("total"))
+    return _added(partial, by)
 
 
 def group_means(df: DataFrame, by: str, col: str) -> DataFrame:
@@ -91,40 +104,45 @@ def _signed(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def svd_from_gram(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values (descending) and right singular vectors (rows) from X^T X."""
-    sym = (gram + gram.T) / 2.0
-    vals, vecs = np.linalg.eigh(sym)
-    order = np.argsort(-vals, kind="stable")
-    vals = np.clip(vals[order], 0.0, None)
-    return np.sqrt(vals), _signed(vecs[:, order].T)
+def _triangles(batches):
+    """R of the QR factorisation of every group's rows in a batch, row by row."""
+    for batch in batches:
+        for groups, first, n, values in _group_rows(batch):
+            factors = [np.linalg.qr(rows, mode="r").ravel() for rows in np.split(values, first[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups), pa.array(n), pa.array(np.full(len(n), values.shape[1], np.int32)), pa.array(factors, pa.list_(pa.float64()))],
+                ["group", "n", "d", "r"])
+
+
+def _merged_triangles(batches):
+    for pdf in batches:
+        yield pdf.assign(r=[np.linalg.qr(np.reshape(r, (-1, d)), mode="r").ravel() for r, d in zip(pdf["r"], pdf["d"])])
 
 
 def _svd_batches(batches):
     for pdf in batches:
         rows = []
-        for rec, n, d, gram in zip(pdf["group"], pdf["samples"], pdf["d"], pdf["gram"]):
-            s, vt = svd_from_gram(np.asarray(gram, dtype=np.float64).reshape(d, d))
-            rows.append((rec, n, d, s.tolist(), vt.ravel().tolist()))
+        for rec, n, d, r in zip(pdf["group"], pdf["n"], pdf["d"], pdf["r"]):
+            _, s, vt = np.linalg.svd(np.reshape(r, (-1, d)), full_matrices=False)
+            rows.append((rec, n, d, s.tolist(), _signed(vt).ravel().tolist()))
         yield pd.DataFrame(rows, columns=["group", "samples", "d", "s", "vt"])
 
 
-def group_svd(gram: DataFrame, by: str) -> DataFrame:
-    """One row per group: samples, d, singular values s and right vectors vt (row-major)."""
-    staged = gram.select(F.col(by).alias("group"), "samples", "d", "gram")
-    out = staged.mapInPandas(_svd_batches, "group long, samples long, d int, s array<double>, vt array<double>")
-    return out.withColumnRenamed("group", by)
-
+def group_svd(rows: DataFrame, by: str, col: str) -> DataFrame:
+    """One row per group with more rows than columns: samples, d, singular values s and right vectors vt (row-major).
 
-def measured_values(centred: DataFrame, by: str, col: str, svd: DataFrame) -> DataFrame:
-    """``svd`` with each singular value as the length of the data along its right vector.
-
-    Values taken from the matrix of outer products are only good to about 1e-8 of the largest,
-    so a channel that repeats another would not show as zero.
+    A tall and narrow matrix has the singular values of its small triangular QR factor, and so has the
+    stack of the factors of its pieces.  Every batch is factorised where it lies, and the factors are
+    merged in two levels.  The values never pass through squares, so nearly dependent columns keep
+    their small singular values.
     """
-    along = apply_matrix(centred, by, col, svd, "vt", "_along")
-    squares = group_sums(along, by, F.transform("_along", lambda x: x * x))
-    return svd.drop("s").join(squares.select(by, F.transform("total", F.sqrt).alias("s")), by)
+    factors = rows.select(F.col(by).alias("group"), col).mapInArrow(_triangles, "group bigint, n bigint, d int, r array<double>")
+    stacked = [F.sum("n").alias("n"), F.flatten(F.collect_list("r")).alias("r")]
+    nodes = factors.withColumn("node", F.spark_partition_id() % PIECES).groupBy("group", "d", "node").agg(*stacked)
+    merged = nodes.select("group", "n", "d", "r").mapInPandas(_merged_triangles, "group bigint, n bigint, d int, r array<double>")
+    whole = merged.groupBy("group", "d").agg(*stacked).where("n > d").select("group", "n", "d", "r")
+    out = whole.mapInPandas(_svd_batches, "group long, samples long, d int, s array<double>, vt array<double>")
+    return out.withColumnRenamed("group", by)
 
 
 def whitening(svd: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
@@ -148,10 +166,48 @@ def apply_matrix(df: DataFrame, by: str, col: str, matrices: DataFrame, matrix_c
     return with_group_values(df, m, by).withColumn(out, matvec("_m", col, F.col("_d"))).drop("_m", "_d", "_piece")
 
 
-def ica_moment_sums(z: DataFrame, by: str, v: DataFrame) -> DataFrame:
-    """Per group: samples, d and the means over its rows of g(y) z^T (d x d) and of g'(y) (d), with y = V z."""
-    y = apply_matrix(z, by, "z", v, "V", "y").withColumn("_g", gaussian_g("y"))
-    sums = group_sums(y, by, F.concat(outer_product("_g", "z"), gaussian_g_prime("y")))
+def reading_blocks(z: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """Vectors ``z`` in blocks of up to ``BLOCK`` values of ``seq``: ``by``, ``block``, ``d`` and ``values`` (one after another).
+
+    The blocks are checkpointed where (``by``, ``block``) puts them, and Spark knows it: a later join with
+    something else per block moves only that.  Returns the blocks, and a table of just ``by`` and ``block``.
+    """
+    spark = z.sparkSession
+    work_dir(spark)
+    dealt = z.withColumn("block", F.floor(F.col("seq") / BLOCK)).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), by, "block")
+    blocks = dealt.groupBy(by, "block").agg(F.max(F.size("z")).alias("d"), F.flatten(F.collect_list("z")).alias("values"))
+    # Adaptive plans do not tell how their result is partitioned.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        blocks = blocks.sortWithinPartitions(by, "block").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return blocks, blocks.select(by, "block").checkpoint()
+
+
+def _moments(batches):
+    for batch in batches:
+        found = []
+        for d, v, values in zip(batch.column("d").to_pylist(), batch.column("V"), batch.column("values")):
+            z = values.values.to_numpy().reshape(-1, d)
+            y = z @ v.values.to_numpy().reshape(d, d).T
+            bell = np.exp(-y * y / 2)
+            found.append((len(z), np.concatenate([((y * bell).T @ z).ravel(), ((1 - y * y) * bell).sum(0)])))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.float64()))],
+            ["group", "n", "sums"])
+
+
+def ica_moment_sums(readings: tuple[DataFrame, DataFrame], by: str, v: DataFrame) -> DataFrame:
+    """Per group: samples, d and the means over its rows of g(y) z^T (d x d) and of g'(y) (d), with y = V z.
+
+    ``readings`` come from ``reading_blocks``; they stay where they are, and the matrices travel to them.
+    """
+    blocks, places = readings
+    placed = places.join(v.select(by, "V"), by)
+    both = blocks.join(placed, [by, "block"]).select(F.col(by).cast("bigint").alias("group"), "d", "V", "values")
+    sums = _added(both.mapInArrow(_moments, "group bigint, n bigint, sums array<double>"), by)
     means = F.transform("total", lambda s: s / F.col("samples"))
     # d * d + d sums lie between the squares of d and d + 1.
     sized = sums.select(by, "samples", F.floor(F.sqrt(F.size("total"))).cast("int").alias("d"), means.alias("_means"))
@@ -194,9 +250,9 @@ def _update_batches(tol):
     return run
 
 
-def fastica_round(z: DataFrame, by: str, state: DataFrame, tol: float) -> DataFrame:
+def fastica_round(readings: tuple[DataFrame, DataFrame], by: str, state: DataFrame, tol: float) -> DataFrame:
     """Moments for every active group, then its new V, lim and converged flag."""
-    moments = ica_moment_sums(z, by, state)
+    moments = ica_moment_sums(readings, by, state)
     staged = moments.join(state.select(by, "V"), by).select(
         F.col(by).alias("group"), "d", "gz_mean", "gp_mean", "V"
     )

@@ -229,8 +229,7 @@ def sensor_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """sum_i x[i + k] y[i] per recording for lags -3..3 (x, y: channels 0 and 1).
 
-    Positions are equi-joined at an offset of k; both sides shuffle on
-    (recording, position), so a long recording spreads over many tasks.
+    Recordings are cut into pieces, so a long one spreads over many tasks.
     """
     clean = stable_clean(spark, data_dir).where(F.size("channels") >= 2)
     placed = positions(clean.select("recording_id", "seq", "channels")).select(
@@ -244,11 +243,7 @@ def decomposed(clean: DataFrame) -> DataFrame:
     """Per recording with more samples than channels: samples, d, mean, singular values s and right vectors vt."""
     means = channel_means(clean)
     centred = D.centre(clean, "recording_id", "channels", means)
-    gram = D.group_gram(centred, "recording_id", "centred")
-    svd = D.group_svd(gram.where(F.col("samples") > F.col("d")), "recording_id")
-    return D.measured_values(centred, "recording_id", "centred", svd).join(
-        means.select("recording_id", "mean"), "recording_id"
-    )
+    return D.group_svd(centred, "recording_id", "centred").join(means.select("recording_id", "mean"), "recording_id")
 
 
 def sensor_svd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +332,7 @@ def sensor_ica_moments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.col("d") * F.col("d") - 1),
                     lambda k: F.when(F.floor(k / F.col("d")) == k % F.col("d"), 1.0).otherwise(0.0)).alias("V"),
     )
-    moments = D.ica_moment_sums(z, "recording_id", identity)
+    moments = D.ica_moment_sums(D.reading_blocks(z, "recording_id"), "recording_id", identity)
     update = F.transform(
         F.sequence(F.lit(0), F.col("d") * F.col("d") - 1),
         lambda k: F.get(F.col("gz_mean"), k)
@@ -381,11 +376,13 @@ def fast_ica(z: DataFrame, white: DataFrame, run_dir: str) -> tuple[DataFrame, D
         _initial_state(white).withColumns(
             {"lim": F.lit(None).cast("double"), "converged": F.lit(False)}
         ).write.mode("overwrite").parquet(state_path(0))
+    readings = None
     for r in range(start + 1, ICA_MAX_ROUNDS + 1):
         active = spark.read.parquet(state_path(r - 1)).where(~F.col("converged"))
         if active.limit(1).count() == 0:
             break
-        updated = D.fastica_round(z, "recording_id", active.select("recording_id", "d", "V"), ICA_TOL)
+        readings = readings or D.reading_blocks(z, "recording_id")
+        updated = D.fastica_round(readings, "recording_id", active.select("recording_id", "d", "V"), ICA_TOL)
         updated.write.mode("overwrite").parquet(state_path(r))
     history = spark.read.parquet(run_dir)
     rounds = history.where(F.col("round") >= 1)

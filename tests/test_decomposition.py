@@ -94,11 +94,47 @@ def test_fast_ica_rounds_and_sources(spark, sf01):
             assert kurt(s) >= kurt(zz) - 0.05
 
 
-def test_gram_svd_of_known_matrix():
-    x = np.array([[2.0, 0.0], [0.0, 1.0], [-2.0, 0.0], [0.0, -1.0]])
-    s, vt = D.svd_from_gram(x.T @ x)
-    assert np.allclose(s, [np.sqrt(8.0), np.sqrt(2.0)])
-    assert np.allclose(vt, [[1.0, 0.0], [0.0, 1.0]])
+def test_svd_of_known_matrices(spark):
+    """A hand case, groups over many batches, too few rows, and channels that nearly repeat each other, against NumPy."""
+    draw = np.random.default_rng(8)
+    near = draw.standard_normal((3000, 2))
+    data = {1: np.array([[2.0, 0.0], [0.0, 1.0], [-2.0, 0.0], [0.0, -1.0]]), 2: np.column_stack([near, near[:, 0] + 1e-11 * near[:, 1]]),
+            3: draw.standard_normal((5000, 7)) * 10.0 ** np.arange(-6, 1), 4: np.ones((2, 2)), 5: np.zeros((9, 2))}
+    rows = [(g, v) for g, x in data.items() for v in x.tolist()]
+    table = spark.createDataFrame(rows, "g long, x array<double>").repartition(9)
+    found = {r.g: r for r in D.group_svd(table, "g", "x").collect()}
+    assert set(found) == {1, 2, 3, 5}
+    for g, r in found.items():
+        s = np.linalg.svd(data[g], compute_uv=False)
+        # Rounding errors are in proportion to the largest value; squares would lose half of the digits.
+        assert (r.samples, r.d) == data[g].shape and np.allclose(r.s, s, rtol=1e-6, atol=1e-14 * s[0])
+    assert np.allclose(found[1].s, [np.sqrt(8.0), np.sqrt(2.0)]) and np.allclose(found[1].vt, [1.0, 0.0, 0.0, 1.0])
+
+
+def test_a_round_of_separation_moves_no_readings(spark, monkeypatch):
+    """Moments equal NumPy's, and the only exchanges carry matrices."""
+    monkeypatch.setattr(D, "BLOCK", 100)
+    draw = np.random.default_rng(9)
+    z, v = {1: draw.standard_normal((1000, 3)), 2: draw.standard_normal((40, 2))}, {1: D.initial_rotation(3), 2: D.initial_rotation(2)}
+    rows = spark.createDataFrame([(g, i, x) for g, m in z.items() for i, x in enumerate(m.tolist())], "g long, seq long, z array<double>")
+    state = spark.createDataFrame([(g, m.ravel().tolist()) for g, m in v.items()], "g long, V array<double>")
+    readings = D.reading_blocks(rows, "g")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moments = D.ica_moment_sums(readings, "g", state)
+        found = {r.g: r for r in moments.collect()}
+        plan = moments._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The first join reads the stored values on its left side.
+    assert "Exchange" not in plan.split("SortMergeJoin", 1)[1].split("values", 1)[0]
+    for g, m in z.items():
+        y = m @ v[g].T
+        bell = np.exp(-y ** 2 / 2)
+        assert found[g].samples == len(m)
+        assert np.allclose(found[g].gz_mean, ((y * bell).T @ m / len(m)).ravel())
+        assert np.allclose(found[g].gp_mean, ((1 - y ** 2) * bell).mean(0))
 
 
 def test_unmixing_maps_centred_channels_to_sources(spark, sf01, clean_by_recording):

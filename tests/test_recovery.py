@@ -55,7 +55,7 @@ def test_repeated_channels_show_as_zero(spark):
     rows = [(1, i, [a, b, a]) for i, (a, b, _) in enumerate(x.tolist())] + [(2, i, v) for i, v in enumerate(x.tolist())]
     data = spark.createDataFrame(rows, "g long, seq long, x array<double>")
     centred = D.centre(data, "g", "x", D.group_means(data, "g", "x"))
-    svd = D.measured_values(centred, "g", "centred", D.group_svd(D.group_gram(centred, "g", "centred"), "g"))
+    svd = D.group_svd(centred, "g", "centred")
     assert [r.g for r in D.whitening(svd).collect()] == [2]
     values = svd.where("g = 2").first().s
     assert np.allclose(values, np.linalg.svd(x - x.mean(0), compute_uv=False))
