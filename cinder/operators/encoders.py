@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinder.operators.ordering import row_index
+from cinder.operators.ordering import sorted_index
 
 # Most levels a code book keeps on the driver; beyond this a category column
-# is an identifier, not a category.
+# is an identifier, not a category, and with_label_codes numbers it in Spark.
 MAX_LEVELS = 100_000
 
 
@@ -29,7 +29,7 @@ class LabelCodes:
     def fit(cls, df: DataFrame, column: str) -> "LabelCodes":
         rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_LEVELS + 1).collect()
         if len(rows) > MAX_LEVELS:
-            raise ValueError(f"{column} has more than {MAX_LEVELS} distinct values")
+            raise ValueError(f"{column} has more than {MAX_LEVELS} distinct values; with_label_codes numbers any number")
         return cls(column, tuple(sorted(r[0] for r in rows)))
 
     @property
@@ -55,13 +55,12 @@ class LabelCodes:
 
 
 def with_label_codes(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Add the codes of a text column with any number of levels, null for null.
+    """Add the codes of a column of any sortable type with any number of levels, null for null.
 
-    The distinct values are numbered in Spark, in buckets of equal first bytes, and joined to the rows.
+    The distinct values are sorted and numbered in Spark, over ranges of about equal size, and joined to the rows.
     """
     levels = df.select(column).where(F.col(column).isNotNull()).distinct()
-    first_bytes = F.substring(F.hex(column), 1, 8)
-    codes = row_index(levels, [column], bucket=first_bytes, out=out).withColumn(out, F.col(out).cast("int"))
+    codes = sorted_index(levels, [column], out).withColumn(out, F.col(out).cast("int"))
     return df.join(codes, column, "left")
 
 

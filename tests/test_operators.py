@@ -28,6 +28,24 @@ def test_label_codes_sorted_levels(spark):
     assert got == [2, 2, 2, 1, 1, 0]
 
 
+def test_codes_of_numbers_and_of_values_that_start_alike(spark):
+    numbers = spark.createDataFrame([(v,) for v in (16, 10, -3, 10, 2**40, None)], "v long")
+    assert {r.v: r.code for r in with_label_codes(numbers, "v", "code").collect()} == {-3: 0, 10: 1, 16: 2, 2**40: 3, None: None}
+    pages = spark.range(200_000).select(F.concat(F.lit("https://www.example.org/page/"), F.lpad("id", 7, "0")).alias("v"), "id")
+    assert with_label_codes(pages, "v", "code").where("code = id").count() == 200_000
+    # Ranges hold about equal shares, although all values start alike.
+    sizes = [r["count"] for r in pages.repartitionByRange(8, "v").groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * min(sizes)
+
+
+def test_confusion_matrix_of_text_labels(spark):
+    rows = spark.createDataFrame([("cat", "dog"), ("cat", "cat"), ("dog", "dog"), ("dog", "dog"), ("eel", None)], "a string, p string")
+    cells = {(r.actual, r.predicted): r.rows for r in metrics.confusion_matrix(rows, "a", "p", None).collect()}
+    assert cells == {(a, p): {("cat", "dog"): 1, ("cat", "cat"): 1, ("dog", "dog"): 2}.get((a, p), 0)
+                     for a in ("cat", "dog", "eel") for p in ("cat", "dog", "eel")}
+    assert metrics.confusion_matrix(rows, "a", "p", ("cat", "ox")).count() == 4
+
+
 def test_unseen_level_is_an_error(spark):
     codes = LabelCodes("v", ("a", "b"))
     df = spark.createDataFrame([("z",)], "v string")
