@@ -22,6 +22,7 @@ from __future__ import annotations
 import copy
 import json
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -146,7 +147,7 @@ class _ShardModel:
                 "eval_loss": list(loss), "eval_correct": list(right)}
 
 
-def _row_samples(batches, shape: tuple, epoch: int):
+def row_samples(batches, shape: tuple, epoch: int):
     """Samples stored one per row, in the order they come."""
     for pdf in batches:
         if len(pdf):
@@ -154,7 +155,7 @@ def _row_samples(batches, shape: tuple, epoch: int):
                    pdf["fold"].to_numpy(), pdf["_train"].to_numpy(dtype=bool), pdf["_group"].to_numpy())
 
 
-def _window_samples(batches, shape: tuple, epoch: int):
+def window_samples(batches, shape: tuple, epoch: int):
     """Samples cut from stored series: every run of values as long as the network's input, with the value after it.
 
     A shard's series fit in memory, windows are copied out of them some thousand at a time.
@@ -177,12 +178,12 @@ def _window_samples(batches, shape: tuple, epoch: int):
         yield shard, x, values[first[some] + length], fold[row[some]], train[row[some]], group[row[some]]
 
 
-def _shard_trainer(specs: dict, weights_b, epoch: int, windows: bool):
+def _shard_trainer(specs: dict, weights_b, epoch: int, samples: Callable):
     """Task function: train all models on one pass over a shard, one output row per model."""
 
     def run(batches):
         models, shape = [], next(iter(specs.values())).build().input_shape
-        for shard, x, y, fold, train, group in (_window_samples if windows else _row_samples)(batches, shape, epoch):
+        for shard, x, y, fold, train, group in samples(batches, shape, epoch):
             if not models:
                 models = [_ShardModel(spec, weights_b.value[mid], epoch, shard) for mid, spec in specs.items()]
             for model in models:
@@ -248,20 +249,21 @@ class Trainer:
     """Train several models over one frame with per-epoch checkpoints.
 
     The frame has ``key``, ``x`` and ``y``; ``fold``, ``_train`` (default: true) and ``_group`` (the
-    evaluation group, default: none) are optional.  With ``windows`` set, ``x`` is a piece of a series,
-    from which tasks cut their samples, and ``y`` is not needed.  With a ``shard`` column, rows go to the
-    shard it names, otherwise their keys decide.
+    evaluation group, default: none) are optional.  ``samples`` turns a shard's stored rows into training
+    samples inside the task: ``row_samples`` takes them as they are, ``window_samples`` cuts them from pieces
+    of series and needs no ``y``.  With a ``shard`` column, rows go to the shard it names, otherwise their
+    keys decide.
     """
 
     def __init__(self, spark: SparkSession, specs: list[ModelSpec], store_path: str, shards: int,
-                 seed: int = 42, syncs_per_epoch: int = 1, eval_names: dict | None = None, windows: bool = False):
+                 seed: int = 42, syncs_per_epoch: int = 1, eval_names: dict | None = None, samples: Callable = row_samples):
         self.spark = spark
         self.specs = {s.model_id: s for s in specs}
         self.store_path = store_path
         self.shards = shards
         self.seed = seed
         self.syncs = max(1, syncs_per_epoch)
-        self.windows = windows
+        self.samples = samples
         self.history: list[dict] = []
         self.epoch = 0
         self.weights: dict[int, tuple] = {}
@@ -340,9 +342,9 @@ class Trainer:
         sc = self.spark.sparkContext
         weights = sc.broadcast({mid: self.weights[mid] for mid in active})
         readers = min(len(active), max(1, sc.defaultParallelism // self.shards))
-        samples = rows.select("x", "y", "fold", "_train", "_group", F.spark_partition_id().alias("_shard"))
+        stored = rows.select("x", "y", "fold", "_train", "_group", F.spark_partition_id().alias("_shard"))
         try:
-            results = [samples.mapInPandas(_shard_trainer({mid: self.specs[mid] for mid in active[i::readers]}, weights, epoch, self.windows),
+            results = [stored.mapInPandas(_shard_trainer({mid: self.specs[mid] for mid in active[i::readers]}, weights, epoch, self.samples),
                                            TRAIN_OUTPUT) for i in range(readers)]
             found = _arrow_rows(averaged(reduce(DataFrame.union, results), self.shards))
         finally:

@@ -114,7 +114,7 @@ def test_windows_are_cut_in_the_task(spark, sf001):
 
     pieces = price_models.training_pieces(prices.concat_series(spark, sf001)).toPandas()
     pieces = pieces.assign(_shard=3, fold=-1, _train=True, _group=0)
-    samples = list(T._window_samples(iter([pieces.iloc[:5], pieces.iloc[5:]]), (60, 1), 1))
+    samples = list(T.window_samples(iter([pieces.iloc[:5], pieces.iloc[5:]]), (60, 1), 1))
     x, y = (np.concatenate([s[i] for s in samples]) for i in (1, 2))
     listed = prices.price_lookback_windows(spark, sf001).toPandas()
     want = sorted([*w, t] for w, t in zip(listed["window"], listed["target"]))
