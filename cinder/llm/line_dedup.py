@@ -1,13 +1,14 @@
 """Runs of lines that occur more than once, found by prefix doubling over line ids.
 
 A repeated run counts if it has enough lines, or enough words: long single lines and short passages
-go, short common lines stay.
-
-Every line of every document starts a suffix: the lines from there to the document's end.  Suffixes
-are sorted by their first line, then by more and more of their first lines; each round ranks pairs of
-the ranks before it.  Suffixes that are equal so far form an interval, and all but the first of an
-interval start a repeated run.  Sorting deeper than ``min_lines`` would change no decision, since a
-longer run is a chain of overlapping shorter ones; joined, they give the maximal runs.
+go, short common lines stay.  Lines without a letter or digit, such as blank ones and closing braces,
+are passed over: they never make a run, and go only where they lie inside of one.
+
+Every other line of every document starts a suffix: the lines from there to the document's end.
+Suffixes are sorted by their first line, then by more and more of their first lines; each round ranks
+pairs of the ranks before it.  Suffixes that are equal so far form an interval, and all but the first
+of an interval start a repeated run.  Sorting deeper than ``min_lines`` would change no decision, since
+a longer run is a chain of overlapping shorter ones; joined, they give the maximal runs.
 """
 
 from __future__ import annotations
@@ -24,53 +25,59 @@ from cinder.sources.tables import read_table
 MIN_LINES, MIN_WORDS = 3, 8
 # Scripts without spaces between words; two of their characters count as a word.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[^\s{_UNSPACED}]++)"
+_WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]][^\s{_UNSPACED}]*+)"
 
 
 def _n_words(line: Column, most: int) -> Column:
     """The line's words, counted up to ``most``: long lines need not be read to their end."""
-    return F.regexp_count(F.regexp_extract(line, rf"^(?:\s*+{_WORD}){{0,{most}}}+", 0), F.lit(_WORD))
+    return F.regexp_count(F.regexp_extract(line, rf"^(?:[^\p{{L}}\p{{N}}]*+{_WORD}){{0,{most}}}+", 0), F.lit(_WORD))
 
 
 def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
     """Suffixes whose ``keys`` occur more than once, with a rank in the order of the keys.
 
-    ``copy`` tells all but the first of equal ones.  Ranks are given to distinct keys after a
-    range-partitioned sort, so they need no single task.
+    ``copy`` tells all but the first of equal ones, ``first`` is the first line of the copied run that
+    the first one does not hold itself.  Ranks are given to distinct keys after a range-partitioned
+    sort, so they need no single task.
     """
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "line", "last")
     repeated = suffixes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("origin")).where("n > 1").orderBy(*keys)
     ranks = stored(repeated.select(*keys, "origin", F.monotonically_increasing_id().alias("next_rank")), "line-ranks")
+    own = F.when(F.col("doc_id") == F.col("origin.doc_id"), F.greatest("line", F.col("origin.last") + 1)).otherwise(F.col("line"))
     return stored(suffixes.join(ranks, list(keys)).select(
-        "doc_id", "line", "own_words", "words", F.col("next_rank").alias("rank"), (place > F.col("origin")).alias("copy")), "line-suffixes")
+        "doc_id", "place", "line", "last", "own_words", "words", F.col("next_rank").alias("rank"), (place > F.col("origin")).alias("copy"),
+        own.alias("first")), "line-suffixes")
 
 
 def repeated_runs(documents: DataFrame, min_lines: int | None = None, min_words: int | None = None) -> DataFrame:
     """Maximal runs of lines that are covered by earlier copies: ``doc_id``, ``first`` and ``last`` line.
 
-    Lines count from 0.  Copies are ordered by doc_id, then by line; the first stays.  A copied run
-    counts if it has ``min_lines`` lines, or fewer with ``min_words`` words in all.  These are three and
-    eight by default; if only ``min_lines`` is given, words do not matter.
+    Lines count from 0.  Copies are ordered by doc_id, then by line; the first stays, also where a later
+    one overlaps it.  A copied run counts if it has ``min_lines`` lines with words, or fewer with
+    ``min_words`` words in all.  These are three and eight by default; if only ``min_lines`` is given,
+    the number of words does not matter.
     """
     if min_lines is None:
         min_lines, min_words = MIN_LINES, MIN_WORDS if min_words is None else min_words
-    lines = documents.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.struct(
-        F.xxhash64(x).alias("id"), (F.lit(0) if min_words is None else _n_words(x, min_words)).alias("n")))).alias("line", "of"))
-    suffixes = _ranked(lines.select("doc_id", "line", "of.id", F.col("of.n").alias("own_words"), F.col("of.n").alias("words")), "id")
-    depth, copies = 1, []
+    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+        i.alias("line"), F.xxhash64(x).alias("id"), _n_words(x, min_words or 1).alias("n")))
+    worded = documents.select("doc_id", F.posexplode(F.filter(lines, lambda x: x["n"] > 0)).alias("place", "of"))
+    suffixes = stored(worded.select("doc_id", "place", "of.line", F.col("of.line").alias("last"), "of.id", F.col("of.n").alias("own_words"),
+                                    F.col("of.n").alias("words")), "lines")
+    suffixes, depth, copies = _ranked(suffixes, "id"), 1, []
     while depth < min_lines:
         step = min(depth, min_lines - depth)
         if min_words is not None:
             # Shorter runs may count too, so none of their lengths is skipped.
             step = 1
-            copies.append(suffixes.where(F.col("copy") & (F.col("words") >= min_words)).withColumn("last", F.col("line") + depth - 1))
-        ahead = Window.partitionBy("doc_id").orderBy("line").rangeBetween(step, step)
-        pairs = suffixes.withColumn("next", F.first(F.struct("rank", "words")).over(ahead)).where("next is not null")
-        pairs = pairs.select("doc_id", "line", "own_words", (F.col("own_words") + F.col("next.words")).alias("words"),
-                             "rank", F.col("next.rank").alias("after"))
+            copies.append(suffixes.where(F.col("copy") & (F.col("words") >= min_words)))
+        ahead = Window.partitionBy("doc_id").orderBy("place").rangeBetween(step, step)
+        pairs = suffixes.withColumn("next", F.first(F.struct("rank", "words", "last")).over(ahead)).where("next is not null")
+        pairs = pairs.select("doc_id", "place", "line", F.col("next.last").alias("last"), "own_words",
+                             (F.col("own_words") + F.col("next.words")).alias("words"), "rank", F.col("next.rank").alias("after"))
         suffixes, depth = _ranked(stored(pairs, "line-pairs"), "rank", "after"), depth + step
-    copies.append(suffixes.where("copy").withColumn("last", F.col("line") + min_lines - 1))
-    starts = reduce(DataFrame.unionByName, [c.select("doc_id", "line", "last") for c in copies])
+    copies.append(suffixes.where("copy"))
+    starts = reduce(DataFrame.unionByName, [c.select("doc_id", F.col("first").alias("line"), "last") for c in copies])
     ordered = Window.partitionBy("doc_id").orderBy("line")
     reached = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     starts = starts.withColumn("opens", F.coalesce(F.col("line") > reached + 1, F.lit(True)).cast("int"))

@@ -67,22 +67,37 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def _line_dedup(texts, n, words=float("inf")):
-    seen, kept = set(), {}
+    """Every run of up to ``n`` lines with words, one after another; lines of the first copy stay."""
+    seen, kept = {}, {}
     for i, text in sorted(texts.items()):
         if text is None:
             kept[i] = (0, 0, None)
             continue
         lines, hit = text.split("\n"), set()
+        count = [sum(any(c.isalnum() for c in w) for w in WORD.findall(x)) for x in lines]
+        full = [k for k, c in enumerate(count) if c]
         for size in range(1, n + 1):
-            for k in range(len(lines) - size + 1):
-                run = tuple(lines[k:k + size])
-                if run in seen and (size == n or sum(len(WORD.findall(x)) for x in run) >= words):
-                    hit.update(range(k, k + size))
-                seen.add(run)
+            for places in zip(*(full[k:] for k in range(size))):
+                run = tuple(lines[k] for k in places)
+                doc, last = seen.setdefault(run, (i, places[-1]))
+                if (doc, last) != (i, places[-1]) and (size == n or sum(count[k] for k in places) >= words):
+                    hit.update(range(places[0] if doc < i else max(places[0], last + 1), places[-1] + 1))
         kept[i] = (len(lines), len(hit), "\n".join(x for k, x in enumerate(lines) if k not in hit))
     return kept
 
 
+def test_blank_lines_braces_and_first_copies_stay(spark):
+    """Made-up texts: layout is no repeated text, and overlapping copies leave the first one whole."""
+    texts = ["gamma\n\n\n\ndelta", "if a {\n}\n}\n}\n", "while b {\n}\n}\n}\n", "x\nx\nx\nx\nend", "one\n\ntwo\nthree\n\nfour",
+             "zero\none\ntwo\n\n\nthree\n\nfive", "\n".join(f"row {k % 7}" for k in range(5000))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.c.n_lines, r.c.n_removed, r.text) for r in line_dedup.without_repeated_lines(rows, "c").collect()}
+    assert found == _line_dedup(dict(enumerate(texts)), 3, 8)
+    assert [found[k][2] for k in range(6)] == [*texts[:3], "x\nx\nx\nend", texts[4], "zero\n\nfive"]
+    # All rows after the first seven are copies; the last two of those begin runs first seen there.
+    assert found[6][2].split("\n")[:7] == texts[6].split("\n")[:7] and found[6][1] > 4980
+
+
 def test_line_runs_match_brute_force(spark, documents):
     texts = {r.doc_id: r.text for r in documents.collect()}
     for n in (1, 2, 3, 5):
