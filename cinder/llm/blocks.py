@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinder.llm.scratch import stored
+
 
 def spread(rows: DataFrame, key: str, item: str, weight: Column, limit: int) -> DataFrame:
     """For each row of a group of two or more, its part and the blocks it belongs to.
@@ -21,7 +23,8 @@ def spread(rows: DataFrame, key: str, item: str, weight: Column, limit: int) ->
     Returns ``item``, ``part`` and ``blocks``; a part holds rows of about ``limit`` total weight.
     A block's number is odd if it compares a part with itself.
     """
-    totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight")).where("_n > 1")
+    # Written first, so that the join below can split a common key.
+    totals = stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight")).where("_n > 1"), "groups")
     parts = F.ceil(F.greatest(F.col("_weight"), F.lit(1)) / F.lit(limit)).cast("int")
     own = F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")
     return (

@@ -13,8 +13,9 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has two integer columns ``a`` and ``b``.  Each round points every node's larger
     neighbours, then its smaller ones, to the smallest neighbour.  A node with very many links is
-    never gathered: minima are pre-aggregated, and the joins can split a hot node.  Every round is
-    written to the shared work folder.
+    never gathered: minima are pre-aggregated and written first, since Spark splits a hot node in a join
+    only if its rows have not been grouped in the same stage.  Every round is written to the shared
+    work folder.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges, before = stored(edges, "links"), None
@@ -28,11 +29,11 @@ def components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    nearest = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "nearest")
     return both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    nearest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    nearest = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "nearest")
     moved = edges.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return nearest.select("u", F.col("m").alias("v")).unionByName(moved).distinct()

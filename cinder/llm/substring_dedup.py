@@ -164,7 +164,8 @@ def repeated_passages(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     marks = prints.select("doc_id", "digest", "marks").join(
         first, (prints.digest == first.digest) & (prints.doc_id == first.same_as), "left_semi").select(
         "doc_id", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("mark")
+    # Grouped sides are written first, so that the joins with them can split a common mark or window.
+    shared = stored(marks.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("mark"), "marks")
     wanted = marks.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("shared"))
     suspects = stored(texts.join(wanted, "doc_id"), "suspects")
 
@@ -172,7 +173,7 @@ def repeated_passages(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         "doc_id", F.explode(F.arrays_zip("places", "keys")).alias("w")).select(
         "doc_id", F.col("w.places").alias("place"), F.col("w.keys").alias("key"))
     origins = windows.groupBy("key").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("b")).where("origin < b")
-    repeated = windows.join(origins.drop("b"), "key").groupBy("doc_id").agg(
+    repeated = windows.join(stored(origins.drop("b"), "origins"), "key").groupBy("doc_id").agg(
         F.collect_list(F.struct("origin", "place")).alias("windows"))
     passages = stored(suspects.select("doc_id", "text").join(repeated, "doc_id").mapInArrow(
         _passages, "origin bigint, doc_id bigint, start bigint, passage binary"), "passages")

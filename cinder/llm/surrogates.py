@@ -2,7 +2,8 @@
 
 A value's digits and letters are permuted with a secret key among all values of the same form: digits
 stay digits, vowels vowels, upper case upper case, each script its own, and a name keeps its title
-and the last letter of each word, which carry its gender.  Names are found after a title and replaced
+and the last letter of each word, which carry its gender where names are inflected.  Card and account
+numbers count if their check digits are right, and get new right ones.  Names are found after a title and replaced
 word by word, wherever the text has these words with a capital letter.  The permutation is one-to-one and leaves no value as it
 is, so different values never meet in one surrogate, and a value has the same surrogate everywhere.
 ``clashes`` checks that on the data.
@@ -36,6 +37,8 @@ _FOUND = re.compile("|".join([
     r"\+\d{1,3}(?P<phone>[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)",
     r"(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)",
     r"(?<!\d)(?P<number>\(?\d{3}\)?[ .-]\d{2,3}[ .-]\d{4})(?!\d)",
+    r"(?<![\d.,])0(?P<landline>\d{1,4}[ /-]\d{5,8})(?![\d.,]*\d)",
+    r"\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
     r"\bAKIA(?P<key>[0-9A-Z]{16})\b",
     r"\b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*[\"']?(?P<secret>[^\s\"']{6,})",
     # Words are joined by a space, a hyphen, an apostrophe or the dot of an initial.
@@ -48,9 +51,27 @@ _SIGN, _MARKS = re.compile(r"[\d@=:]"), ["AKIA", *_TITLES]
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
             "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _CLASS_OF = {c: group for group in _CLASSES for c in group}
+# Stand in for each other in a secret that has nothing else.
+_SIGNS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 _HEX = "0123456789abcdef"
 
 
+@functools.lru_cache(10_000)
+def _class_of(c: str) -> str:
+    """The lower-case letters that may replace ``c``: of a listed class, else its neighbours in Unicode of the same kind.
+
+    Empty for what is neither letter nor digit.
+    """
+    def kind(x: str) -> tuple:
+        return x.isalpha(), x.isnumeric(), x.upper() != x, len(x.upper()) == 1 and x.upper().lower() == x
+
+    c = c.lower()
+    if c in _CLASS_OF or len(c) > 1 or not c.isalnum():
+        return _CLASS_OF.get(c, "")
+    page = map(chr, range(ord(c) & ~127, (ord(c) & ~127) + 128))
+    return "".join(x for x in page if x.lower() == x and x not in _CLASS_OF and kind(x) == kind(c))
+
+
 def _scramble(key: bytes, form: str, size: int, value: int, back: bool = False) -> int:
     """A keyed permutation of ``range(size)``, or its inverse: a Feistel network, repeated until inside."""
     half = max(1, (size - 1).bit_length() + 1 >> 1)
@@ -83,13 +104,28 @@ def _check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def _valid_card(value: str) -> bool:
+    digits = re.sub(r"\D", "", value)
+    return _check_digit(digits[:-1]) == digits[-1]
+
+
+def _iban_check(country: str, account: str) -> str:
+    """The two digits that make an account number valid: ISO 7064, modulo 97."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
+def _valid_iban(value: str) -> bool:
+    plain = value.replace(" ", "")
+    return _iban_check(plain[:2], plain[4:]) == plain[2:4]
+
+
 def _replaced(key: bytes, kind: str, text: str, places: list[int], classes: list[str]) -> str:
     """``text`` with the characters at ``places`` permuted within their classes; case stays."""
     number, size = 0, 1
     for i, group in zip(places, classes):
         number, size = number * len(group) + group.index(text[i].lower()), size * len(group)
     chosen = set(places)
-    form = kind + "".join(f"<{_CLASSES.index(g) if g in _CLASSES else 'h'}>" for g in classes)
+    form = kind + "".join(f"<{_CLASSES.index(g) if g in _CLASSES else g[0]}>" for g in classes)
     form += "".join(c.lower() for i, c in enumerate(text) if i not in chosen and c.isalnum())
     number, out = _moved(key, form, size, number), list(text)
     for i, group in zip(reversed(places), reversed(classes)):
@@ -102,31 +138,39 @@ def _replaced(key: bytes, kind: str, text: str, places: list[int], classes: list
 def surrogate(key: bytes, kind: str, value: str) -> str:
     """The stand-in for ``value``: valid octets, a valid check digit, the same domain ending, and so on."""
     if kind == "ip":
+        # Octets of as many digits; zeros in front stay.
         bounds = {1: (0, 10), 2: (10, 90), 3: (100, 156)}
         parts, number, size = value.split("."), 0, 1
-        for part in parts:
-            low, n = bounds[len(str(int(part)))]
+        ranges = [bounds[len(str(int(part)))] for part in parts]
+        for part, (low, n) in zip(parts, ranges):
             number, size = number * n + int(part) - low, size * n
-        number, out = _moved(key, f"ip{[len(str(int(p))) for p in parts]}", size, number), []
-        for part in reversed(parts):
-            low, n = bounds[len(str(int(part)))]
+        number, out = _moved(key, f"ip{[(len(p), n) for p, (_, n) in zip(parts, ranges)]}", size, number), []
+        for part, (low, n) in zip(reversed(parts), reversed(ranges)):
             number, at = divmod(number, n)
-            out.append(str(at + low))
+            out.append(str(at + low).zfill(len(part)))
         return ".".join(reversed(out))
+    if kind == "iban":
+        places = [i for i, c in enumerate(value) if i > 3 and c != " "]
+        out = _replaced(key, f"iban{value[:2]}", "____" + value[4:], places, [_class_of(value[i]) for i in places])[4:]
+        return value[:2] + _iban_check(value[:2], out.replace(" ", "")) + out
     end = len(value)
     if kind == "email":
         end = value.rindex(".")
-    elif kind == "name":
+    elif kind == "name" and end > 1 and value[-1].lower() in _CLASS_OF:
         end -= 1
-    places = [i for i, c in enumerate(value[:end]) if c.lower() in _CLASS_OF]
+    places = [i for i, c in enumerate(value[:end]) if _class_of(c)]
+    if not places:
+        places = [i for i, c in enumerate(value[:end]) if c in _SIGNS]
+        return _replaced(key, kind, value, places, [_SIGNS] * len(places))
     if kind == "card":
-        digits = "".join(value[i] for i in places)
-        if _check_digit(digits[:-1]) == digits[-1]:
-            last = places.pop()
-            out = _replaced(key, "card", value[:last], places, [_CLASS_OF[value[i]] for i in places])
-            return out + _check_digit("".join(out[i] for i in places)) + value[last + 1:]
+        last = places.pop()
+        out = _replaced(key, "card", value[:last], places, [_class_of(value[i]) for i in places])
+        return out + _check_digit("".join(out[i] for i in places)) + value[last + 1:]
     hexadecimal = kind == "secret" and all(value[i].lower() in _HEX for i in places)
-    return _replaced(key, kind, value, places, [_HEX if hexadecimal else _CLASS_OF[value[i].lower()] for i in places])
+    return _replaced(key, kind, value, places, [_HEX if hexadecimal else _class_of(value[i]) for i in places])
+
+
+_VALID = {"card": _valid_card, "iban": _valid_iban}
 
 
 def _places(text: str) -> list[tuple[int, int, str]]:
@@ -135,7 +179,9 @@ def _places(text: str) -> list[tuple[int, int, str]]:
     for match in _FOUND.finditer(text):
         kind = match.lastgroup
         if kind != "name":
-            places.append((*match.span(kind), kind))
+            # Other long numbers, such as timestamps, stay.
+            if _VALID.get(kind, bool)(match[kind]):
+                places.append((*match.span(kind), kind))
             continue
         for word in _LETTERS.finditer(text, *match.span(kind)):
             if word[0] not in _PARTICLES:
@@ -197,11 +243,17 @@ def clashes(found: DataFrame) -> DataFrame:
 def document_surrogates(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """Every document with surrogates for its personal data; without a ``key``, a new one is drawn.
 
-    Raises ValueError, before any text is returned, if two values of the table share a surrogate.
+    Before any text is returned, the table is searched for values that share a surrogate; if there are
+    any, all surrogates are drawn again with a key derived from the first one.
     """
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    done = documents.select("doc_id", with_surrogates(F.col("text"), key or secrets.token_bytes(32)).alias("new"))
-    if clashes(done.select("new.found")).first():
-        raise ValueError("two values share a surrogate")
+    key = key or secrets.token_bytes(32)
+    for _ in range(10):
+        done = documents.select("doc_id", with_surrogates(F.col("text"), key).alias("new"))
+        if not clashes(done.select("new.found")).first():
+            break
+        key = hashlib.blake2b(key, digest_size=32).digest()
+    else:
+        raise RuntimeError("ten keys in a row gave two values one surrogate")
     return done.select("doc_id", F.size("new.found").alias("n_replaced"), "new.text",
                        F.transform("new.found", lambda f: f["kind"]).alias("kinds"))

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.llm.scratch import new_folder
+from cinder.llm.scratch import new_folder, stored
 from cinder.sources.tables import read_table
 
 # Uncompressed size at which an archive is closed, size of its dictionary, and of what that is built from.
@@ -71,7 +71,8 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
         {"digest": F.sha2("payload", 256), "n": F.octet_length("payload")})
     ids = digested.select("page_id", "digest", "n").where(F.col("n") >= REVISIT_BYTES)
     first = ids.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-    revisits = ids.join(first.where("refers_to < last"), "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    # Written first, so that the join can split a payload that very many pages have.
+    revisits = ids.join(stored(first.where("refers_to < last"), "payloads"), "digest").where("page_id > refers_to").select("page_id", "refers_to")
 
     def pack(batches):
         records, size = [], 0
