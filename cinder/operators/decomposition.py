@@ -199,19 +199,21 @@ def _moments(batches):
             ["group", "n", "sums"])
 
 
-def ica_moment_sums(readings: tuple[DataFrame, DataFrame], by: str, v: DataFrame) -> DataFrame:
+def ica_moment_sums(readings: tuple[DataFrame, DataFrame], by: str, v: DataFrame, run: str | None = None) -> DataFrame:
     """Per group: samples, d and the means over its rows of g(y) z^T (d x d) and of g'(y) (d), with y = V z.
 
     ``readings`` come from ``reading_blocks``; they stay where they are, and the matrices travel to them.
+    A group may have several matrices, told apart by the number ``run``, which then takes the place of ``by``.
     """
+    run = run or by
     blocks, places = readings
-    placed = places.join(v.select(by, "V"), by)
-    both = blocks.join(placed, [by, "block"]).select(F.col(by).cast("bigint").alias("group"), "d", "V", "values")
-    sums = _added(both.mapInArrow(_moments, "group bigint, n bigint, sums array<double>"), by)
+    placed = places.join(v.select(by, F.col(run).cast("bigint").alias("group"), "V"), by)
+    both = blocks.join(placed, [by, "block"]).select("group", "d", "V", "values")
+    sums = _added(both.mapInArrow(_moments, "group bigint, n bigint, sums array<double>"), run)
     means = F.transform("total", lambda s: s / F.col("samples"))
     # d * d + d sums lie between the squares of d and d + 1.
-    sized = sums.select(by, "samples", F.floor(F.sqrt(F.size("total"))).cast("int").alias("d"), means.alias("_means"))
-    return sized.select(by, "samples", "d", F.slice("_means", 1, F.col("d") * F.col("d")).alias("gz_mean"),
+    sized = sums.select(run, "samples", F.floor(F.sqrt(F.size("total"))).cast("int").alias("d"), means.alias("_means"))
+    return sized.select(run, "samples", "d", F.slice("_means", 1, F.col("d") * F.col("d")).alias("gz_mean"),
                         F.slice("_means", F.col("d") * F.col("d") + 1, F.col("d")).alias("gp_mean"))
 
 
@@ -250,13 +252,14 @@ def _update_batches(tol):
     return run
 
 
-def fastica_round(readings: tuple[DataFrame, DataFrame], by: str, state: DataFrame, tol: float) -> DataFrame:
+def fastica_round(readings: tuple[DataFrame, DataFrame], by: str, state: DataFrame, tol: float, run: str | None = None) -> DataFrame:
     """Moments for every active group, then its new V, lim and converged flag."""
-    moments = ica_moment_sums(readings, by, state)
-    staged = moments.join(state.select(by, "V"), by).select(
-        F.col(by).alias("group"), "d", "gz_mean", "gp_mean", "V"
+    run = run or by
+    moments = ica_moment_sums(readings, by, state, run)
+    staged = moments.join(state.select(run, "V"), run).select(
+        F.col(run).alias("group"), "d", "gz_mean", "gp_mean", "V"
     )
     out = staged.mapInPandas(
         _update_batches(tol), "group long, d int, V array<double>, lim double, converged boolean"
     )
-    return out.withColumnRenamed("group", by)
+    return out.withColumnRenamed("group", run)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cinder.functions.random import keyed_hash
 from cinder.operators import metrics
 from cinder.operators.ordering import hash_bucket, row_index
-from cinder.operators.splits import contiguous_folds
-from cinder.operators.store import digest, exists, file_signature, load_arrays, load_state, save_state
+from cinder.operators.splits import approx_split, contiguous_folds
+from cinder.operators.store import digest, exists, file_signature, load_arrays, load_state, save_arrays, save_state
 from cinder.operators.training import DenseLayers, ModelSpec, Trainer, held_out_scores, score, shard_count
 from cinder.plans import churn
 from cinder.session import work_dir
@@ -105,6 +105,56 @@ def churn_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "epoch int, train_loss double, test_loss double, test_accuracy double")
 
 
+def churn_campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the held-out leavers that a campaign reaches, contacting those most likely to leave first."""
+    scores = spark.read.parquet(f"{load_churn_model(spark, data_dir)['base']}/test_scores")
+    return metrics.campaign_gains(scores, "customer_id")
+
+
+def _fit_export(customers: DataFrame, store: str) -> dict:
+    """Encoders, scaler and network learnt from the clean customers of an export that are not ``is_test``."""
+    customers = customers.checkpoint()
+    fitted = churn.ChurnFeatures.fit(customers)
+    train = customers.where("not is_test").select(
+        F.col("customer_id").alias("key"), fitted.features().alias("x"), F.col("exited").cast("double").alias("y"))
+    rows, network = train.count(), DenseLayers(fitted.width, (100, 50))
+    theta = Trainer(customers.sparkSession, [ModelSpec(0, network, "adam", 0.001, BATCH, EPOCHS)], store, shard_count(rows, ROWS_PER_SHARD)).fit(train)[0]
+    return {"features": fitted, "network": network, "theta": theta, "rows": rows}
+
+
+def _serve(spark: SparkSession, store: str, name: str, model: dict) -> None:
+    """Put a model in service: weights, encoders and scaler in one complete version, or none of them."""
+    save_arrays(spark, f"{store}/in_service", {"theta": model["theta"]}, {"model": name, "features": model["features"].to_state()})
+
+
+def refresh_model(current: DataFrame, new: DataFrame, store: str) -> DataFrame:
+    """Retrain on a new customer export, and replace the model of the current one only if the new one is better.
+
+    Both are raw exports.  A customer's key decides whether it is held out, so nobody moves from one side to
+    the other between exports.  Both models are judged on the held-out customers of the new export whose
+    country and gender the current model knows.  ``store`` belongs to this pair of exports; its folder
+    ``in_service`` always holds a complete model, and a stopped run goes on from its last epoch.
+    """
+    spark = new.sparkSession
+    sides = [approx_split(churn.clean_customers_from(raw), "customer_id", churn.TEST_FRACTION, churn.SEED) for raw in (current, new)]
+    models = {"current": _fit_export(sides[0], f"{store}/current")}
+    if load_arrays(spark, f"{store}/in_service") is None:
+        _serve(spark, store, "current", models["current"])
+    models["new"] = _fit_export(sides[1], f"{store}/new")
+    known = models["current"]["features"]
+    test = sides[1].where("is_test").where(F.col("country").isin(*known.country.levels) & F.col("gender").isin(*known.gender.levels)).checkpoint()
+    found = []
+    for name, model in models.items():
+        scored = score(test.select("exited", model["features"].features().alias("x")), {0: (model["network"], model["theta"])}, keep=["exited"])
+        right = metrics.predicted_class(F.col("output")) == F.col("exited")
+        found.append((name, model["rows"], *scored.agg(
+            F.count(F.lit(1)), F.avg(metrics.clipped_log_loss_term(F.col("exited"), F.col("output"))), F.avg(right.cast("double"))).first()))
+    better = found[1][3] is not None and found[1][3] < found[0][3]
+    _serve(spark, store, *(("new", models["new"]) if better else ("current", models["current"])))
+    return spark.createDataFrame([(*row, (row[0] == "new") == better) for row in found],
+                                 "model string, trained_rows bigint, test_rows bigint, loss double, accuracy double, in_service boolean")
+
+
 def score_customers(model: dict, customers: DataFrame) -> DataFrame:
     """(customer_id, row_no, probability, predicted) for clean customer rows; unseen levels raise."""
     fitted = model["features"]

@@ -20,7 +20,8 @@ from cinder.functions.waves import evenly_spaced, sawtooth, sine, square
 from cinder.operators import decomposition as D
 from cinder.operators.correlate import cross_correlate
 from cinder.operators.ordering import row_index
-from cinder.operators.store import cached_table, digest, exists, file_signature
+from cinder.operators.spikes import repaired_spikes
+from cinder.operators.store import cached_table, derived_path, digest, exists, file_signature
 from cinder.session import work_dir
 from cinder.sources.tables import read_table, table_path
 
@@ -37,6 +38,8 @@ NOISE_SCALE = 0.2
 ICA_SEED = 101
 ICA_MAX_ROUNDS = 10
 ICA_TOL = 1e-3
+# Further random starts that show whether a component is stable.
+REPEATS = 5
 
 
 def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +242,18 @@ def sensor_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_correlate(placed, "recording_id", "x", "y", LAGS)
 
 
+def sensor_spike_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far outside their recording's usual range, replaced by values between their neighbours."""
+    clean = stable_clean(spark, data_dir).select("recording_id", "seq", "channels")
+    return repaired_spikes(clean, "recording_id").select("recording_id", "seq", "spike", "repaired")
+
+
+def write_spike_repair(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the clean readings with spikes repaired; separation can read them like the clean table."""
+    rows = repaired_spikes(stable_clean(spark, data_dir), "recording_id").where("repaired is not null")
+    rows.withColumn("channels", F.col("repaired")).select(*COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/readings_repaired")
+
+
 def decomposed(clean: DataFrame) -> DataFrame:
     """Per recording with more samples than channels: samples, d, mean, singular values s and right vectors vt."""
     means = channel_means(clean)
@@ -341,26 +356,24 @@ def sensor_ica_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.select("recording_id", "samples", "gz_mean", "gp_mean", update.alias("update"))
 
 
-def _initial_state(white: DataFrame) -> DataFrame:
+def _initial_state(white: DataFrame, seeds: list[int]) -> DataFrame:
+    """A random orthogonal V per recording and seed, told apart by ``run``."""
     def init(batches):
         for pdf in batches:
-            yield pd.DataFrame(
-                {
-                    "recording_id": pdf["recording_id"],
-                    "d": pdf["d"],
-                    "V": [D.initial_rotation(int(d), ICA_SEED).ravel().tolist() for d in pdf["d"]],
-                }
-            )
+            yield pdf.assign(V=[D.initial_rotation(int(d), int(seed)).ravel().tolist() for d, seed in zip(pdf["d"], pdf["seed"])])
 
-    return white.select("recording_id", "d").mapInPandas(init, "recording_id long, d int, V array<double>")
+    runs = white.select("recording_id", "d", F.explode(F.lit(seeds)).alias("seed"))
+    run = F.col("recording_id") if len(seeds) == 1 else F.xxhash64("recording_id", "seed")
+    return runs.mapInPandas(init, "recording_id long, d int, seed int, V array<double>").withColumn("run", run)
 
 
-def fast_ica(z: DataFrame, white: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
+def fast_ica(z: DataFrame, white: DataFrame, run_dir: str, seeds: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Run FastICA per recording of ``white``, resuming from the last finished round in ``run_dir``.
 
     Each round writes the state of every recording (V, lim, converged) to the
     run folder; the driver only loops and counts the recordings still
-    running.  Returns the round history and the final V per recording.
+    running.  Returns the round history and the final V per recording.  With several
+    ``seeds``, every recording is separated from as many random starts in the same rounds.
     """
     spark = z.sparkSession
 
@@ -373,7 +386,7 @@ def fast_ica(z: DataFrame, white: DataFrame, run_dir: str) -> tuple[DataFrame, D
             start = r
             break
     if start == 0:
-        _initial_state(white).withColumns(
+        _initial_state(white, seeds or [ICA_SEED]).withColumns(
             {"lim": F.lit(None).cast("double"), "converged": F.lit(False)}
         ).write.mode("overwrite").parquet(state_path(0))
     readings = None
@@ -382,15 +395,15 @@ def fast_ica(z: DataFrame, white: DataFrame, run_dir: str) -> tuple[DataFrame, D
         if active.limit(1).count() == 0:
             break
         readings = readings or D.reading_blocks(z, "recording_id")
-        updated = D.fastica_round(readings, "recording_id", active.select("recording_id", "d", "V"), ICA_TOL)
-        updated.write.mode("overwrite").parquet(state_path(r))
+        updated = D.fastica_round(readings, "recording_id", active, ICA_TOL, "run")
+        updated.join(active.select("run", "recording_id", "seed"), "run").write.mode("overwrite").parquet(state_path(r))
     history = spark.read.parquet(run_dir)
     rounds = history.where(F.col("round") >= 1)
-    last = Window.partitionBy("recording_id")
+    last = Window.partitionBy("run")
     final = (
         history.withColumn("_last", F.max("round").over(last))
         .where(F.col("round") == F.col("_last"))
-        .select("recording_id", "d", "V", "converged")
+        .select("recording_id", "seed", "d", "V", "converged")
     )
     return rounds, final
 
@@ -399,7 +412,7 @@ def run_fast_ica(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     """Round history, final V per recording and the whitened readings of the table, kept for later jobs."""
     z, white = whitened_tables(spark, data_dir)
     path = table_path(data_dir, TABLE)
-    run = digest(path, file_signature(spark, path), ICA_SEED, ICA_TOL)
+    run = digest(path, file_signature(spark, path), ICA_SEED, ICA_TOL, "runs")
     return *fast_ica(z, white, f"{work_dir(spark)}/fast_ica/{run}"), z
 
 
@@ -409,6 +422,35 @@ def sensor_fast_ica(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounds.select("recording_id", F.col("round").cast("int"), "lim", "converged")
 
 
+def component_matches(final: DataFrame, repeats: DataFrame) -> DataFrame:
+    """How well every component (row of V) of a separation returns in its repeats: mean and lowest match.
+
+    A match is the largest absolute product with a row of the repeat's V, which is the absolute correlation
+    of the two recovered signals.  Both tables have recording_id, d and V.
+    """
+    def match(batches):
+        for pdf in batches:
+            rows = []
+            for rec, d, v, other in zip(pdf["recording_id"], pdf["d"], pdf["V"], pdf["other"]):
+                products = np.abs(np.reshape(v, (d, d)) @ np.reshape(other, (d, d)).T).max(1)
+                rows += [(rec, k, x) for k, x in enumerate(products.tolist())]
+            yield pd.DataFrame(rows, columns=["recording_id", "component", "match"])
+
+    pairs = final.select("recording_id", "d", "V").join(repeats.select("recording_id", F.col("V").alias("other")), "recording_id")
+    return pairs.mapInPandas(match, "recording_id long, component int, match double").groupBy("recording_id", "component").agg(
+        F.avg("match").alias("mean_match"), F.min("match").alias("lowest_match"))
+
+
+def sensor_separation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recovered sources can be trusted: how well each returns from five other random starts."""
+    _, final, z = run_fast_ica(spark, data_dir)
+    _, white = whitened_tables(spark, data_dir)
+    seeds = [ICA_SEED + k for k in range(1, REPEATS + 1)]
+    _, repeats = fast_ica(z, white, derived_path(spark, "separation_repeats", [table_path(data_dir, TABLE)]), seeds)
+    return component_matches(final, repeats).join(white.select("recording_id", "samples"), "recording_id").select(
+        "recording_id", "component", "samples", "mean_match", "lowest_match")
+
+
 def sensor_source_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independent sources V z for every clean reading of a whitened recording."""
     _, final, z = run_fast_ica(spark, data_dir)

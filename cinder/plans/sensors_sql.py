@@ -128,3 +128,28 @@ SELECT a.recording_id, lags.lag, count(*) AS pairs, sum(b.x * a.y) AS value
 FROM placed a, lags JOIN placed b ON b.recording_id = a.recording_id AND b.position = a.position + lags.lag
 GROUP BY ALL
 """
+
+SENSOR_SPIKE_REPAIR = CLEAN + """,
+cells AS (SELECT recording_id, seq, unnest(channels) AS x, unnest(generate_series(1, len(channels))) AS i FROM clean),
+quartiles AS (
+  SELECT recording_id, i, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM cells GROUP BY ALL
+),
+flags AS (
+  SELECT recording_id, seq, bool_or(x < q1 - 3 * (q3 - q1) OR x > q3 + 3 * (q3 - q1)) AS spike
+  FROM cells JOIN quartiles USING (recording_id, i) GROUP BY ALL
+),
+good AS (SELECT recording_id, seq, channels, spike, CASE WHEN NOT spike THEN seq END AS good FROM clean JOIN flags USING (recording_id, seq)),
+around AS (
+  SELECT *, max(good) OVER (PARTITION BY recording_id ORDER BY seq) AS a,
+         min(good) OVER (PARTITION BY recording_id ORDER BY seq DESC) AS b
+  FROM good
+)
+SELECT o.recording_id, o.seq, o.spike,
+       CASE WHEN NOT o.spike THEN o.channels
+            WHEN a.seq IS NULL THEN b.channels
+            WHEN b.seq IS NULL THEN a.channels
+            ELSE list_transform(generate_series(1, len(o.channels)), lambda i:
+              a.channels[i] + (o.seq - a.seq) / (b.seq - a.seq) * (b.channels[i] - a.channels[i])) END AS repaired
+FROM around o
+LEFT JOIN clean a ON a.recording_id = o.recording_id AND a.seq = o.a
+LEFT JOIN clean b ON b.recording_id = o.recording_id AND b.seq = o.b"""

@@ -179,3 +179,14 @@ def test_rows_of_one_group_meet_its_values_in_many_pieces(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
         spark.conf.set("spark.sql.adaptive.enabled", before[1])
+
+
+def test_stable_components_return_from_other_starts(spark, sf01):
+    found = sensors.sensor_separation_stability(spark, sf01).collect()
+    _, white = sensors.whitened_tables(spark, sf01)
+    d = {r.recording_id: (r.d, r.samples) for r in white.collect()}
+    assert {(r.recording_id, r.component) for r in found} == {(k, i) for k, (n, _) in d.items() for i in range(n)}
+    for r in found:
+        n, samples = d[r.recording_id]
+        assert r.samples == samples and n ** -0.5 - 1e-6 <= r.lowest_match <= r.mean_match + 1e-12 <= 1 + 1e-6
+    assert max(r.lowest_match for r in found if r.samples >= 1000) > 0.99

@@ -16,6 +16,7 @@ CASES = {
     "sensor_add_noise": (sensors.sensor_add_noise, sensors_sql.SENSOR_ADD_NOISE),
     "sensor_time_axis": (sensors.sensor_time_axis, sensors_sql.SENSOR_TIME_AXIS),
     "sensor_cross_correlation": (sensors.sensor_cross_correlation, sensors_sql.SENSOR_CROSS_CORRELATION),
+    "sensor_spike_repair": (sensors.sensor_spike_repair, sensors_sql.SENSOR_SPIKE_REPAIR),
 }
 
 
