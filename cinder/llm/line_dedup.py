@@ -23,9 +23,11 @@ from cinder.sources.tables import read_table
 
 # A run counts from so many lines on, or from so many words.
 MIN_LINES, MIN_WORDS = 3, 8
-# Scripts without spaces between words; two of their characters count as a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]][^\s{_UNSPACED}]*+)"
+# Scripts without spaces between words; two of their characters count as a word.  Thai and Lao, Burmese, Khmer, then
+# Chinese characters and Japanese syllables: ranges, since looking up the script of every character is slow.
+_UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
+             r"\u2E80-\u2FDF\u3005-\u3007\u3040-\u312F\u3190-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}")
+_WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[\p{{L}}\p{{N}}][^\s{_UNSPACED}]*+)"
 
 
 def _n_words(line: Column, most: int) -> Column:
