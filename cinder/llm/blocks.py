@@ -14,27 +14,77 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinder.llm.components import components
 from cinder.llm.scratch import stored
 
 
+def _block(key: str, other: Column) -> Column:
+    """Number of the block in which a row's part meets another part of its group; odd if it is the same part."""
+    numbers = F.xxhash64(key, F.least("part", other), F.greatest("part", other))
+    return numbers.bitwiseAND(-2) + (F.col("part") == other).cast("int")
+
+
+def _n_parts(weight: Column, limit: int) -> Column:
+    return F.ceil(F.greatest(weight, F.lit(1)) / F.lit(limit)).cast("int")
+
+
+def _group_sizes(rows: DataFrame, key: str, weight: Column) -> DataFrame:
+    """Groups of two or more rows; written first, so that a join with them can split a common key."""
+    return stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight")).where("_n > 1"), "groups")
+
+
 def spread(rows: DataFrame, key: str, item: str, weight: Column, limit: int) -> DataFrame:
     """For each row of a group of two or more, its part and the blocks it belongs to.
 
     Returns ``item``, ``part`` and ``blocks``; a part holds rows of about ``limit`` total weight.
     A block's number is odd if it compares a part with itself.
     """
-    # Written first, so that the join below can split a common key.
-    totals = stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight")).where("_n > 1"), "groups")
-    parts = F.ceil(F.greatest(F.col("_weight"), F.lit(1)) / F.lit(limit)).cast("int")
-    own = F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")
     return (
-        rows.join(totals, key)
-        .withColumn("_parts", parts)
-        .withColumn("part", own)
-        .select(item, "part", F.transform(F.sequence(F.lit(0), F.col("_parts") - 1), lambda other: F.xxhash64(
-            key, F.least("part", other), F.greatest("part", other)).bitwiseAND(-2) + (F.col("part") == other).cast("int")
-        ).alias("blocks"))
+        rows.join(_group_sizes(rows, key, weight), key)
+        .withColumn("_parts", _n_parts(F.col("_weight"), limit))
+        .withColumn("part", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int"))
+        .select(item, "part", F.transform(
+            F.sequence(F.lit(0), F.col("_parts") - 1), lambda other: _block(key, other)).alias("blocks"))
+    )
+
+
+def connected(rows: DataFrame, key: str, item: str, weight: Column, limit: int,
+              compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of the links that ``compare`` finds among rows with a common key.
+
+    ``compare`` gets ``item``, ``part`` and ``blocks`` as ``spread`` returns them, and returns links ``a``, ``b``.
+    Every part is first compared with itself and with its group's first part.  In a family of similar
+    rows this connects nearly all, and each row is copied a few times only, however large the family is.
+    Then the rows outside of their group's largest component are compared with all others, so no
+    connection is lost.
+    """
+    sizes = _group_sizes(rows, key, weight)
+    parts = _n_parts(F.col("_weight"), limit)
+    first = rows.join(sizes, key).withColumn("_parts", parts).withColumn("part", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int"))
+    met = F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array(F.lit(0), F.col("part")))
+    found = components(compare(first.select(item, "part", F.transform(met, lambda other: _block(key, other)).alias("blocks"))))
+    large = sizes.where(parts > 2)
+    if large.isEmpty():
+        return found
+
+    # Two parts have met completely; only larger groups can have rows that did not.
+    members = stored(rows.withColumn("_own", weight.cast("bigint")).join(large.select(key), key).join(
+        found.withColumnRenamed("node", item), item, "left").select(
+        key, item, "_own", F.coalesce("component", item).alias("component")), "members")
+    by_component = members.groupBy(key, "component").agg(F.sum("_own").alias("_own"))
+    split = stored(by_component.groupBy(key).agg(
+        F.max(F.struct("_own", "component")).alias("_main"), F.sum("_own").alias("_all")).where("_all > _main._own"), "split-groups")
+    rest = F.col("component") != F.col("_main.component")
+    n_rest, n_main = _n_parts(F.col("_all") - F.col("_main._own"), limit), _n_parts(F.col("_main._own"), limit)
+    placed = (
+        members.join(split, key).withColumn("_rest", n_rest).withColumn("_parts", n_rest + n_main)
+        .withColumn("part", F.when(rest, F.pmod(F.xxhash64(item), F.col("_rest"))).otherwise(
+            F.col("_rest") + F.pmod(F.xxhash64(item), F.col("_parts") - F.col("_rest"))).cast("int"))
+        .select(item, "part", F.transform(
+            F.sequence(F.lit(0), F.when(rest, F.col("_parts")).otherwise(F.col("_rest")) - 1),
+            lambda other: _block(key, other)).alias("blocks"))
     )
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(compare(placed)))
 
 
 def on_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:

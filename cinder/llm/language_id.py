@@ -133,6 +133,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     idf = np.log((1 + n) / (1 + seen)) + 1
 
     def clusters(rows: pd.DataFrame) -> pd.DataFrame:
+        # The first centroid is the first text, so the order must not depend on which task was faster.
+        rows = rows.sort_values("text")
         vectors = np.vstack([_scaled(c, idf) for c, _ in _term_counts(pa.array(rows.text, pa.string()))])
         centroids = _cluster(vectors)
         floors = _floors(rows.text.tolist(), centroids, idf)

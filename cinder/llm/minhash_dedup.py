@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm import words
-from cinder.llm.blocks import Labels, on_blocks, spread, to_compare
+from cinder.llm.blocks import Labels, connected, on_blocks, to_compare
 from cinder.llm.components import components
 from cinder.llm.scratch import stored
 from cinder.sources.tables import read_table
@@ -138,23 +138,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = stored(texts.mapInArrow(
         _signatures, "doc_id bigint, n_shingles bigint, content binary, bands array<bigint>"), "signatures")
     first = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    distinct = signed.join(first, (signed.content == first.content) & (signed.doc_id == first.first_id), "left_semi")
+    distinct = stored(signed.join(
+        first, (signed.content == first.content) & (signed.doc_id == first.first_id), "left_semi"), "distinct")
 
-    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    near = spread(banded, "band", "doc_id", F.lit(1), BLOCK_DOCUMENTS)
-    compared = near.join(distinct.select("doc_id", "n_shingles", "bands"), "doc_id").select(
-        "doc_id", "part", "n_shingles", "bands", F.explode("blocks").alias("block"))
-    clusters = components(on_blocks(compared, _look_alike, "a bigint, b bigint"))
+    def look_alike(placed: DataFrame) -> DataFrame:
+        compared = placed.join(distinct.select("doc_id", "n_shingles", "bands"), "doc_id").select(
+            "doc_id", "part", "n_shingles", "bands", F.explode("blocks").alias("block"))
+        return on_blocks(compared, _look_alike, "a bigint, b bigint")
+
+    def alike(placed: DataFrame) -> DataFrame:
+        wanted = placed.select("doc_id", F.struct("part", "blocks").alias("at"))
+        sets = texts.join(wanted, "doc_id").mapInArrow(
+            _sets, "doc_id bigint, at struct<part: int, blocks: array<bigint>>, shingles binary")
+        return on_blocks(sets.select("doc_id", "at.part", "shingles", F.explode("at.blocks").alias("block")),
+                         _alike, "a bigint, b bigint")
 
+    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
+    clusters = connected(banded, "band", "doc_id", F.lit(1), BLOCK_DOCUMENTS, look_alike)
     members = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
-    sized = members.join(distinct.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    placed = spread(sized, "component", "node", F.col("n_shingles"), BLOCK_SHINGLES)
-    wanted = placed.select(F.col("node").alias("doc_id"), F.struct("part", "blocks").alias("at"))
-    sets = texts.join(wanted, "doc_id").mapInArrow(
-        _sets, "doc_id bigint, at struct<part: int, blocks: array<bigint>>, shingles binary")
-    links = on_blocks(sets.select("doc_id", "at.part", "shingles", F.explode("at.blocks").alias("block")),
-                      _alike, "a bigint, b bigint")
-    joined = components(links)
+    sized = members.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
+        distinct.select("doc_id", "n_shingles"), "doc_id")
+    joined = connected(sized, "cluster", "doc_id", F.col("n_shingles"), BLOCK_SHINGLES, alike)
 
     groups = first.join(joined, first.first_id == joined.node, "left").select(
         "content", F.coalesce("component", "first_id").alias("component_id"))

@@ -3,7 +3,11 @@
 import hashlib
 import re
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from cinder.llm import line_dedup, minhash_dedup, substring_dedup
+from cinder.llm.blocks import Labels, connected, on_blocks, to_compare
 from cinder.llm.components import components
 from cinder.llm.suffix_automaton import SuffixAutomaton
 
@@ -59,6 +63,32 @@ def test_hubs_link_copies_that_differ_among_themselves(spark, prose, monkeypatch
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_large_groups_are_copied_a_few_times_only(spark):
+    """Made-up rows: one family of similar numbers, and a group of two families that few links connect."""
+    copies = []
+
+    def compare(placed):
+        copies.append(placed.selectExpr("sum(size(blocks)) n").first().n or 0)
+        near = lambda block: [{"a": ids[rest], "b": ids[labels.of[rest]]} for ids, labels in [linked(block)]
+                              for rest in [np.flatnonzero(labels.of != np.arange(len(ids)))]]
+        return on_blocks(placed.select("id", "part", F.explode("blocks").alias("block")), near, "a bigint, b bigint")
+
+    def linked(block):
+        ids, part = block.column("id").to_numpy(), block.column("part").to_numpy()
+        labels = Labels(len(ids))
+        for i in range(len(ids)):
+            rows = to_compare(part, i)
+            labels.join(i, rows[ids[rows] % 2 == ids[i] % 2])
+        return ids, labels
+
+    family = spark.range(0, 4000, 2).withColumn("key", F.lit(1))
+    found = {r.node: r.component for r in connected(family, "key", "id", F.lit(1), 20, compare).collect()}
+    assert found == {k: 0 for k in range(2, 4000, 2)} and sum(copies) <= 4 * 2000
+    mixed = spark.range(300).withColumn("key", F.lit(1))
+    found = {r.node: r.component for r in connected(mixed, "key", "id", F.lit(1), 20, compare).collect()}
+    assert found == {k: k % 2 for k in range(2, 300)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(200, 260)] + [(5, 5), (200, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
