@@ -67,14 +67,15 @@ class Dense:
         return {"W": w, "b": np.zeros(self.units)}, (self.units,)
 
     def forward(self, p, x, training, rng):
-        z = x @ p["W"] + p["b"]
+        z = x @ p["W"]
+        z += p["b"][..., None, :]
         a = _act(self.activation, z)
         return a, (x, z, a)
 
     def backward(self, p, cache, dy, need_dx=True, pre_activation=False):
         x, z, a = cache
         dz = dy if pre_activation else _act_grad(self.activation, z, a, dy)
-        return (dz @ p["W"].T if need_dx else None), {"W": x.T @ dz, "b": dz.sum(axis=0)}
+        return (dz @ p["W"].swapaxes(-1, -2) if need_dx else None), {"W": x.swapaxes(-1, -2) @ dz, "b": dz.sum(axis=-2)}
 
 
 @dataclass
@@ -292,9 +293,10 @@ class Network:
     def size(self) -> int:
         return sum(int(np.prod(s)) for e in self.slots for (_, s) in e.values())
 
-    def _views(self, theta):
-        theta = theta.astype(self.dtype, copy=False)
-        return [{k: theta[o:o + int(np.prod(s))].reshape(s) for k, (o, s) in e.items()} for e in self.slots]
+    def _views(self, theta, dtype=None):
+        theta = theta.astype(dtype or self.dtype, copy=False)
+        lead = theta.shape[:-1]
+        return [{k: theta[..., o:o + int(np.prod(s))].reshape(lead + s) for k, (o, s) in e.items()} for e in self.slots]
 
     def predict(self, theta, x):
         views = self._views(theta)
@@ -343,6 +345,38 @@ class Network:
         return loss, grad, out
 
 
+    @property
+    def stackable(self) -> bool:
+        """Whether several copies can train side by side: a binary classifier of dense layers."""
+        return self.loss == "bce" and all(isinstance(l, (Dense, Dropout)) for l in self.layers) and self.layers[-1].activation == "sigmoid"
+
+    def stacked_grad(self, theta, x, y, share, rng, grad):
+        """One mini-batch of every copy at once: writes the gradients to ``grad``, returns each copy's summed loss.
+
+        ``theta`` and ``grad`` are copies x parameters, ``x`` copies x rows x inputs.  ``share`` is each row's
+        weight in its copy's mean, 0 for places without a row.
+        """
+        views, targets, caches, a = self._views(theta, theta.dtype), self._views(grad, grad.dtype), [], x
+        for layer, p in zip(self.layers, views):
+            a, cache = layer.forward(p, a, True, rng)
+            caches.append(cache)
+        out = a[..., 0]
+        losses = (sample_losses("bce", out, y) * (share > 0)).sum(axis=1)
+        dy = ((out - y) * share)[..., None]
+        for depth in range(len(self.layers) - 1, -1, -1):
+            layer, cache = self.layers[depth], caches[depth]
+            if isinstance(layer, Dropout):
+                dy, _ = layer.backward(views[depth], cache, dy)
+                continue
+            x, z, a = cache
+            dz = dy if depth == len(self.layers) - 1 else _act_grad(layer.activation, z, a, dy)
+            np.matmul(x.swapaxes(-1, -2), dz, out=targets[depth]["W"])
+            np.sum(dz, axis=-2, out=targets[depth]["b"])
+            if depth:
+                dy = dz @ views[depth]["W"].swapaxes(-1, -2)
+        return losses
+
+
 def sample_losses(kind: str, out: np.ndarray, y: np.ndarray) -> np.ndarray:
     if kind == "bce":
         q = np.clip(out, 1e-7, 1 - 1e-7)
@@ -362,16 +396,27 @@ class Optimizer:
 
     def step(self, theta, grad, state):
         eps = 1e-7
-        if self.kind == "rmsprop":
-            state["v"] = 0.9 * state["v"] + 0.1 * grad * grad
-            theta -= self.lr * grad / (np.sqrt(state["v"]) + eps)
-            return
-        state["t"] += 1
-        t = state["t"]
-        state["m"] = 0.9 * state["m"] + 0.1 * grad
-        state["v"] = 0.999 * state["v"] + 0.001 * grad * grad
-        lr_t = self.lr * math.sqrt(1 - 0.999 ** t) / (1 - 0.9 ** t)
-        theta -= lr_t * state["m"] / (np.sqrt(state["v"]) + eps)
+        m, v = state["m"], state["v"]
+        if "work" not in state or state["work"].shape != theta.shape:
+            state["work"] = np.empty_like(theta)
+        work = state["work"]
+        keep, new, rate = 0.9, 0.1, self.lr
+        if self.kind != "rmsprop":
+            state["t"] += 1
+            t = state["t"]
+            keep, new, rate = 0.999, 0.001, self.lr * math.sqrt(1 - 0.999 ** t) / (1 - 0.9 ** t)
+            np.multiply(grad, 0.1, out=work)
+            m *= 0.9
+            m += work
+        np.multiply(grad, new, out=work)
+        work *= grad
+        v *= keep
+        v += work
+        np.sqrt(v, out=work)
+        work += eps
+        np.divide(grad if self.kind == "rmsprop" else m, work, out=work)
+        work *= rate
+        theta -= work
 
 
 def churn_network(init_first: str = "glorot") -> Network:

@@ -5,7 +5,7 @@ shards follows from the number of rows.  Every synchronisation step is one Spark
 job: each task receives the current weights and optimiser state through a
 broadcast, runs mini-batch steps over its shard's rows in a per-epoch keyed
 shuffle order, and returns its weights.  Row-weighted averages are taken in a
-tree of small groups of shards, so neither a task nor the driver ever holds the
+tree of small groups of tasks, so neither a task nor the driver ever holds the
 weights of more than one group.
 
 Many models (cross-validation folds, grid candidates) train in the same jobs on
@@ -87,16 +87,21 @@ class ModelSpec:
 
 
 def _as_batch(values: pd.Series, shape: tuple) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in values]).reshape((len(values),) + tuple(shape))
+    return np.concatenate(values.to_numpy()).astype(np.float64, copy=False).reshape((len(values),) + tuple(shape))
+
+
+def _scored_at_once(net) -> int:
+    """Samples that a task scores together: few large ones, so their layers' outputs stay small."""
+    return int(np.clip(400_000 // np.prod(net.input_shape), 1, 1024))
 
 
 def _eval_chunks(net, theta, x, y, kind):
     """Per-row losses and correct flags of the given weights (dropout off), in bounded chunks."""
-    losses, correct = [], []
-    for lo in range(0, len(y), 256):
-        out = net.predict(theta, x[lo:lo + 256])
-        losses.append(nets.sample_losses(kind, out, y[lo:lo + 256]))
-        correct.append((out >= 0.5) == (y[lo:lo + 256] >= 0.5))
+    losses, correct, size = [], [], _scored_at_once(net)
+    for lo in range(0, len(y), size):
+        out = net.predict(theta, x[lo:lo + size])
+        losses.append(nets.sample_losses(kind, out, y[lo:lo + size]))
+        correct.append((out >= 0.5) == (y[lo:lo + size] >= 0.5))
     return np.concatenate(losses), np.concatenate(correct)
 
 
@@ -147,6 +152,67 @@ class _ShardModel:
                 "eval_loss": list(loss), "eval_correct": list(right)}
 
 
+class _StackModel(_ShardModel):
+    """Several shards of one model in one task, each with its own weights, making their steps side by side.
+
+    Samples go to the copies in turn.  The result is the average of the copies by rows.
+    """
+
+    def __init__(self, spec: ModelSpec, weights: tuple, epoch: int, shard: int, copies: int):
+        super().__init__(spec, weights, epoch, shard)
+        repeat = lambda vector: np.repeat(np.asarray(vector, np.float32)[None], copies, axis=0)
+        self.theta = repeat(self.theta)
+        self.state = {"m": repeat(self.state["m"]), "v": repeat(self.state["v"]), "t": self.state["t"]}
+        self.grad, self.trained, self.made = np.empty_like(self.theta), np.zeros(copies), 0
+
+    def _steps(self, x, y, size: int) -> None:
+        """A mini-batch of ``size`` rows for every copy; the last one may leave places, or whole copies, without rows."""
+        copies, n = len(self.theta), len(y)
+        counts = (n - np.arange(copies) + copies - 1) // copies
+        active = int((counts > 0).sum())
+        if n < copies * size:
+            x = np.concatenate([x, np.zeros((copies * size - n, *x.shape[1:]), x.dtype)])
+            y = np.concatenate([y, np.zeros(copies * size - n, y.dtype)])
+        x, y = x.reshape(size, copies, -1).swapaxes(0, 1)[:active], y.reshape(size, copies).T[:active]
+        counts = counts[:active, None]
+        share = np.where(np.arange(size) < counts, 1.0 / counts, 0.0).astype(np.float32)
+        state = {name: vector[:active] if name in ("m", "v") else vector for name, vector in self.state.items()}
+        losses = self.net.stacked_grad(self.theta[:active], np.ascontiguousarray(x), y, share, self.rng, self.grad[:active])
+        self.optimizer.step(self.theta[:active], self.grad[:active], state)
+        self.state.update(t=state["t"], work=state["work"])
+        self.made += 1
+        if self.made % 64 == 0:
+            # Averages of inputs that no longer matter shrink towards the smallest floats, which are slow to work with.
+            for average in (self.state["m"], self.state["v"]):
+                average[np.abs(average) < 1e-30] = 0.0
+        self.trained[:active] += counts[:, 0]
+        self.rows += n
+        self.loss += float(losses.sum(dtype=np.float64))
+
+    def train(self, x, y, final: bool = False) -> None:
+        if len(y):
+            self.waiting_x.append(x.astype(np.float32))
+            self.waiting_y.append(y.astype(np.float32))
+        if not self.waiting_y:
+            return
+        x, y, size = np.concatenate(self.waiting_x), np.concatenate(self.waiting_y), self.spec.batch_size
+        together = size * len(self.theta)
+        full = len(y) if final else len(y) // together * together
+        for i in range(0, full, together):
+            self._steps(x[i:i + together], y[i:min(i + together, full)], size)
+        self.waiting_x, self.waiting_y = ([x[full:]], [y[full:]]) if full < len(y) else ([], [])
+
+    def result(self, shard: int) -> dict:
+        self.train(np.zeros(0), np.zeros(0), final=True)
+        if self.rows:
+            share = self.trained / self.rows
+            self.theta, self.state["m"], self.state["v"] = (share @ a for a in (self.theta, self.state["m"], self.state["v"]))
+        else:
+            self.theta, self.state["m"], self.state["v"] = (
+                a[0].astype(np.float64) for a in (self.theta, self.state["m"], self.state["v"]))
+        return super().result(shard)
+
+
 def row_samples(batches, shape: tuple, epoch: int):
     """Samples stored one per row, in the order they come."""
     for pdf in batches:
@@ -178,14 +244,19 @@ def window_samples(batches, shape: tuple, epoch: int):
         yield shard, x, values[first[some] + length], fold[row[some]], train[row[some]], group[row[some]]
 
 
-def _shard_trainer(specs: dict, weights_b, epoch: int, samples: Callable):
-    """Task function: train all models on one pass over a shard, one output row per model."""
+def _shard_trainer(specs: dict, weights_b, epoch: int, samples: Callable, copies: int):
+    """Task function: train all models on one pass over a task's shards, one output row per model."""
+
+    def begun(spec: ModelSpec, shard: int) -> _ShardModel:
+        if copies == 1:
+            return _ShardModel(spec, weights_b.value[spec.model_id], epoch, shard)
+        return _StackModel(spec, weights_b.value[spec.model_id], epoch, shard, copies)
 
     def run(batches):
         models, shape = [], next(iter(specs.values())).build().input_shape
         for shard, x, y, fold, train, group in samples(batches, shape, epoch):
             if not models:
-                models = [_ShardModel(spec, weights_b.value[mid], epoch, shard) for mid, spec in specs.items()]
+                models = [begun(spec, shard) for spec in specs.values()]
             for model in models:
                 model.evaluate(x, y, group)
                 mine = train if model.spec.held_out is None else train & (fold != model.spec.held_out)
@@ -245,6 +316,12 @@ def shard_count(rows: int, rows_per_shard: int) -> int:
     return max(1, rows // rows_per_shard)
 
 
+def copies_per_task(shards: int, specs: list[ModelSpec], samples: Callable) -> int:
+    """Shards that a task trains side by side.  Small dense steps cost far less together; there stay enough tasks to share out."""
+    together = samples is row_samples and all(build_network(s.network).stackable for s in specs)
+    return min(16, max(1, shards // 24)) if together else 1
+
+
 class Trainer:
     """Train several models over one frame with per-epoch checkpoints.
 
@@ -260,7 +337,9 @@ class Trainer:
         self.spark = spark
         self.specs = {s.model_id: s for s in specs}
         self.store_path = store_path
-        self.shards = shards
+        # Stored parts of the rows; each is one task's, and holds ``copies`` shards.
+        self.copies = copies_per_task(shards, specs, samples)
+        self.shards = math.ceil(shards / self.copies)
         self.seed = seed
         self.syncs = max(1, syncs_per_epoch)
         self.samples = samples
@@ -344,7 +423,7 @@ class Trainer:
         readers = min(len(active), max(1, sc.defaultParallelism // self.shards))
         stored = rows.select("x", "y", "fold", "_train", "_group", F.spark_partition_id().alias("_shard"))
         try:
-            results = [stored.mapInPandas(_shard_trainer({mid: self.specs[mid] for mid in active[i::readers]}, weights, epoch, self.samples),
+            results = [stored.mapInPandas(_shard_trainer({mid: self.specs[mid] for mid in active[i::readers]}, weights, epoch, self.samples, self.copies),
                                            TRAIN_OUTPUT) for i in range(readers)]
             found = _arrow_rows(averaged(reduce(DataFrame.union, results), self.shards))
         finally:
@@ -448,8 +527,9 @@ def _scorer(nets_b, keep: list[str]):
             for mid in np.unique(mids):
                 idx = np.flatnonzero(mids == mid)
                 net, theta = models[int(mid)]
-                for lo in range(0, len(idx), 256):
-                    chunk = idx[lo:lo + 256]
+                size = _scored_at_once(net)
+                for lo in range(0, len(idx), size):
+                    chunk = idx[lo:lo + size]
                     outs[chunk] = net.predict(theta, _as_batch(pdf["_x"].iloc[chunk], net.input_shape))
             res = pdf[keep].copy()
             res["output"] = outs

@@ -181,3 +181,31 @@ def test_fused_evaluation_matches_separate_scoring(spark):
     assert last["test_loss"] == pytest.approx(float(np.mean(nets.sample_losses("bce", p, y[test]))), rel=1e-9)
     assert last["test_accuracy"] == pytest.approx(float(np.mean((p >= 0.5) == y[test])), rel=1e-12)
     assert all("train_loss" in h and "test_loss" in h for h in trainer.history)
+
+
+@pytest.mark.parametrize("optimizer", ["adam", "rmsprop"])
+def test_shards_of_a_task_train_as_if_apart(optimizer):
+    """Copies that step side by side end with the weights, rows and loss of shards trained one by one."""
+    spec = T.ModelSpec(0, "churn", optimizer, 0.001, 10, 1)
+    theta = spec.build().init(0)
+    start = (theta, np.zeros_like(theta), np.zeros_like(theta), 0)
+    x = np.random.default_rng(1).random((247, 11))
+    y = (x[:, 0] > 0.5).astype(float)
+    stack = T._StackModel(spec, start, 1, 0, 3)
+    for i in range(0, len(y), 100):
+        stack.train(x[i:i + 100], y[i:i + 100])
+    got, apart = stack.result(0), []
+    for k in range(3):
+        model = T._ShardModel(spec, start, 1, 0)
+        model.train(x[k::3], y[k::3])
+        apart.append({**model.result(0), "shard": k})
+    want = T._average(apart)
+    assert (got["rows"], got["t"]) == (want["rows"], want["t"])
+    assert got["loss_sum"] == pytest.approx(want["loss_sum"], rel=1e-5)
+    assert np.allclose(got["theta"], want["theta"], atol=1e-5) and not np.allclose(got["theta"], theta, atol=1e-3)
+
+
+def test_many_small_shards_share_tasks():
+    dense, images = [T.ModelSpec(0, "churn")], [T.ModelSpec(0, "image")]
+    assert [T.copies_per_task(n, dense, T.row_samples) for n in (1, 47, 48, 4800)] == [1, 1, 2, 16]
+    assert T.copies_per_task(4800, images, T.row_samples) == 1
