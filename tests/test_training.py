@@ -2,6 +2,7 @@
 
 import hashlib
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -209,3 +210,20 @@ def test_many_small_shards_share_tasks():
     dense, images = [T.ModelSpec(0, "churn")], [T.ModelSpec(0, "image")]
     assert [T.copies_per_task(n, dense, T.row_samples) for n in (1, 47, 48, 4800)] == [1, 1, 2, 16]
     assert T.copies_per_task(4800, images, T.row_samples) == 1
+
+
+def test_recurrent_steps_get_little_new_memory():
+    """A mini-batch of the price network once took more than 20 MB anew each time, and longer for that than for its arithmetic."""
+    net, rng = nets.price_network(), np.random.default_rng(0)
+    theta, x, y = net.init(0), rng.random((32, 60, 1)), rng.random(32)
+    first = net.loss_and_grad(theta, x, y, np.random.default_rng(1))
+    tracemalloc.start()
+    try:
+        again = net.loss_and_grad(theta, x, y, np.random.default_rng(1))
+        taken = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert first[0] == again[0] and np.array_equal(first[1], again[1])
+    assert taken < 8e6
+    kept, mask = nets.Dropout(0.2).forward({}, np.ones((100, 1000)), True, rng)
+    assert abs((mask == 0).mean() - 0.2) < 0.01 and abs(kept.mean() - 1) < 0.01
