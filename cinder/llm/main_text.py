@@ -1,9 +1,9 @@
 """The main text of web pages, without what the pages of a site have in common.
 
-Pages are cut into blocks of text.  Where markup says what a block is, it decides: ``article`` and
-``main`` hold the text, menus, footers, forms and the like do not.  On pages without such markup the
-site's other pages tell: pages of a host are ordered by URL path, each is aligned with the nearest
-one before and after it by their longest common subsequence of blocks, and shared blocks go.
+Pages are cut into blocks of text.  All pages of a host are ordered by URL path, each is aligned with
+the nearest one before and after it by their longest common subsequence of blocks, and shared blocks
+go.  Where markup says what a block is, it has the last word: ``article`` and ``main`` hold the text,
+menus, footers, forms and the like do not.
 """
 
 from __future__ import annotations
@@ -49,10 +49,10 @@ PAGES, CELLS = 256, 1 << 27
 
 
 class _Blocks:
-    """A page's blocks: ``main`` from inside its text elements, ``other`` from unmarked places."""
+    """A page's blocks in order, ``every``; of them, ``main`` from inside its text elements and ``other`` from unmarked places."""
 
     def __init__(self, page: str):
-        self.main, self.other, self.has_main = [], [], False
+        self.every, self.main, self.other, self.has_main = [], [], [], False
         self._open, self._counts, self._inside, self._aside, self._text = [], Counter(), 0, 0, []
         done = 0
         for found in _MARKUP.finditer(page):
@@ -74,6 +74,7 @@ class _Blocks:
         if self._text:
             text = " ".join("".join(self._text).split())
             if text:
+                self.every.append(text)
                 (self.main if self._inside else self.other).append(text)
             self._text = []
 
@@ -119,10 +120,10 @@ class _Blocks:
                 break
 
 
-def page_blocks(page: str) -> tuple[list[str], bool]:
-    """The blocks of a page that may be its text, and whether its markup says that they are."""
+def page_blocks(page: str) -> tuple[list[str], bool, list[str]]:
+    """The blocks of a page that may be its text, whether its markup says that they are, and all to compare with other pages."""
     found = _Blocks(page)
-    return (found.main, True) if found.has_main else (found.other, False)
+    return (found.main, True, found.every) if found.has_main else (found.other, False, found.other)
 
 
 def shared(one: list[int], other: list[int]) -> tuple[list[int], list[int]]:
@@ -181,10 +182,10 @@ def _parsed(batches):
     for batch in batches:
         blocks, marked, codes = [], [], []
         for page in batch.column("html").to_pylist():
-            found, known = page_blocks(page or "")
+            found, known, every = page_blocks(page or "")
             blocks.append(found)
             marked.append(known)
-            codes.append(None if known else [xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace")) >> 1 for x in found])
+            codes.append([xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace")) >> 1 for x in every])
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(blocks, pa.list_(pa.string())), pa.array(marked),
              pa.array(codes, pa.list_(pa.int64()))], ["page_id", "url", "blocks", "marked", "codes"])
@@ -233,11 +234,11 @@ def main_blocks(pages: DataFrame) -> DataFrame:
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(_parsed, (
         f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, blocks array<string>, marked boolean, codes array<bigint>")), "pages")
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
-    plain = parsed.where("not marked").withColumn("host", F.lower(F.regexp_extract(address, "^[^/?]*", 0))).withColumn(
+    placed = parsed.withColumn("host", F.lower(F.regexp_extract(address, "^[^/?]*", 0))).withColumn(
         "path", F.regexp_replace(address, "^[^/?]*", "")).withColumn("page", F.xxhash64("codes"))
-    common = stored(shared_blocks(plain), "shared-blocks")
+    common = stored(shared_blocks(placed.drop("blocks")), "shared-blocks")
     own = F.filter("blocks", lambda x, i: ~F.array_contains(F.coalesce("places", F.array().cast("array<int>")), i))
-    differing = plain.join(common, ["host", "page"], "left").select("page_id", "url", own.alias("blocks"))
+    differing = placed.where("not marked").join(common, ["host", "page"], "left").select("page_id", "url", own.alias("blocks"))
     return parsed.where("marked").select("page_id", "url", "blocks").unionByName(differing)
 
 

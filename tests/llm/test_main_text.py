@@ -58,6 +58,15 @@ def test_unmarked_pages_lose_what_their_neighbours_share(spark, monkeypatch):
     assert main_text.main_blocks(table.limit(0)).count() == 0
 
 
+def test_pages_with_and_without_markup_are_compared(spark):
+    """A made-up site where one page has lost its text element: its neighbours still show what is not its own."""
+    frame = "<div>Welcome</div>{}<div>Imprint</div>"
+    rows = [(1, "http://a.example/1", frame.format("<article><p>One</article>")), (2, "http://a.example/2", frame.format("<div>Two</div>")),
+            (3, "http://a.example/3", frame.format("<article><p>Three<p>Imprint</article>"))]
+    found = {r.page_id: r.blocks for r in main_text.main_blocks(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: ["One"], 2: ["Two"], 3: ["Three", "Imprint"]}
+
+
 def test_text_of_the_table(spark, tmp_path):
     rows = [(1, "u", "<article>é<p>b", 5), (2, "u", None, 6)]
     spark.createDataFrame(rows, "page_id long, url string, html string, text int").write.parquet(f"{tmp_path}/pages.parquet")
