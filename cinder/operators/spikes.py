@@ -51,13 +51,14 @@ def repaired_spikes(readings: DataFrame, by: str, reach: float = REACH) -> DataF
     judged = with_group_values(readings, usual_ranges(readings, by, reach), by).withColumns(
         {"spike": outside, "_block": F.floor(F.col("seq") / BLOCK)}).drop("low", "high", "_piece")
     judged = judged.withColumn("_good", F.when(~F.col("spike"), F.struct("seq", "channels"))).checkpoint()
-    blocks = Window.partitionBy(by).orderBy("_block")
+    # What comes later is looked up in reverse order: a frame that runs to the end is gone through anew for every row.
+    earlier = (Window.unboundedPreceding, -1)
+    blocks, blocks_back = (Window.partitionBy(by).orderBy(o).rowsBetween(*earlier) for o in (F.asc("_block"), F.desc("_block")))
     edges = judged.groupBy(by, "_block").agg(F.min("_good").alias("first"), F.max("_good").alias("last")).select(
-        by, "_block", F.last("last", True).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-        F.first("first", True).over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("_later")).checkpoint()
-    rows = Window.partitionBy(by, "_block").orderBy("seq")
-    a = F.coalesce(F.last("_good", True).over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.col("_earlier"))
-    b = F.coalesce(F.first("_good", True).over(rows.rowsBetween(1, Window.unboundedFollowing)), F.col("_later"))
+        by, "_block", F.last("last", True).over(blocks).alias("_earlier"), F.last("first", True).over(blocks_back).alias("_later")).checkpoint()
+    rows, rows_back = (Window.partitionBy(by, "_block").orderBy(o).rowsBetween(*earlier) for o in (F.asc("seq"), F.desc("seq")))
+    a = F.coalesce(F.last("_good", True).over(rows), F.col("_earlier"))
+    b = F.coalesce(F.last("_good", True).over(rows_back), F.col("_later"))
     found = judged.join(edges, [by, "_block"]).withColumns({"_a": a, "_b": b})
     share = (F.col("seq") - F.col("_a.seq")) / (F.col("_b.seq") - F.col("_a.seq"))
     between = F.zip_with("_a.channels", "_b.channels", lambda x, y: x + share * (y - x))

@@ -55,3 +55,12 @@ def test_spikes_over_blocks(spark, monkeypatch):
     assert len(found) == 61 and {k for k in range(60) if found[1, 2 * k].spike} == {0, *range(18, 29), 45, 59}
     assert found[1, 0].repaired == values[1] and found[1, 118].repaired == values[58] and found[2, 5].repaired == [3.0]
     assert np.allclose([found[1, 2 * k].repaired[0] for k in range(18, 29)], np.interp(range(18, 29), [17, 29], [2.0, 4.0]))
+
+
+def test_spikes_in_a_long_series_take_steady_time_a_reading(spark):
+    """No window runs from a row to the end of its series: its time would grow with the square of the length."""
+    readings = spark.range(100).selectExpr("1 as g", "id as seq", "array(cast(if(id in (50, 51), 1000, id % 7) as double)) as channels")
+    found = spikes.repaired_spikes(readings, "g")
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+    repaired = {r.seq: r.repaired[0] for r in found.where("spike").collect()}
+    assert repaired == pytest.approx({50: 49 % 7 + (52 % 7 - 49 % 7) / 3, 51: 49 % 7 + 2 * (52 % 7 - 49 % 7) / 3})
