@@ -5,6 +5,7 @@ once in the whole file and once in one of three shuffled part files, read one
 file per micro-batch.
 """
 
+import glob
 import os
 import shutil
 import tempfile
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cinder.operators import store
 from cinder.plans import churn_models, images, prices, sensors
 from cinder.streaming import churn as churn_stream
 from cinder.streaming import images as image_stream
@@ -64,6 +66,23 @@ def test_price_stream_windows_equal_batch(spark, sf001):
     assert normalised_rows(got.collect()) == normalised_rows(prices.price_holdout_windows(spark, sf001).collect())
 
 
+def _folders(table):
+    """The folders that hold the files of a table."""
+    return {os.path.dirname(f) for f in glob.glob(f"{table}/**/*.parquet", recursive=True) if "_pending" not in f}
+
+
+def test_many_recordings_share_the_folders_of_a_stream(spark):
+    """Made-up readings of 300 recordings with two channels."""
+    folder, root = tempfile.mkdtemp(prefix="stream-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    readings = spark.range(600).selectExpr(
+        "id as reading_id", "id % 300 as recording_id", "id div 300 as seq", "0.5D as t", "timestamp_ntz'2024-01-01' as recorded_at",
+        "timestamp_ntz'2024-01-01' as ingested_at", "array(double(id), 1D) as channels")
+    readings.coalesce(1).write.parquet(f"{folder}/sensor_readings.parquet")
+    sensor_stream.ingest_stream(spark, folder, root)
+    assert sensor_stream.ingested(spark, root).count() == 600
+    assert len(_folders(f"{root}/clean")) <= store.PARTS and len(_folders(f"{root}/received")) <= store.PARTS
+
+
 def test_image_stream_equals_batch(spark, sf001):
     folder = _stream_folder(sf001, "image_files")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
