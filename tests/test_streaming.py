@@ -83,6 +83,20 @@ def test_many_recordings_share_the_folders_of_a_stream(spark):
     assert len(_folders(f"{root}/clean")) <= store.PARTS and len(_folders(f"{root}/received")) <= store.PARTS
 
 
+def test_many_tickers_share_the_folders_of_a_stream(spark):
+    """Made-up prices of 150 tickers: 60 days of history and one recent day."""
+    folder, root = tempfile.mkdtemp(prefix="stream-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    days = spark.range(150 * 61).selectExpr(
+        "concat('T', id % 150) as ticker", "id div 150 as day", "double(1 + id) as open", "double(1 + id) as high",
+        "double(1 + id) as low", "double(1 + id) as close", "'10' as volume").withColumn(
+        "trade_date", F.expr("date_format(date_add(date'2024-01-01', int(day)), 'M/d/yyyy')"))
+    for table, rows in (("price_history", "day < 60"), ("price_recent", "day = 60")):
+        days.where(rows).select(*prices.RAW_COLUMNS).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    price_stream.windows_stream(spark, folder, root)
+    assert spark.read.parquet(f"{root}/windows").where("size(window) = 60").count() == 150
+    assert len(_folders(f"{root}/windows")) <= store.PARTS and len(_folders(f"{root}/received")) <= store.PARTS
+
+
 def test_image_stream_equals_batch(spark, sf001):
     folder = _stream_folder(sf001, "image_files")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
