@@ -81,6 +81,10 @@ def test_many_recordings_share_the_folders_of_a_stream(spark):
     sensor_stream.ingest_stream(spark, folder, root)
     assert sensor_stream.ingested(spark, root).count() == 600
     assert len(_folders(f"{root}/clean")) <= store.PARTS and len(_folders(f"{root}/received")) <= store.PARTS
+    saved = spark.range(300).selectExpr("id as recording_id", "2 as d", "array(0D, 0D) as mean", "array(1D, 0D, 0D, 1D) as W")
+    sources = sensor_stream.separation_stream(spark, folder, saved, f"{root}/separation")
+    assert sources.where("sources[0] = reading_id").count() == 600
+    assert len(_folders(f"{root}/separation/sources")) <= store.PARTS
 
 
 def test_many_tickers_share_the_folders_of_a_stream(spark):
