@@ -236,25 +236,40 @@ class Conv2D:
         filters -= filters.mean(axis=0)
         return {"W": filters.reshape(-1, self.filters), "b": np.zeros(self.filters)}, (h - k + 1, w - k + 1, self.filters)
 
+    # Images are taken one by one: the patches of one stay in cache, those of a whole mini-batch are many times its size.
     def forward(self, p, x, training, rng):
-        cols = np.ascontiguousarray(_patches(np.ascontiguousarray(x), self.kernel))
-        z = cols @ p["W"] + p["b"]
+        x = np.ascontiguousarray(x)
+        n, h, w, c = x.shape
+        k, f = self.kernel, self.filters
+        z = np.empty((n, h - k + 1, w - k + 1, f), x.dtype)
+        for image, out in zip(x, z):
+            np.matmul(_patches(image[None], k).reshape(-1, k * k * c), p["W"], out=out.reshape(-1, f))
+        z += p["b"]
+        if self.activation == "relu":
+            np.maximum(z, 0.0, out=z)
+            return z, (x, z)
         a = _act(self.activation, z)
-        return a, (x.shape, cols, z, a)
+        return a, (x, a)
 
     def backward(self, p, cache, dy, need_dx=True):
-        shape, cols, z, a = cache
-        dz = _act_grad(self.activation, z, a, dy)
-        n, oh, ow, f = dz.shape
-        flat = dz.reshape(-1, f)
-        grads = {"W": cols.reshape(-1, cols.shape[-1]).T @ flat, "b": flat.sum(axis=0)}
+        x, a = cache
+        # The slopes of all activations follow from their results.
+        dz = _act_grad(self.activation, a, a, dy)
+        n, h, w, c = x.shape
+        k, f = self.kernel, self.filters
+        grad = np.zeros((k * k * c, f), dz.dtype)
+        for image, d in zip(x, dz):
+            grad += _patches(image[None], k).reshape(-1, k * k * c).T @ d.reshape(-1, f)
+        grads = {"W": grad, "b": dz.reshape(-1, f).sum(axis=0)}
         if not need_dx:
             return None, grads
-        dcols = (flat @ p["W"].T).reshape(n, oh, ow, self.kernel, self.kernel, shape[3])
-        dx = np.zeros(shape, dtype=dz.dtype)
-        for di in range(self.kernel):
-            for dj in range(self.kernel):
-                dx[:, di:di + oh, dj:dj + ow, :] += dcols[:, :, :, di, dj, :]
+        # An input's gradient gathers the outputs around it: a convolution with the kernel turned by half a circle.
+        turned = np.ascontiguousarray(p["W"].reshape(k, k, c, f)[::-1, ::-1].transpose(0, 1, 3, 2)).reshape(-1, c)
+        around = np.zeros((1, h + k - 1, w + k - 1, f), dz.dtype)
+        dx = np.empty(x.shape, dz.dtype)
+        for d, out in zip(dz, dx):
+            around[0, k - 1:h, k - 1:w] = d
+            np.matmul(_patches(around, k).reshape(-1, k * k * f), turned, out=out.reshape(-1, c))
         return dx, grads
 
 
@@ -266,27 +281,29 @@ class MaxPool2D:
         h, w, c = in_shape
         return {}, (h // self.size, w // self.size, c)
 
-    def forward(self, p, x, training, rng):
-        n, h, w, c = x.shape
+    def _places(self, x):
+        """For every place in a block, the values that all blocks have there."""
         s = self.size
-        oh, ow = h // s, w // s
-        crop = x[:, : oh * s, : ow * s, :]
-        blocks = crop.reshape(n, oh, s, ow, s, c).transpose(0, 1, 3, 5, 2, 4).reshape(n, oh, ow, c, s * s)
-        arg = blocks.argmax(axis=-1)
-        out = np.take_along_axis(blocks, arg[..., None], axis=-1)[..., 0]
-        return out, (x.shape, arg)
+        oh, ow = x.shape[1] // s, x.shape[2] // s
+        return [x[:, i:oh * s:s, j:ow * s:s] for i in range(s) for j in range(s)]
+
+    def forward(self, p, x, training, rng):
+        first, *others = self._places(x)
+        out = first.copy()
+        for values in others:
+            np.maximum(out, values, out=out)
+        return out, (x, out)
 
     def backward(self, p, cache, dy, need_dx=True):
-        shape, arg = cache
-        n, h, w, c = shape
-        s = self.size
-        oh, ow = h // s, w // s
-        blocks = np.zeros((n, oh, ow, c, s * s), dtype=dy.dtype)
-        np.put_along_axis(blocks, arg[..., None], dy[..., None], axis=-1)
-        dx = np.zeros(shape, dtype=dy.dtype)
-        dx[:, : oh * s, : ow * s, :] = blocks.reshape(n, oh, ow, c, s, s).transpose(0, 1, 4, 2, 5, 3).reshape(
-            n, oh * s, ow * s, c
-        )
+        """The gradient goes to the first of a block's largest values."""
+        x, out = cache
+        dx = np.zeros(x.shape, dtype=dy.dtype)
+        free = np.ones(out.shape, bool)
+        for values, target in zip(self._places(x), self._places(dx)):
+            largest = values == out
+            largest &= free
+            np.multiply(dy, largest, out=target)
+            free ^= largest
         return dx, {}
 
 

@@ -212,6 +212,19 @@ def test_many_small_shards_share_tasks():
     assert T.copies_per_task(4800, images, T.row_samples) == 1
 
 
+def test_convolutions_keep_no_patches_of_a_whole_mini_batch():
+    """Patches of 32 images once took more memory than all layers' outputs, in every task that trains."""
+    net, rng = nets.image_network(), np.random.default_rng(0)
+    theta, x, y = net.init(0), rng.random((32, 64, 64, 3)).astype(np.float32), rng.integers(0, 2, 32)
+    tracemalloc.start()
+    try:
+        net.loss_and_grad(theta, x, y, rng)
+        taken = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert taken < 90e6
+
+
 def test_recurrent_steps_get_little_new_memory():
     """A mini-batch of the price network once took more than 20 MB anew each time, and longer for that than for its arithmetic."""
     net, rng = nets.price_network(), np.random.default_rng(0)
