@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators import nets
 from cinder.operators import training as T
+from cinder.plans.image_models import network_input
 
 
 def _gradient_error(net, x, y):
@@ -225,6 +226,17 @@ def test_convolutions_keep_no_patches_of_a_whole_mini_batch():
     assert taken < 90e6
 
 
+def test_scoring_makes_inputs_of_packed_pictures(spark):
+    """Pictures travel to the network as bytes, a quarter of its input's size."""
+    pixels = [np.random.default_rng(i).integers(0, 256, 64 * 64 * 3, dtype=np.uint8) for i in range(3)]
+    df = spark.createDataFrame([(i, bytearray(px)) for i, px in enumerate(pixels)], "key int, x binary")
+    net = nets.image_network()
+    theta = net.init(0)
+    out = T.score(df, {0: ("image", theta)}, keep=["key"], sample=network_input).orderBy("key").collect()
+    want = net.predict(theta, np.stack(pixels).reshape(3, 64, 64, 3) / 255)
+    assert np.allclose([r["output"] for r in out], want, atol=1e-6)
+
+
 def test_recurrent_steps_get_little_new_memory():
     """A mini-batch of the price network once took more than 20 MB anew each time, and longer for that than for its arithmetic."""
     net, rng = nets.price_network(), np.random.default_rng(0)
