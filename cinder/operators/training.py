@@ -318,9 +318,12 @@ def shard_count(rows: int, rows_per_shard: int) -> int:
 
 
 def copies_per_task(shards: int, specs: list[ModelSpec], samples: Callable) -> int:
-    """Shards that a task trains side by side.  Small dense steps cost far less together; there stay enough tasks to share out."""
+    """Shards that a task trains side by side.  Small dense steps cost far less together.
+
+    There stay enough tasks to share out: one for some shards of every model, as models can be dealt over tasks too.
+    """
     together = samples is row_samples and all(build_network(s.network).stackable for s in specs)
-    return min(16, max(1, shards // 24)) if together else 1
+    return min(16, max(1, shards * len(specs) // 24)) if together else 1
 
 
 class Trainer:

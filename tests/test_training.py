@@ -213,6 +213,12 @@ def test_many_small_shards_share_tasks():
     assert T.copies_per_task(4800, images, T.row_samples) == 1
 
 
+def test_many_models_share_steps_of_few_shards():
+    """A search over 24 networks trained one or two shards a task, though its models alone made tasks enough."""
+    search = [T.ModelSpec(i, "churn") for i in range(24)]
+    assert [T.copies_per_task(n, search, T.row_samples) for n in (1, 8, 53)] == [1, 8, 16]
+
+
 def test_convolutions_keep_no_patches_of_a_whole_mini_batch():
     """Patches of 32 images once took more memory than all layers' outputs, in every task that trains."""
     net, rng = nets.image_network(), np.random.default_rng(0)
