@@ -137,6 +137,18 @@ def test_a_round_of_separation_moves_no_readings(spark, monkeypatch):
         assert np.allclose(found[g].gp_mean, ((1 - y ** 2) * bell).mean(0))
 
 
+def test_moments_of_the_identity_move_no_vectors(spark):
+    """One pass over the vectors needs no blocks of them: only sums are shuffled."""
+    z = {g: np.random.default_rng(g).normal(size=(40 + g, g)) for g in (2, 3)}
+    rows = spark.createDataFrame([(g, i, row.tolist()) for g, m in z.items() for i, row in enumerate(m)], "g long, seq long, z array<double>")
+    found = {r.g: r for r in D.ica_moment_sums(rows, "g").collect()}
+    for g, m in z.items():
+        bell = np.exp(-m ** 2 / 2)
+        assert (found[g].samples, found[g].d) == m.shape
+        assert np.allclose(found[g].gz_mean, ((m * bell).T @ m / len(m)).ravel())
+        assert np.allclose(found[g].gp_mean, ((1 - m ** 2) * bell).mean(0))
+
+
 def test_unmixing_maps_centred_channels_to_sources(spark, sf01, clean_by_recording):
     w_rows = sensors.sensor_unmixing(spark, sf01).collect()
     mats = {}
