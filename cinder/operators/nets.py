@@ -236,7 +236,7 @@ class Conv2D:
         filters -= filters.mean(axis=0)
         return {"W": filters.reshape(-1, self.filters), "b": np.zeros(self.filters)}, (h - k + 1, w - k + 1, self.filters)
 
-    # Images are taken one by one: the patches of one stay in cache, those of a whole mini-batch are many times its size.
+    # Images are taken one by one where the result allows it: the patches of one stay in cache, those of a mini-batch do not.
     def forward(self, p, x, training, rng):
         x = np.ascontiguousarray(x)
         n, h, w, c = x.shape
@@ -257,19 +257,16 @@ class Conv2D:
         dz = _act_grad(self.activation, a, a, dy)
         n, h, w, c = x.shape
         k, f = self.kernel, self.filters
-        grad = np.zeros((k * k * c, f), dz.dtype)
-        for image, d in zip(x, dz):
-            grad += _patches(image[None], k).reshape(-1, k * k * c).T @ d.reshape(-1, f)
-        grads = {"W": grad, "b": dz.reshape(-1, f).sum(axis=0)}
+        # The weights' gradient is one product over the mini-batch; only here all its patches are needed, and not kept.
+        grads = {"W": _patches(x, k).reshape(-1, k * k * c).T @ dz.reshape(-1, f), "b": dz.reshape(-1, f).sum(axis=0)}
         if not need_dx:
             return None, grads
-        # An input's gradient gathers the outputs around it: a convolution with the kernel turned by half a circle.
-        turned = np.ascontiguousarray(p["W"].reshape(k, k, c, f)[::-1, ::-1].transpose(0, 1, 3, 2)).reshape(-1, c)
-        around = np.zeros((1, h + k - 1, w + k - 1, f), dz.dtype)
-        dx = np.empty(x.shape, dz.dtype)
+        back, dx = p["W"].T, np.zeros(x.shape, dz.dtype)
         for d, out in zip(dz, dx):
-            around[0, k - 1:h, k - 1:w] = d
-            np.matmul(_patches(around, k).reshape(-1, k * k * f), turned, out=out.reshape(-1, c))
+            parts = (d.reshape(-1, f) @ back).reshape(h - k + 1, w - k + 1, k, k, c)
+            for i in range(k):
+                for j in range(k):
+                    out[i:i + h - k + 1, j:j + w - k + 1] += parts[:, :, i, j]
         return dx, grads
 
 
