@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators import nets
 from cinder.operators import training as T
-from cinder.plans.image_models import network_input
+from cinder.operators.images import network_input
 
 
 def _gradient_error(net, x, y):
